@@ -41,9 +41,13 @@ MAX_PLANNED_ISSUERS = 200
 PAGE_SIZE = 100
 
 
-def calls(responses: DataFrame) -> DataFrame:
-    """Each call once (identical repeats share run_id and call_seq), with its body parsed when status is 200."""
-    once = responses.dropDuplicates(["run_id", "call_seq"])
+def calls(responses: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Each call once (identical repeats share run_id and call_seq), with its body parsed when status is 200.
+
+    Streams skip the de-duplication: their aggregates (min, max) are idempotent,
+    so a repeated call changes nothing and no per-key dedupe state is kept.
+    """
+    once = responses.dropDuplicates(["run_id", "call_seq"]) if dedupe else responses
     return once.withColumn("v", F.when(F.col("status") == 200, J.parse("body")))
 
 
@@ -87,14 +91,19 @@ def type_ids(responses: DataFrame) -> DataFrame:
     )
 
 
-def pool_hits(responses: DataFrame, kinds: list[str] | None = None) -> DataFrame:
+def pool_hits(responses: DataFrame, kinds: list[str] | None = None, dedupe: bool = True) -> DataFrame:
     """(run_id, call_seq, kind, type_id) for every readable id on status-200 page/fallback calls."""
-    items = unwrap(calls(responses), kinds or POOL_KINDS, require_truthy=False)
+    items = unwrap(calls(responses, dedupe), kinds or POOL_KINDS, require_truthy=False)
     return items.select("run_id", "call_seq", "kind", item_type_id(F.col("item")).alias("type_id")).where(
         F.col("type_id").isNotNull()
     )
 
 
+def pool_hits_stream(stream: DataFrame) -> DataFrame:
+    """``pool_hits`` for a streaming source."""
+    return pool_hits(stream, dedupe=False)
+
+
 def id_pool(responses: DataFrame) -> DataFrame:
     """Per run, the distinct ids found on page and fallback calls, with the first call yielding each."""
     return pool_hits(responses).groupBy("run_id", "type_id").agg(F.min("call_seq").alias("first_call_seq"))
@@ -311,9 +320,9 @@ def detail_plan(
     )
 
 
-def detail_hits(responses: DataFrame) -> DataFrame:
+def detail_hits(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     """Usable detail calls: status 200, truthy body, request a positive integer type id."""
-    c = calls(responses).where((F.col("kind") == "detail") & successful())
+    c = calls(responses, dedupe).where((F.col("kind") == "detail") & successful())
     req = F.col("request")
     tid = F.when(req.rlike(J.LENIENT_INT_TEXT), F.regexp_replace(req, r"[\s_]", "").try_cast("bigint"))
     return c.withColumn("type_id", tid).where(F.col("type_id") > 0).select(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from numisma.operators import crawl as C
-from numisma.operators.crawl import saved_first_landing
 from numisma.session import new_run_dir
 from numisma.sources.tables import read_table, reread, write_table
 from numisma.plans.documents import saved_ids
@@ -81,5 +80,3 @@ def sample_type_ids(spark: SparkSession, catalog_dir: str, n: int = 100, seed: i
     ids = saved_ids(read_table(spark, catalog_dir, "type_files")).select("type_id")
     return C.sample_ids(ids, n, seed)
 
-
-__all__ = ["saved_first_landing"]

@@ -7,11 +7,13 @@ marks it complete last, so readers only switch to a finished catalogue.
 
 from __future__ import annotations
 
+import decimal
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from numisma import schema as S
 
@@ -28,10 +30,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df
 
 
+def _coerce(v, dtype: T.DataType):
+    if v is None:
+        return None
+    if isinstance(dtype, T.DecimalType):
+        return decimal.Decimal(str(v))
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return int(v)
+    return v
+
+
 def from_values(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     """A literal multi-row source shaped like a stored table; omitted columns are NULL."""
     sch = S.ALL_TABLES[name]
-    data = [tuple(r.get(f.name) for f in sch.fields) for r in rows]
+    data = [tuple(_coerce(r.get(f.name), f.dataType) for f in sch.fields) for r in rows]
     return spark.createDataFrame(data, sch)
 
 
