@@ -51,8 +51,9 @@ def calls(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     return once.withColumn("v", F.when(F.col("status") == 200, J.parse("body")))
 
 
-def successful(v: Column = F.col("v")) -> Column:
-    """Status 200 and a truthy JSON body."""
+def successful(v: Column | None = None) -> Column:
+    """Status 200 and a truthy JSON body (``v`` is the parsed body, NULL unless status is 200)."""
+    v = F.col("v") if v is None else v
     return F.coalesce(v.isNotNull() & J.truthy(v), F.lit(False))
 
 

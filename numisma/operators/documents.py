@@ -78,11 +78,6 @@ FLAT_COLUMNS = [
 ]
 
 
-def distinct_files(type_files: DataFrame) -> DataFrame:
-    """Landed rows with exact repeats counted once."""
-    return type_files.select("path", "body", "landed_at").distinct()
-
-
 def _mint_entries(v: Column) -> Column:
     """The mints list as array<struct<id, name, has_id, has_name>>; NULL or absent gives []."""
     entries = F.coalesce(J.get(v, "$.mints", "array<variant>"), F.array().cast("array<variant>"))
@@ -121,14 +116,29 @@ def _any(conds: list[Column]) -> Column:
     return out
 
 
+def _parsed_once(type_files: DataFrame) -> DataFrame:
+    """Distinct landed rows with the body parsed as VARIANT in ``_v``.
+
+    The parse is an output of the de-duplicating aggregate and wraps an
+    aggregate function (``count(*) > 0`` always holds), so the optimizer cannot
+    push filters on parsed fields below the aggregate into the scan, where the
+    parse would be inlined into every predicate.  Each distinct body is parsed
+    once, after the shuffle, and the VARIANT never crosses a shuffle.
+    """
+    return type_files.groupBy("path", "landed_at", "body").agg(
+        F.when(F.count(F.lit(1)) > 0, J.parse("body")).alias("_v")
+    )
+
+
 def stage_documents(type_files: DataFrame) -> DataFrame:
     """Distinct landed rows, each parsed once, with its reject reason and flat coin columns.
 
-    Columns: path, body, landed_at, reason (NULL when accepted), the flat coin
-    columns of ``FLAT_COLUMNS``, issuer_wikidata_id, value_raw (the face value
-    as text), demonetization_raw, and mints (array of id/name text structs).
+    Columns: path, landed_at, reason (NULL when accepted), the flat coin
+    columns of ``FLAT_COLUMNS`` (raw_json is the body), issuer_wikidata_id,
+    value_raw and value_reason (the face value as text and why it was not
+    stored), demonetization_raw, and mints (array of id/name text structs).
     """
-    parsed = distinct_files(type_files).withColumn("_v", J.parse("body"))
+    parsed = _parsed_once(type_files)
     v = F.col("_v")
     mints = _mint_entries(v)
     value_raw = J.text(J.get(v, "$.value.numeric_value"))
@@ -139,7 +149,6 @@ def stage_documents(type_files: DataFrame) -> DataFrame:
     tags = J.get(v, "$.tags", "array<string>")
     cols = [
         F.col("path"),
-        F.col("body"),
         F.col("landed_at"),
         _reject_reason(v, mints).alias("reason"),
         J.strict_id(J.get(v, "$.id")).alias("type_id"),
@@ -166,7 +175,7 @@ def stage_documents(type_files: DataFrame) -> DataFrame:
 
 def rejects(staged: DataFrame) -> DataFrame:
     """Documents the catalogue cannot take, each with its first failing rule."""
-    return staged.where(F.col("reason").isNotNull()).select("path", "landed_at", "reason", "body")
+    return staged.where(F.col("reason").isNotNull()).select("path", "landed_at", "reason", F.col("raw_json").alias("body"))
 
 
 def accepted(staged: DataFrame) -> DataFrame:
