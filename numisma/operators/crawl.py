@@ -44,11 +44,19 @@ PAGE_SIZE = 100
 def calls(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     """Each call once (identical repeats share run_id and call_seq), with its body parsed when status is 200.
 
-    Streams skip the de-duplication: their aggregates (min, max) are idempotent,
-    so a repeated call changes nothing and no per-key dedupe state is kept.
+    The parse is an output of the de-duplicating aggregate (it wraps the
+    aggregate ``first``), so filters on parsed fields stay above it and each
+    body is parsed once.  Streams skip the de-duplication: their aggregates
+    (min, max) are idempotent, so a repeated call changes nothing and no
+    per-key dedupe state is kept.
     """
-    once = responses.dropDuplicates(["run_id", "call_seq"]) if dedupe else responses
-    return once.withColumn("v", F.when(F.col("status") == 200, J.parse("body")))
+    if not dedupe:
+        return responses.withColumn("v", F.when(F.col("status") == 200, J.parse("body")))
+    cols = [c for c in responses.columns if c not in ("run_id", "call_seq")]
+    return responses.groupBy("run_id", "call_seq").agg(
+        *[F.first(c).alias(c) for c in cols],
+        F.when(F.first("status") == 200, J.parse(F.first("body"))).alias("v"),
+    )
 
 
 def successful(v: Column | None = None) -> Column:
