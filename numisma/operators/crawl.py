@@ -78,12 +78,53 @@ def unwrap(c: DataFrame, kinds: list[str], require_truthy: bool = True) -> DataF
     ).withColumn("position", F.col("position").cast("int"))
 
 
-def item_type_id(item: Column) -> Column:
-    """The first truthy of id, type_id, typeId read leniently as an integer; NULL if unreadable or 0."""
-    fields = [J.get(item, f"$.{f}") for f in ID_FIELDS]
-    raw = F.coalesce(*[F.when(J.truthy(x), x) for x in fields])
-    n = J.lenient_int(raw)
-    return F.when(J.is_object(item) & (n != 0), n)
+def _id_reading(x: Column) -> Column:
+    """(truthy, integer) of one id field value."""
+    return F.struct(J.truthy(x).alias("t"), J.lenient_int(x).alias("n"))
+
+
+def item_type_ids(items: Column) -> Column:
+    """Per item of an array of VARIANT items: struct(item, type_id).
+
+    type_id is the first truthy of id, type_id, typeId read leniently as an
+    integer, NULL when unreadable, 0, or the item is not an object.  The work is
+    done in chained ``transform`` steps (look fields up once, read each once,
+    then choose), so no lookup is repeated inside the nested conditions, and
+    the results are computed before the items are exploded.
+    """
+    looked_up = F.transform(
+        items,
+        lambda x: F.struct(
+            x.alias("item"), J.is_object(x).alias("obj"), *[J.get(x, f"$.{f}").alias(f"f{i}") for i, f in enumerate(ID_FIELDS)]
+        ),
+    )
+    read = F.transform(
+        looked_up,
+        lambda y: F.struct(
+            y["item"].alias("item"), y["obj"].alias("obj"),
+            *[_id_reading(y[f"f{i}"]).alias(f"r{i}") for i in range(len(ID_FIELDS))],
+        ),
+    )
+
+    def choose(z: Column) -> Column:
+        chosen = F.coalesce(*[F.when(z[f"r{i}"]["t"], F.struct(z[f"r{i}"]["n"].alias("n"))) for i in range(len(ID_FIELDS))])
+        value = chosen["n"]
+        return F.struct(z["item"].alias("item"), F.when(z["obj"] & (value != 0), value).alias("type_id"))
+
+    return F.transform(read, choose)
+
+
+def unwrap_ids(c: DataFrame, kinds: list[str], require_truthy: bool = True) -> DataFrame:
+    """``unwrap`` plus each item's type id: run_id, call_seq, kind, position, item, type_id."""
+    ok = successful() if require_truthy else F.col("v").isNotNull()
+    return (
+        c.where(F.col("kind").isin(kinds) & ok)
+        .select("run_id", "call_seq", "kind", F.posexplode(item_type_ids(_items(F.col("v")))).alias("position", "e"))
+        .select(
+            "run_id", "call_seq", "kind", F.col("position").cast("int").alias("position"),
+            F.col("e.item").alias("item"), F.col("e.type_id").alias("type_id"),
+        )
+    )
 
 
 def envelope_items(responses: DataFrame) -> DataFrame:
@@ -95,17 +136,13 @@ def envelope_items(responses: DataFrame) -> DataFrame:
 
 def type_ids(responses: DataFrame) -> DataFrame:
     """The type id of every item of a successful search response (NULL when unreadable)."""
-    return unwrap(calls(responses), SEARCH_KINDS).select(
-        "run_id", "call_seq", "position", item_type_id(F.col("item")).alias("type_id")
-    )
+    return unwrap_ids(calls(responses), SEARCH_KINDS).select("run_id", "call_seq", "position", "type_id")
 
 
 def pool_hits(responses: DataFrame, kinds: list[str] | None = None, dedupe: bool = True) -> DataFrame:
     """(run_id, call_seq, kind, type_id) for every readable id on status-200 page/fallback calls."""
-    items = unwrap(calls(responses, dedupe), kinds or POOL_KINDS, require_truthy=False)
-    return items.select("run_id", "call_seq", "kind", item_type_id(F.col("item")).alias("type_id")).where(
-        F.col("type_id").isNotNull()
-    )
+    items = unwrap_ids(calls(responses, dedupe), kinds or POOL_KINDS, require_truthy=False)
+    return items.select("run_id", "call_seq", "kind", "type_id").where(F.col("type_id").isNotNull())
 
 
 def pool_hits_stream(stream: DataFrame) -> DataFrame:

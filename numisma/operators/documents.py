@@ -24,24 +24,6 @@ from numisma.operators.ordering import first_by, last_by
 
 LOAD_ORDER = ["path", "landed_at"]
 
-# Maximum lengths in characters of document strings, by JSON path.
-DOC_MAX_LENGTH: list[tuple[str, int]] = [
-    ("$.url", 512),
-    ("$.title", 512),
-    ("$.obverse.picture", 512),
-    ("$.reverse.picture", 512),
-    ("$.category", 100),
-    ("$.value.text", 255),
-    ("$.value.currency.name", 200),
-    ("$.shape", 80),
-    ("$.composition.text", 255),
-    ("$.technique.text", 255),
-    ("$.orientation", 50),
-    ("$.issuer.code", 100),
-    ("$.issuer.name", 200),
-    ("$.issuer.wikidata_id", 64),
-]
-
 # Flat coin columns copied from same-named or nested text fields.
 TEXT_FIELDS: list[tuple[str, str]] = [
     ("url", "$.url"),
@@ -79,7 +61,7 @@ FLAT_COLUMNS = [
 
 
 def _mint_entries(v: Column) -> Column:
-    """The mints list as array<struct<id, name, has_id, has_name>>; NULL or absent gives []."""
+    """The mints list as array<struct<id, name>> (both as text); NULL, absent or not a list gives []."""
     entries = F.coalesce(J.get(v, "$.mints", "array<variant>"), F.array().cast("array<variant>"))
     return F.transform(
         entries,
@@ -90,22 +72,12 @@ def _mint_entries(v: Column) -> Column:
     )
 
 
-def _reject_reason(v: Column, mints: Column) -> Column:
-    doc_id = J.get(v, "$.id")
-    unnamed = F.exists(mints, lambda m: m["id"].isNotNull() & m["name"].isNull())
-    bad_values = [
-        J.present(J.get(v, path)) & rounded(J.number_text(J.get(v, path)), dtype).isNull()
-        for _, path, dtype in NUMBER_FIELDS
-    ]
-    long_fields = [F.char_length(J.get(v, path, "string")) > n for path, n in DOC_MAX_LENGTH]
-    long_mints = F.exists(mints, lambda m: (F.char_length(m["id"]) > 64) | (F.char_length(m["name"]) > 255))
-    return (
-        F.when(~J.is_object(v), "bad_json")
-        .when(J.strict_id(doc_id).isNull(), "missing_id")
-        .when(_any([unnamed]), "unnamed_mint")
-        .when(_any(bad_values), "bad_value")
-        .when(_any(long_fields + [long_mints]), "too_long")
-    )
+# Text columns whose length is bounded, with their limits in characters.
+TEXT_LIMITS: dict[str, int] = {
+    "url": 512, "title": 512, "obverse_picture": 512, "reverse_picture": 512, "category": 100,
+    "value_text": 255, "currency_name": 200, "shape": 80, "composition": 255, "technique": 255,
+    "orientation": 50, "issuer_code": 100, "issuer_name": 200, "issuer_wikidata_id": 64,
+}
 
 
 def _any(conds: list[Column]) -> Column:
@@ -130,6 +102,59 @@ def _parsed_once(type_files: DataFrame) -> DataFrame:
     )
 
 
+def _fields(parsed: DataFrame) -> DataFrame:
+    """Step 1: one VARIANT lookup per document field, each kept as its own column."""
+    v = F.col("_v")
+    return parsed.select(
+        "path",
+        "landed_at",
+        "body",
+        J.is_object(v).alias("_is_object"),
+        J.get(v, "$.id").alias("_id"),
+        *[J.get(v, path, "string").alias(name) for name, path in TEXT_FIELDS],
+        *[J.get(v, path).alias("_raw_" + name) for name, path, _ in NUMBER_FIELDS],
+        J.text(J.get(v, "$.value.numeric_value")).alias("value_raw"),
+        J.text(J.get(v, "$.demonetization.demonetization_date")).alias("demonetization_raw"),
+        J.get(v, "$.demonetization.is_demonetized").alias("_flag"),
+        J.get(v, "$.tags", "array<string>").alias("_tags"),
+        _mint_entries(v).alias("mints"),
+    )
+
+
+def _readings(fields: DataFrame) -> DataFrame:
+    """Step 2: typed readings of the looked-up fields (numbers rounded, id checked, flag read)."""
+    keep = [c for c in fields.columns if not c.startswith("_raw_") and c not in ("_id", "_flag", "_tags")]
+    return fields.select(
+        *keep,
+        J.strict_id(F.col("_id")).alias("type_id"),
+        *[J.present(F.col("_raw_" + name)).alias("_has_" + name) for name, _, _ in NUMBER_FIELDS],
+        *[rounded(J.number_text(F.col("_raw_" + name)), dtype).alias(name) for name, _, dtype in NUMBER_FIELDS],
+        F.coalesce(J.kind(F.col("_flag")) == "BOOLEAN", F.lit(False)).alias("_flag_is_bool"),
+        J.get(F.col("_flag"), "$", "boolean").alias("_flag_value"),
+        F.coalesce(F.array_join("_tags", ","), F.lit("")).alias("tags"),
+    )
+
+
+def _reject_reason() -> Column:
+    """The first failing rule of a document, from the columns of step 2."""
+    unnamed = F.exists("mints", lambda m: m["id"].isNotNull() & m["name"].isNull())
+    bad_values = [F.col("_has_" + name) & F.col(name).isNull() for name, _, _ in NUMBER_FIELDS]
+    long_fields = [F.char_length(c) > n for c, n in TEXT_LIMITS.items()]
+    long_mints = F.exists("mints", lambda m: (F.char_length(m["id"]) > 64) | (F.char_length(m["name"]) > 255))
+    return (
+        F.when(~F.col("_is_object"), "bad_json")
+        .when(F.col("type_id").isNull(), "missing_id")
+        .when(_any([unnamed]), "unnamed_mint")
+        .when(_any(bad_values), "bad_value")
+        .when(_any(long_fields + [long_mints]), "too_long")
+    )
+
+
+STAGED_COLUMNS = FLAT_COLUMNS + [
+    "reason", "issuer_wikidata_id", "value_raw", "value_reason", "demonetization_raw", "mints",
+]
+
+
 def stage_documents(type_files: DataFrame) -> DataFrame:
     """Distinct landed rows, each parsed once, with its reject reason and flat coin columns.
 
@@ -137,40 +162,29 @@ def stage_documents(type_files: DataFrame) -> DataFrame:
     columns of ``FLAT_COLUMNS`` (raw_json is the body), issuer_wikidata_id,
     value_raw and value_reason (the face value as text and why it was not
     stored), demonetization_raw, and mints (array of id/name text structs).
+
+    The work is layered: one lookup per field, then typed readings, then the
+    final columns.  The last layer is emitted through a one-row generator, a
+    boundary that filters on its outputs (such as ``reason IS NULL``) cannot
+    cross, so no filter re-inlines the lookups and no expression is
+    evaluated more than once per document.
     """
-    parsed = _parsed_once(type_files)
-    v = F.col("_v")
-    mints = _mint_entries(v)
-    value_raw = J.text(J.get(v, "$.value.numeric_value"))
-    value, value_reason = bounded_value(value_raw)
-    date_raw = J.text(J.get(v, "$.demonetization.demonetization_date"))
-    date, year = partial_date(date_raw)
-    flag = J.get(v, "$.demonetization.is_demonetized")
-    tags = J.get(v, "$.tags", "array<string>")
-    cols = [
-        F.col("path"),
-        F.col("landed_at"),
-        _reject_reason(v, mints).alias("reason"),
-        J.strict_id(J.get(v, "$.id")).alias("type_id"),
-    ]
-    cols += [J.get(v, path, "string").alias(name) for name, path in TEXT_FIELDS]
-    cols += [rounded(J.number_text(J.get(v, path)), dtype).alias(name) for name, path, dtype in NUMBER_FIELDS]
-    cols += [
-        value_raw.alias("value_raw"),
-        value.alias("value_numeric"),
-        value_reason.alias("value_reason"),
-        F.when(J.kind(flag) == "BOOLEAN", J.get(flag, "$", "boolean")).alias("_flag"),
-        date_raw.alias("demonetization_raw"),
-        date.alias("demonetization_date"),
-        year.alias("demonetization_year"),
-        F.coalesce(F.array_join(tags, ","), F.lit("")).alias("tags"),
-        F.col("body").alias("raw_json"),
-        mints.alias("mints"),
-    ]
-    staged = parsed.select(*cols)
-    return staged.withColumn(
-        "demonetized", F.when(F.col("_flag") == F.lit(True), 1).otherwise(0).cast("tinyint")
-    ).drop("_flag")
+    r = _readings(_fields(_parsed_once(type_files)))
+    value, value_reason = bounded_value(F.col("value_raw"))
+    date, year = partial_date(F.col("demonetization_raw"))
+    final = {
+        "reason": _reject_reason(),
+        "value_numeric": value,
+        "value_reason": value_reason,
+        "demonetized": F.when(F.col("_flag_is_bool") & F.coalesce(F.col("_flag_value"), F.lit(False)), 1)
+        .otherwise(0)
+        .cast("tinyint"),
+        "demonetization_date": date,
+        "demonetization_year": year,
+        "raw_json": F.col("body"),
+    }
+    cols = [final[c].alias(c) if c in final else F.col(c) for c in STAGED_COLUMNS]
+    return r.select(F.inline(F.array(F.struct(*cols))))
 
 
 def rejects(staged: DataFrame) -> DataFrame:

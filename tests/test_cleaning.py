@@ -118,10 +118,10 @@ def test_envelope_ids_match_python(spark):
     v = J.parse(F.col("body"))
     items = F.coalesce(*[J.get(v, f"$.{k}", "array<variant>") for k in ("types", "data", "results", "items")])
     lst = F.when(J.as_array(v).isNotNull(), J.as_array(v)).otherwise(items)
-    from numisma.operators.crawl import item_type_id
+    from numisma.operators.crawl import item_type_ids
 
-    rows = df.select("body", F.posexplode(lst).alias("pos", "item")).select(
-        "body", "pos", item_type_id(F.col("item")).alias("tid")
+    rows = df.select("body", F.posexplode(item_type_ids(lst)).alias("pos", "e")).select(
+        "body", "pos", F.col("e.type_id").alias("tid")
     ).collect()
     got = {}
     for r in rows:
