@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from numisma.functions import json_values as J
-from numisma.operators.ordering import running_total
+from numisma.operators.ordering import rank_within, running_total
 
 SEARCH_KINDS = ["count", "page", "fallback"]
 POOL_KINDS = ["page", "fallback"]
@@ -359,9 +359,9 @@ def detail_plan(
             F.lit(0), F.least(F.col("pending"), F.lit(budget) - F.coalesce(F.col("used"), F.lit(0)) - 2, F.lit(target))
         ).alias("n"),
     )
-    w = Window.partitionBy("run_id").orderBy(_draw(seed, "run_id", "type_id"), "type_id")
-    ranked = pend.withColumn("fetch_order", F.row_number().over(w)).where(F.col("fetch_order") <= target)
-    return ranked.join(F.broadcast(n), "run_id").where(F.col("fetch_order") <= F.col("n")).select(
+    drawn = pend.withColumn("_draw", _draw(seed, "run_id", "type_id"))
+    ranked = rank_within(drawn, ["run_id"], "_draw", "type_id", "fetch_order")
+    return ranked.join(n, "run_id").where(F.col("fetch_order") <= F.col("n")).select(
         "run_id", "type_id", F.col("fetch_order").cast("int")
     )
 

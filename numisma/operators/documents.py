@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from numisma.functions import json_values as J
 from numisma.functions.cleaning import bounded_value, partial_date, rounded
 from numisma.functions.collation import ci
-from numisma.operators.ordering import first_by, last_by
+from numisma.operators.ordering import last_by
 
 LOAD_ORDER = ["path", "landed_at"]
 
@@ -204,9 +204,11 @@ def flatten(staged: DataFrame) -> DataFrame:
 def latest_per_type(staged: DataFrame) -> DataFrame:
     """Per type id, the last accepted document in load order (path, landed_at) and the document count."""
     docs = accepted(staged)
-    last = last_by(docs, ["type_id"], LOAD_ORDER, [])
-    files = docs.groupBy("type_id").agg(F.count(F.lit(1)).alias("files"))
-    return last.join(files, "type_id").select("type_id", "path", "landed_at", "files")
+    return (
+        docs.groupBy("type_id")
+        .agg(F.max(F.struct(*LOAD_ORDER)).alias("_last"), F.count(F.lit(1)).alias("files"))
+        .select("type_id", "_last.path", "_last.landed_at", "files")
+    )
 
 
 def winners(staged: DataFrame, order: list[str] | None = None) -> DataFrame:
@@ -235,20 +237,19 @@ def issuers_named(staged: DataFrame, order: list[str] | None = None) -> DataFram
     come from the last one; documents counts the naming documents.
     """
     order = order or LOAD_ORDER
-    docs = accepted(staged).where(names_issuer()).withColumn("_k", ci("issuer_code"))
-    first = first_by(docs, ["_k"], order, ["issuer_code"], prefix="first_")
-    last = last_by(docs, ["_k"], order, ["issuer_name", "issuer_wikidata_id"], prefix="last_")
-    counts = docs.groupBy("_k").agg(F.count(F.lit(1)).alias("documents"))
-    return (
-        first.join(last, "_k").join(counts, "_k")
-        .select(
-            F.col("first_issuer_code").alias("api_code"),
-            F.col("last_issuer_name").alias("name"),
-            F.col("last_issuer_wikidata_id").alias("wikidata_id"),
-            "documents",
-            *[F.col("first_" + c).alias("first_" + c) for c in order],
-            *[F.col("last_" + c).alias("last_" + c) for c in order],
-        )
+    docs = accepted(staged).where(names_issuer())
+    first = F.min(F.struct(*order, "issuer_code"))
+    last = F.max(F.struct(*order, "issuer_name", "issuer_wikidata_id"))
+    grouped = docs.groupBy(ci("issuer_code").alias("_k")).agg(
+        first.alias("_first"), last.alias("_last"), F.count(F.lit(1)).alias("documents")
+    )
+    return grouped.select(
+        F.col("_first.issuer_code").alias("api_code"),
+        F.col("_last.issuer_name").alias("name"),
+        F.col("_last.issuer_wikidata_id").alias("wikidata_id"),
+        "documents",
+        *[F.col("_first." + c).alias("first_" + c) for c in order],
+        *[F.col("_last." + c).alias("last_" + c) for c in order],
     )
 
 

@@ -11,6 +11,8 @@
 * ``running_total`` computes a running sum or max within a group over an integer
   sequence column in two levels (coarse buckets, then rows within a bucket), so
   no single task has to sort a whole hot group.
+* ``rank_within`` ranks rows within a group by a seeded hash in two levels
+  (hash ranges, then rows within a range), for exact random draws per group.
 """
 
 from __future__ import annotations
@@ -131,3 +133,33 @@ def running_total(
     else:
         total = F.greatest(F.col("_carry"), F.col("_local"))
     return joined.withColumn(out, total).drop("_bucket", "_local", "_carry")
+
+
+def rank_within(
+    df: DataFrame,
+    group: Sequence[str],
+    key: str,
+    tiebreak: str,
+    out: str,
+    bucket_bits: int = 13,
+) -> DataFrame:
+    """Add ``out`` = 1-based rank of each row within ``group`` by (``key``, ``tiebreak``).
+
+    ``key`` must be a non-negative 63-bit integer (a seeded hash).  Rows are
+    split into 2**bucket_bits ranges of ``key``; each range is counted, ranges
+    are accumulated per group (a bounded number of rows), and rows are ranked
+    only within their range.  A group holding a large share of all rows is
+    spread over many tasks instead of being sorted in one.
+    """
+    b = F.shiftright(F.col(key), 63 - bucket_bits)
+    with_b = df.withColumn("_range", b)
+    counts = with_b.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    prev = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, "_range", F.coalesce(F.sum("_n").over(prev), F.lit(0)).alias("_before"))
+    local = Window.partitionBy(*group, "_range").orderBy(key, tiebreak)
+    return (
+        with_b.withColumn("_local", F.row_number().over(local))
+        .join(offsets, [*group, "_range"])
+        .withColumn(out, (F.col("_before") + F.col("_local")).cast("bigint"))
+        .drop("_range", "_local", "_before")
+    )

@@ -189,3 +189,19 @@ def test_plans_have_promised_shapes(spark, folder):
     assert sorted(r.draw for r in sample) == list(range(1, 26))
     again = P.sample_type_ids(spark, folder, n=25, seed=7).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, sample))
+
+
+def test_detail_plan_sizes(spark, folder):
+    """Each run gets exactly n = max(0, min(pending, budget - used - 2, target)) distinct pending ids, numbered 1..n."""
+    calls = load_calls(folder)
+    pend = {}
+    for r in P.pending_type_ids(spark, folder).collect():
+        pend.setdefault(r.run_id, set()).add(r.type_id)
+    for budget, target in [(2000, 1800), (400, 1800), (2000, 50)]:
+        fetch = P.plan_detail_fetches(spark, folder, budget=budget, target=target, seed=3).collect()
+        for run, ids in pend.items():
+            used = sum(1 for c in calls if c["run_id"] == run and c["kind"] in ("issuers", "count", "page", "fallback"))
+            n = max(0, min(len(ids), budget - used - 2, target))
+            rows = [r for r in fetch if r.run_id == run]
+            assert len(rows) == n and {r.type_id for r in rows} <= ids
+            assert sorted(r.fetch_order for r in rows) == list(range(1, n + 1))
