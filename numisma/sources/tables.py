@@ -82,14 +82,18 @@ def write_table(df: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def write_catalog(spark: SparkSession, cat: Catalog, folder: str) -> str:
+def write_catalog(spark: SparkSession, cat: Catalog, folder: str, written: Iterable[str] = ()) -> str:
     """Write every table of ``cat`` to ``folder``, then mark the folder complete.
 
-    The marker is written last, so a reader that requires it never sees a
+    Tables named in ``written`` were already written to ``folder`` by this run
+    (and ``cat`` reads them from there), so they are not written again.  The
+    marker is written last, so a reader that requires it never sees a
     partially written catalogue.
     """
+    done = set(written)
     for name in cat.names():
-        write_table(cat[name], folder, name)
+        if name not in done:
+            write_table(cat[name], folder, name)
     marker = spark.createDataFrame([(name,) for name in cat.names()], "table string")
     marker.coalesce(1).write.mode("overwrite").json(f"{folder.rstrip('/')}/{COMPLETE_MARKER}")
     return folder

@@ -163,3 +163,17 @@ def test_stream_in_several_batches_equals_one_load(spark, sf0001, tmp_path):
     assert streamed == want
     again = ST.ingest_documents(spark, str(flat), sf0001, str(out / "versions"), str(out / "ckpt"), NOW, max_files=1)
     assert again == final
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_upsert_coin_statuses_agree_with_run_stats(spark, which, sf001, odd_dir):
+    folder = sf001 if which == "sf0.01" else odd_dir
+    rows = L.upsert_coins(spark, folder, NOW).collect()
+    stats = L.load_run_stats(spark, folder).first()
+    by_status = {}
+    for r in rows:
+        by_status.setdefault(r.status, set()).add(r.api_id)
+    assert len(by_status.get("inserted", set())) == stats.new_coins
+    assert len(by_status.get("replaced", set())) == stats.updated_coins
+    stored = {c["api_id"] for c in table(folder, "coins")}
+    assert by_status.get("untouched", set()) == stored - by_status.get("replaced", set())
