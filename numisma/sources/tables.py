@@ -111,17 +111,17 @@ def reread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def count_bounded(df: DataFrame, limit: int) -> int:
-    """Row count of ``df`` capped at ``limit + 1``; cheap proof that a side is small."""
-    return df.limit(limit + 1).count()
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` in bytes (for a Parquet scan, its on-disk size), without running a job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` holds at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = 8 * 1024 * 1024) -> DataFrame:
+    """Hint a broadcast only when the plan's size estimate proves ``df`` small.
 
-    Beyond that bound the side is joined as is, and Spark's adaptive execution
+    Beyond the bound the side is joined as is, and Spark's adaptive execution
     picks a shuffle join (with skew splitting) from runtime sizes.
     """
-    if count_bounded(df, max_rows) <= max_rows:
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
