@@ -41,22 +41,26 @@ MAX_PLANNED_ISSUERS = 200
 PAGE_SIZE = 100
 
 
-def calls(responses: DataFrame, dedupe: bool = True) -> DataFrame:
+def calls(
+    responses: DataFrame, dedupe: bool = True, kinds: list[str] | None = None, parse: bool = True
+) -> DataFrame:
     """Each call once (identical repeats share run_id and call_seq), with its body parsed when status is 200.
 
-    The parse is an output of the de-duplicating aggregate (it wraps the
-    aggregate ``first``), so filters on parsed fields stay above it and each
-    body is parsed once.  Streams skip the de-duplication: their aggregates
-    (min, max) are idempotent, so a repeated call changes nothing and no
-    per-key dedupe state is kept.
+    ``kinds`` keeps only calls of those kinds, before anything is shuffled or
+    parsed (copies of a call share its kind, so this filter is safe below the
+    de-duplication and reaches the Parquet scan).  ``parse=False`` skips the
+    parse for jobs that only count calls.  The parse is an output of the
+    de-duplicating aggregate (it wraps the aggregate ``first``), so filters on
+    parsed fields stay above it and each body is parsed once.  Streams skip
+    the de-duplication: their aggregates (min, max) are idempotent, so a
+    repeated call changes nothing and no per-key dedupe state is kept.
     """
+    rows = responses.where(F.col("kind").isin(kinds)) if kinds else responses
     if not dedupe:
-        return responses.withColumn("v", F.when(F.col("status") == 200, J.parse("body")))
-    cols = [c for c in responses.columns if c not in ("run_id", "call_seq")]
-    return responses.groupBy("run_id", "call_seq").agg(
-        *[F.first(c).alias(c) for c in cols],
-        F.when(F.first("status") == 200, J.parse(F.first("body"))).alias("v"),
-    )
+        return rows.withColumn("v", F.when(F.col("status") == 200, J.parse("body"))) if parse else rows
+    cols = [c for c in rows.columns if c not in ("run_id", "call_seq")]
+    parsed = [F.when(F.first("status") == 200, J.parse(F.first("body"))).alias("v")] if parse else []
+    return rows.groupBy("run_id", "call_seq").agg(*[F.first(c).alias(c) for c in cols], *parsed)
 
 
 def successful(v: Column | None = None) -> Column:
@@ -129,19 +133,20 @@ def unwrap_ids(c: DataFrame, kinds: list[str], require_truthy: bool = True) -> D
 
 def envelope_items(responses: DataFrame) -> DataFrame:
     """Items of every successful search response, as JSON text."""
-    return unwrap(calls(responses), SEARCH_KINDS).select(
+    return unwrap(calls(responses, kinds=SEARCH_KINDS), SEARCH_KINDS).select(
         "run_id", "call_seq", "kind", "position", F.to_json("item").alias("item")
     )
 
 
 def type_ids(responses: DataFrame) -> DataFrame:
     """The type id of every item of a successful search response (NULL when unreadable)."""
-    return unwrap_ids(calls(responses), SEARCH_KINDS).select("run_id", "call_seq", "position", "type_id")
+    return unwrap_ids(calls(responses, kinds=SEARCH_KINDS), SEARCH_KINDS).select("run_id", "call_seq", "position", "type_id")
 
 
 def pool_hits(responses: DataFrame, kinds: list[str] | None = None, dedupe: bool = True) -> DataFrame:
     """(run_id, call_seq, kind, type_id) for every readable id on status-200 page/fallback calls."""
-    items = unwrap_ids(calls(responses, dedupe), kinds or POOL_KINDS, require_truthy=False)
+    kinds = kinds or POOL_KINDS
+    items = unwrap_ids(calls(responses, dedupe, kinds), kinds, require_truthy=False)
     return items.select("run_id", "call_seq", "kind", "type_id").where(F.col("type_id").isNotNull())
 
 
@@ -164,7 +169,7 @@ def approx_pool_size(responses: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def issuer_codes(responses: DataFrame) -> DataFrame:
     """Issuer codes listed by each successful issuers call, duplicates kept."""
-    c = calls(responses).where((F.col("kind") == "issuers") & F.col("v").isNotNull())
+    c = calls(responses, kinds=["issuers"]).where(F.col("v").isNotNull())
     entries = F.when(J.as_array(F.col("v")).isNotNull(), J.as_array(F.col("v"))).otherwise(
         J.get(F.col("v"), "$.issuers", "array<variant>")
     )
@@ -183,7 +188,7 @@ def _draw(seed: int, *cols: Column | str) -> Column:
 
 def page_plans(responses: DataFrame, seed: int = 0) -> DataFrame:
     """For each successful count call with a known, non-zero total: pages and one drawn page."""
-    c = calls(responses).where((F.col("kind") == "count") & successful())
+    c = calls(responses, kinds=["count"]).where(successful())
     v = F.col("v")
     total = F.when(J.as_array(v).isNotNull(), F.size(J.as_array(v)).cast("bigint")).otherwise(
         F.when(J.is_object(v), J.lenient_int(J.get(v, "$.count")))
@@ -205,8 +210,7 @@ def _new_per_call(hits: DataFrame) -> DataFrame:
 
 def discovery_yield(responses: DataFrame) -> DataFrame:
     """Per successful page or fallback call: ids new to its run, and the run's pool size so far."""
-    c = calls(responses)
-    ok_calls = c.where(F.col("kind").isin(POOL_KINDS) & successful()).select("run_id", "call_seq")
+    ok_calls = calls(responses, kinds=POOL_KINDS).where(successful()).select("run_id", "call_seq")
     new = _new_per_call(pool_hits(responses))
     per_call = ok_calls.join(new, ["run_id", "call_seq"], "left").withColumn(
         "new_ids", F.coalesce(F.col("new_ids"), F.lit(0)).cast("bigint")
@@ -218,9 +222,8 @@ def discovery_yield(responses: DataFrame) -> DataFrame:
 
 def saturation_point(responses: DataFrame, patience: int = 40) -> DataFrame:
     """Per run, the first page call after which more than ``patience`` successive pages added nothing."""
-    c = calls(responses)
-    runs = c.select("run_id").distinct()
-    page_ok = c.where((F.col("kind") == "page") & successful()).select("run_id", "call_seq")
+    runs = responses.select("run_id").distinct()
+    page_ok = calls(responses, kinds=["page"]).where(successful()).select("run_id", "call_seq")
     new = _new_per_call(pool_hits(responses, ["page"]))
     pages = page_ok.join(new, ["run_id", "call_seq"], "left").withColumn(
         "productive", F.when(F.coalesce(F.col("new_ids"), F.lit(0)) > 0, 1).otherwise(0)
@@ -230,7 +233,7 @@ def saturation_point(responses: DataFrame, patience: int = 40) -> DataFrame:
     streaks = running_total(marked, ["run_id"], "call_seq", "prod_k", "last_prod", how="max").withColumn(
         "streak", F.col("k") - F.col("last_prod")
     )
-    made = c.where(F.col("kind").isin("count", "page")).select("run_id", "call_seq", F.lit(1).alias("one"))
+    made = calls(responses, kinds=["count", "page"], parse=False).select("run_id", "call_seq", F.lit(1).alias("one"))
     made = running_total(made, ["run_id"], "call_seq", "one", "calls_made").select("run_id", "call_seq", "calls_made")
     stops = (
         streaks.join(made, ["run_id", "call_seq"], "left")
@@ -253,9 +256,9 @@ def top_up_pool(responses: DataFrame, low: int = 200, high: int = 1000) -> DataF
     search = pool_hits(responses, ["page"]).select("run_id", "type_id").distinct()
     sizes = search.groupBy("run_id").agg(F.count(F.lit(1)).alias("size"))
     fb = pool_hits(responses, ["fallback"])
-    c = calls(responses)
     fb_calls = (
-        c.where((F.col("kind") == "fallback") & (F.col("status") == 200) & F.col("v").isNotNull())
+        calls(responses, kinds=["fallback"])
+        .where((F.col("status") == 200) & F.col("v").isNotNull())
         .withColumn("page", F.regexp_extract("request", FALLBACK_PAGE, 1).try_cast("int"))
         .where(F.col("page").between(1, 20))
         .select("run_id", "call_seq", "page")
@@ -281,8 +284,7 @@ def top_up_pool(responses: DataFrame, low: int = 200, high: int = 1000) -> DataF
 
 def search_plan(responses: DataFrame, seed: int = 0) -> DataFrame:
     """Per run, the shuffled search calls: fixed years, keywords and letters, plus sampled issuer codes."""
-    c = calls(responses)
-    runs = c.select("run_id").distinct()
+    runs = responses.select("run_id").distinct()
     fixed = (
         [("year", str(y)) for y in PLAN_YEARS]
         + [("q", k) for k in PLAN_KEYWORDS]
@@ -295,7 +297,8 @@ def search_plan(responses: DataFrame, seed: int = 0) -> DataFrame:
         ),
     ).select("run_id", "entry", "r.strategy", "r.value")
     first_call = (
-        c.where((F.col("kind") == "issuers") & (F.col("status") == 200) & F.col("v").isNotNull())
+        calls(responses, kinds=["issuers"])
+        .where((F.col("status") == 200) & F.col("v").isNotNull())
         .groupBy("run_id")
         .agg(F.min("call_seq").alias("call_seq"))
     )
@@ -313,14 +316,17 @@ def search_plan(responses: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
+# File names that name a saved type id: unsigned digits, or optionally signed digits.
 SAVED_DIGITS_PATH = r"^type_([0-9]+)\.json$"
+SAVED_SIGNED_PATH = r"^type_([+-]?[0-9]+)\.json$"
 
 
-def saved_first_landing(type_files: DataFrame) -> DataFrame:
-    """(type_id, first_landed_at) for landed paths of the form type_<digits>.json."""
+def saved_first_landing(type_files: DataFrame, signed: bool = False) -> DataFrame:
+    """(type_id, first_landed_at) for landed paths of the form type_<digits>.json (sign allowed if ``signed``)."""
+    pattern = SAVED_SIGNED_PATH if signed else SAVED_DIGITS_PATH
     return (
-        type_files.where(F.col("path").rlike(SAVED_DIGITS_PATH))
-        .select(F.regexp_extract("path", SAVED_DIGITS_PATH, 1).try_cast("bigint").alias("type_id"), "landed_at")
+        type_files.where(F.col("path").rlike(pattern))
+        .select(F.regexp_extract("path", pattern, 1).try_cast("bigint").alias("type_id"), "landed_at")
         .where(F.col("type_id").isNotNull())
         .groupBy("type_id")
         .agg(F.min("landed_at").alias("first_landed_at"))
@@ -331,10 +337,15 @@ def run_starts(responses: DataFrame) -> DataFrame:
     return responses.groupBy("run_id").agg(F.min("called_at").alias("run_start"))
 
 
-def pending_ids(responses: DataFrame, type_files: DataFrame) -> DataFrame:
-    """Per run, pooled ids with no landed document before the run's first call."""
+def pending_ids(responses: DataFrame, type_files: DataFrame, signed: bool = True) -> DataFrame:
+    """Per run, pooled ids with no landed document before the run's first call.
+
+    ``signed`` chooses which file names count as saved: any optionally signed
+    digit run (as for the saved-id listing), or unsigned digits only (as the
+    detail planner and run statistics read them).
+    """
     pool = id_pool(responses).join(run_starts(responses), "run_id")
-    saved = saved_first_landing(type_files)
+    saved = saved_first_landing(type_files, signed)
     joined = pool.join(saved, "type_id", "left")
     return joined.where(F.col("first_landed_at").isNull() | (F.col("first_landed_at") >= F.col("run_start"))).select(
         "run_id", "type_id"
@@ -345,10 +356,9 @@ def detail_plan(
     responses: DataFrame, type_files: DataFrame, budget: int = 2000, target: int = 1800, seed: int = 0
 ) -> DataFrame:
     """Per run, n random distinct pending ids to fetch, n = max(0, min(pending, budget - used - 2, target))."""
-    pend = pending_ids(responses, type_files)
+    pend = pending_ids(responses, type_files, signed=False)
     used = (
-        calls(responses)
-        .where(F.col("kind").isin("issuers", "count", "page", "fallback"))
+        calls(responses, kinds=["issuers", "count", "page", "fallback"], parse=False)
         .groupBy("run_id")
         .agg(F.count(F.lit(1)).alias("used"))
     )
@@ -368,7 +378,7 @@ def detail_plan(
 
 def detail_hits(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     """Usable detail calls: status 200, truthy body, request a positive integer type id."""
-    c = calls(responses, dedupe).where((F.col("kind") == "detail") & successful())
+    c = calls(responses, dedupe, kinds=["detail"]).where(successful())
     req = F.col("request")
     tid = F.when(req.rlike(J.LENIENT_INT_TEXT), F.regexp_replace(req, r"[\s_]", "").try_cast("bigint"))
     return c.withColumn("type_id", tid).where(F.col("type_id") > 0).select(
@@ -424,14 +434,14 @@ def count_before(events: DataFrame, ts: str, probes: DataFrame, probe_ts: str, o
 
 def run_stats(responses: DataFrame, type_files: DataFrame) -> DataFrame:
     """Per run: calls, successful calls, pooled, saved-before-start, pending ids, and detail documents landed."""
-    c = calls(responses)
+    c = calls(responses, parse=False)
     base = c.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("calls"),
         F.count(F.when(F.col("status") == 200, 1)).alias("ok_calls"),
         F.min("called_at").alias("run_start"),
     )
     pooled = id_pool(responses).groupBy("run_id").agg(F.count(F.lit(1)).alias("pooled_ids"))
-    pending = pending_ids(responses, type_files).groupBy("run_id").agg(F.count(F.lit(1)).alias("pending_ids"))
+    pending = pending_ids(responses, type_files, signed=False).groupBy("run_id").agg(F.count(F.lit(1)).alias("pending_ids"))
     details = detail_hits(responses).groupBy("run_id").agg(F.countDistinct("type_id").alias("details_landed"))
     saved = count_before(saved_first_landing(type_files), "first_landed_at", base.select("run_id", "run_start"), "run_start", "saved_ids")
     out = base.join(pooled, "run_id", "left").join(pending, "run_id", "left").join(details, "run_id", "left").join(

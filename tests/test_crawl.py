@@ -182,8 +182,8 @@ def test_plans_have_promised_shapes(spark, folder):
         assert sorted(r.position for r in rows) == list(range(1, len(rows) + 1))
         assert sum(1 for r in rows if r.strategy != "issuer") == 62
     fetch = P.plan_detail_fetches(spark, folder).collect()
-    pending = {(r.run_id, r.type_id) for r in P.pending_type_ids(spark, folder).collect()}
-    assert {(r.run_id, r.type_id) for r in fetch} <= pending
+    pooled = set(pool(load_calls(folder)))
+    assert {(r.run_id, r.type_id) for r in fetch} <= pooled
     sample = P.sample_type_ids(spark, folder, n=25, seed=7).collect()
     assert len({r.type_id for r in sample}) == len(sample) == 25
     assert sorted(r.draw for r in sample) == list(range(1, 26))
@@ -194,8 +194,12 @@ def test_plans_have_promised_shapes(spark, folder):
 def test_detail_plan_sizes(spark, folder):
     """Each run gets exactly n = max(0, min(pending, budget - used - 2, target)) distinct pending ids, numbered 1..n."""
     calls = load_calls(folder)
+    from numisma.operators import crawl as C
+    from numisma.sources.tables import read_table
+
     pend = {}
-    for r in P.pending_type_ids(spark, folder).collect():
+    responses = read_table(spark, folder, "api_responses")
+    for r in C.pending_ids(responses, read_table(spark, folder, "type_files"), signed=False).collect():
         pend.setdefault(r.run_id, set()).add(r.type_id)
     for budget, target in [(2000, 1800), (400, 1800), (2000, 50)]:
         fetch = P.plan_detail_fetches(spark, folder, budget=budget, target=target, seed=3).collect()
@@ -205,3 +209,21 @@ def test_detail_plan_sizes(spark, folder):
             rows = [r for r in fetch if r.run_id == run]
             assert len(rows) == n and {r.type_id for r in rows} <= ids
             assert sorted(r.fetch_order for r in rows) == list(range(1, n + 1))
+
+
+def test_pending_type_ids(spark, folder):
+    """Pooled ids minus ids whose file name (signed digits allowed) landed before the run began."""
+    calls = load_calls(folder)
+    starts = {}
+    for c in calls:
+        starts[c["run_id"]] = min(starts.get(c["run_id"], c["called_at"]), c["called_at"])
+    files = pq.read_table(os.path.join(folder, "type_files.parquet")).to_pylist()
+    first = {}
+    for f in files:
+        m = re.fullmatch(r"type_([+-]?[0-9]+)\.json", f["path"])
+        if m:
+            t = int(m.group(1))
+            first[t] = min(first.get(t, f["landed_at"]), f["landed_at"])
+    want = {(run, t) for run, t in pool(calls) if not (t in first and first[t] < starts[run])}
+    got = {(r.run_id, r.type_id) for r in P.pending_type_ids(spark, folder).collect()}
+    assert got == want
