@@ -227,3 +227,59 @@ def test_pending_type_ids(spark, folder):
     want = {(run, t) for run, t in pool(calls) if not (t in first and first[t] < starts[run])}
     got = {(r.run_id, r.type_id) for r in P.pending_type_ids(spark, folder).collect()}
     assert got == want
+
+
+def test_crawl_run_stats(spark, folder):
+    calls = load_calls(folder)
+    files = pq.read_table(os.path.join(folder, "type_files.parquet")).to_pylist()
+    first = {}
+    for f in files:
+        m = re.fullmatch(r"type_([0-9]+)\.json", f["path"])
+        if m:
+            t = int(m.group(1))
+            first[t] = min(first.get(t, f["landed_at"]), f["landed_at"])
+    pooled = pool(calls)
+    want = {}
+    for run in {c["run_id"] for c in calls}:
+        mine = [c for c in calls if c["run_id"] == run]
+        start = min(c["called_at"] for c in mine)
+        saved = {t for t, ts in first.items() if ts < start}
+        ids = {t for r, t in pooled if r == run}
+        details = set()
+        for c in mine:
+            if c["kind"] == "detail" and c["parsed"] is not None and truthy(c["parsed"][1]):
+                if re.fullmatch(r"\s*[+-]?[0-9]+(_[0-9]+)*\s*", c["request"] or "") and int(c["request"]) > 0:
+                    details.add(int(c["request"]))
+        want[run] = (len(mine), sum(1 for c in mine if c["status"] == 200), len(ids), len(saved),
+                     len(ids - saved), len(details))
+    got = {r.run_id: (r.calls, r.ok_calls, r.pooled_ids, r.saved_ids, r.pending_ids, r.details_landed)
+           for r in P.crawl_run_stats(spark, folder).collect()}
+    assert got == want
+
+
+def test_unwrap_envelopes(spark, folder):
+    want = {}
+    for c in load_calls(folder):
+        if c["kind"] in ("count", "page", "fallback") and c["parsed"] is not None and truthy(c["parsed"][1]):
+            for i, item in enumerate(items(c["parsed"][1])):
+                want[(c["run_id"], c["call_seq"], i)] = (c["kind"], item)
+    got = {(r.run_id, r.call_seq, r.position): (r.kind, json.loads(r.item))
+           for r in P.unwrap_envelopes(spark, folder).collect()}
+    assert got == want
+
+
+def test_issuer_codes(spark, folder):
+    want = {}
+    for c in load_calls(folder):
+        if c["kind"] != "issuers" or c["parsed"] is None:
+            continue
+        body = c["parsed"][1]
+        entries = body if isinstance(body, list) else body.get("issuers") if isinstance(body, dict) else None
+        if not isinstance(entries, list):
+            continue
+        for i, e in enumerate(entries):
+            if isinstance(e, dict) and e.get("code"):
+                code = e["code"] if isinstance(e["code"], str) else json.dumps(e["code"])
+                want[(c["run_id"], c["call_seq"], i)] = code
+    got = {(r.run_id, r.call_seq, r.position): r.code for r in P.issuer_codes(spark, folder).collect()}
+    assert got == want
