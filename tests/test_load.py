@@ -177,3 +177,34 @@ def test_upsert_coin_statuses_agree_with_run_stats(spark, which, sf001, odd_dir)
     assert len(by_status.get("replaced", set())) == stats.updated_coins
     stored = {c["api_id"] for c in table(folder, "coins")}
     assert by_status.get("untouched", set()) == stored - by_status.get("replaced", set())
+
+
+def test_stream_resumes_after_restart(spark, sf0001, tmp_path):
+    """Files that arrive after a stop are picked up on restart; finished batches are not applied twice."""
+    import glob
+    import shutil
+
+    files = spark.read.parquet(os.path.join(sf0001, "type_files.parquet")).orderBy("landed_at", "path")
+    rows = files.collect()
+    step = (len(rows) + 3) // 4
+    staging = tmp_path / "staging"
+    for k, i in enumerate(range(0, len(rows), step)):
+        spark.createDataFrame(rows[i:i + step], files.schema).coalesce(1).write.parquet(str(staging / f"d{k}"))
+    parts = sorted(glob.glob(str(staging / "d*" / "*.parquet")))
+    src = tmp_path / "src"
+    src.mkdir()
+    out = tmp_path / "out"
+    for k, part in enumerate(parts[:2]):
+        shutil.copy(part, src / f"part{k:05d}.parquet")
+        os.utime(src / f"part{k:05d}.parquet", (1_000_000 + k, 1_000_000 + k))
+    ST.ingest_documents(spark, str(src), sf0001, str(out / "versions"), str(out / "ckpt"), NOW, max_files=1)
+    for k, part in enumerate(parts[2:], start=2):
+        shutil.copy(part, src / f"part{k:05d}.parquet")
+        os.utime(src / f"part{k:05d}.parquet", (1_000_000 + k, 1_000_000 + k))
+    final = ST.ingest_documents(spark, str(src), sf0001, str(out / "versions"), str(out / "ckpt"), NOW, max_files=1)
+    from numisma.sources.tables import read_catalog
+
+    cat = read_catalog(spark, final)
+    assert view_rows(L.catalog_view(cat)) == replay(spark, sf0001, order=("landed_at", "path"))
+    audit = [r.coin_api_id for r in cat["coin_audit"].collect() if r.action_time == NOW]
+    assert len(audit) == len(set(audit))
