@@ -400,36 +400,35 @@ def landed_documents(responses: DataFrame) -> DataFrame:
 def count_before(events: DataFrame, ts: str, probes: DataFrame, probe_ts: str, out: str) -> DataFrame:
     """For each probe row, how many ``events`` have ``ts`` strictly before the probe's ``probe_ts``.
 
-    A range count without a cross join: events are counted per day, days are
-    made dense over the covered span and accumulated (one row per day), and
-    each probe adds its day's prefix to an exact count of same-day events.
+    An exact range count with no cross join and no pairs: event timestamps are
+    counted at three levels (day, second within the day, microsecond within the
+    second), each level table also holds the probes' keys with count 0, and
+    exclusive running sums give "events before this key" at every level.  A
+    probe's count is the sum of its three lookups.  Every window is bounded by
+    the time resolution (days in the span, 86,400 seconds in a day, 10^6
+    microseconds in a second), however many events share a day.
     """
-    def day(c: str) -> Column:
-        return F.to_date(F.col(c))
-
-    per_day = events.groupBy(day(ts).alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
-    span = per_day.select(F.col("_day").alias("d")).unionByName(probes.select(day(probe_ts).alias("d"))).agg(
-        F.min("d").alias("lo"), F.max("d").alias("hi")
-    )
-    days = span.select(F.explode(F.sequence("lo", "hi")).alias("_day"))
-    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = days.join(per_day, "_day", "left").select(
-        "_day", F.coalesce(F.sum(F.coalesce(F.col("_n"), F.lit(0))).over(before), F.lit(0)).alias("_prefix")
-    )
-    p = probes.withColumn("_day", day(probe_ts)).withColumn("_probe", F.monotonically_increasing_id())
-    same_day = (
-        p.select("_probe", "_day", F.col(probe_ts).alias("_pts"))
-        .join(events.select(day(ts).alias("_day"), F.col(ts).alias("_ets")), "_day")
-        .where(F.col("_ets") < F.col("_pts"))
-        .groupBy("_probe")
-        .agg(F.count(F.lit(1)).alias("_same"))
-    )
-    return (
-        p.join(F.broadcast(prefix), "_day", "left")
-        .join(same_day, "_probe", "left")
-        .withColumn(out, (F.coalesce(F.col("_prefix"), F.lit(0)) + F.coalesce(F.col("_same"), F.lit(0))).cast("bigint"))
-        .drop("_day", "_probe", "_prefix", "_same")
-    )
+    def keys(c: str) -> list[Column]:
+        us = F.unix_micros(F.col(c))
+        return [
+            F.floor(us / F.lit(86_400_000_000)).alias("_day"),
+            F.floor(us / F.lit(1_000_000)).alias("_sec"),
+            us.alias("_us"),
+        ]
+
+    ev = events.where(F.col(ts).isNotNull()).select(*keys(ts), F.lit(1).alias("_n"))
+    pr = probes.select("*", *keys(probe_ts))
+    zero = pr.select("_day", "_sec", "_us", F.lit(0).alias("_n"))
+    both = ev.unionByName(zero)
+    levels = [(["_day"], []), (["_day", "_sec"], ["_day"]), (["_day", "_sec", "_us"], ["_day", "_sec"])]
+    out_df = pr
+    for i, (key, part) in enumerate(levels):
+        counts = both.groupBy(*key).agg(F.sum("_n").alias("_c"))
+        w = Window.partitionBy(*part).orderBy(key[-1]).rowsBetween(Window.unboundedPreceding, -1)
+        prefix = counts.select(*key, F.coalesce(F.sum("_c").over(w), F.lit(0)).alias(f"_p{i}"))
+        out_df = out_df.join(prefix, key, "left")
+    total = sum((F.coalesce(F.col(f"_p{i}"), F.lit(0)) for i in range(len(levels))), F.lit(0))
+    return out_df.withColumn(out, total.cast("bigint")).drop("_day", "_sec", "_us", "_p0", "_p1", "_p2")
 
 
 def run_stats(responses: DataFrame, type_files: DataFrame) -> DataFrame:

@@ -283,3 +283,20 @@ def test_issuer_codes(spark, folder):
                 want[(c["run_id"], c["call_seq"], i)] = code
     got = {(r.run_id, r.call_seq, r.position): r.code for r in P.issuer_codes(spark, folder).collect()}
     assert got == want
+
+
+def test_count_before_matches_brute_force(spark):
+    import datetime as dt
+
+    from numisma.operators.crawl import count_before
+
+    base = dt.datetime(2025, 3, 1, 12, 0, 0)
+    stamps = [base, base, base + dt.timedelta(microseconds=1), base + dt.timedelta(seconds=1),
+              base + dt.timedelta(days=2), base + dt.timedelta(days=2, hours=5), base - dt.timedelta(days=400)]
+    events = spark.createDataFrame([(t,) for t in stamps], "ts timestamp")
+    probes_at = [base, base + dt.timedelta(microseconds=1), base + dt.timedelta(days=1), base - dt.timedelta(days=500),
+                 base + dt.timedelta(days=30), base + dt.timedelta(days=2, hours=5), None]
+    probes = spark.createDataFrame([(i, t) for i, t in enumerate(probes_at)], "k int, at timestamp")
+    got = {r.k: r.n for r in count_before(events, "ts", probes, "at", "n").collect()}
+    want = {i: sum(1 for s in stamps if t is not None and s < t) for i, t in enumerate(probes_at)}
+    assert got == want
