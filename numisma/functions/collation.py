@@ -48,6 +48,7 @@ def ci_lookup(
     value_col: str,
     out_col: str,
     pick: str = "min",
+    spellings_from: DataFrame | None = None,
 ) -> DataFrame:
     """Attach ``dim.value_col`` to ``df`` where ``df.key`` equals ``dim.dim_key`` ignoring case and accents.
 
@@ -56,9 +57,12 @@ def ci_lookup(
     the dimension under the collation, keeping the lowest (or highest) value per
     spelling, and the resulting mapping is joined back on the exact spelling.  The
     big side is never shuffled on a hot key.  NULL keys never match.
+    ``spellings_from`` optionally supplies a cheaper frame whose ``key`` column
+    holds (a superset of) the spellings, so ``df`` is not computed twice.
     """
     agg = F.min if pick == "min" else F.max
-    spellings = df.select(F.col(key).alias("_spelling")).where(F.col("_spelling").isNotNull()).distinct()
+    source = spellings_from if spellings_from is not None else df
+    spellings = source.select(F.col(key).alias("_spelling")).where(F.col("_spelling").isNotNull()).distinct()
     d = dim.select(F.col(dim_key).alias("_dim_key"), F.col(value_col).alias("_dim_val"))
     mapping = (
         spellings.join(d, ci(spellings["_spelling"]) == ci(d["_dim_key"]), "inner")

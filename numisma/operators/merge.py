@@ -31,13 +31,18 @@ def _now(now: dt.datetime | None) -> dt.datetime:
 # ---------------------------------------------------------------- key resolution
 
 
-def resolve_issuer_ids(winners: DataFrame, issuers: DataFrame) -> DataFrame:
+def resolve_issuer_ids(winners: DataFrame, issuers: DataFrame, staged: DataFrame | None = None) -> DataFrame:
     """Attach issuer_id: the lowest stored issuer id whose api_code equals the document's code.
 
     NULL when the document does not name an issuer (empty or missing code or name).
+    Given ``staged``, the code spellings are read from the staged documents, so
+    the winners are not aggregated a second time just to list their codes.
     """
     named = winners.withColumn("_code", F.when(D.names_issuer(), F.col("issuer_code")))
-    return ci_lookup(named, "_code", issuers, "api_code", "id", "issuer_id").drop("_code")
+    codes = None
+    if staged is not None:
+        codes = D.accepted(staged).select(F.when(D.names_issuer(), F.col("issuer_code")).alias("_code"))
+    return ci_lookup(named, "_code", issuers, "api_code", "id", "issuer_id", spellings_from=codes).drop("_code")
 
 
 def resolve_mint_refs(entries: DataFrame, mints: DataFrame) -> DataFrame:
@@ -184,7 +189,7 @@ def upsert_coins(
     issuer_id is the (merged) issuer whose code the winner names.
     """
     order = order or D.LOAD_ORDER
-    won = resolve_issuer_ids(D.winners(staged, order), issuers)
+    won = resolve_issuer_ids(D.winners(staged, order), issuers, staged)
     data = [c for c in S.COIN_DATA_COLUMNS]
     w = won.select(F.col("type_id").alias("api_id"), *[F.col(c).alias("_w_" + c) for c in data], F.lit(True).alias("_won"))
     merged = coins.join(w, "api_id", "left")
