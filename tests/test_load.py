@@ -208,3 +208,63 @@ def test_stream_resumes_after_restart(spark, sf0001, tmp_path):
     assert view_rows(L.catalog_view(cat)) == replay(spark, sf0001, order=("landed_at", "path"))
     audit = [r.coin_api_id for r in cat["coin_audit"].collect() if r.action_time == NOW]
     assert len(audit) == len(set(audit))
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_upsert_issuers_statuses(spark, which, sf001, odd_dir):
+    """The last naming document sets name and wikidata_id; unmatched codes insert with their first spelling."""
+    folder = sf001 if which == "sf0.01" else odd_dir
+    stored = table(folder, "issuers")
+    docs = sorted(P.flatten_type_documents(spark, folder).collect(), key=lambda d: (d.path.encode(), d.landed_at))
+    wiki = {(r.path, r.landed_at): r for r in P.staged(spark, folder).select(
+        "path", "landed_at", "issuer_wikidata_id").collect()}
+    named = {}
+    for d in docs:
+        if d.issuer_code and d.issuer_name:
+            k = ci(d.issuer_code)
+            first = named.get(k, {}).get("code", d.issuer_code)
+            named[k] = {"code": first, "name": d.issuer_name,
+                        "wd": wiki[(d.path, d.landed_at)].issuer_wikidata_id}
+    want = []
+    seen = set()
+    for i in stored:
+        k = ci(i["api_code"])
+        if k in named:
+            seen.add(k)
+            want.append((i["api_code"], named[k]["name"], named[k]["wd"], "matched"))
+        else:
+            want.append((i["api_code"], i["name"], i["wikidata_id"], "untouched"))
+    for k, v in named.items():
+        if k not in seen:
+            want.append((v["code"], v["name"], v["wd"], "inserted"))
+    got = [(r.api_code, r.name, r.wikidata_id, r.status) for r in L.upsert_issuers(spark, folder, NOW).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_upsert_mints_statuses(spark, which, sf001, odd_dir):
+    """Entries with an id rename or insert by id; name-only entries match the merged mints by name or insert once."""
+    folder = sf001 if which == "sf0.01" else odd_dir
+    stored = table(folder, "mints")
+    entries = sorted(P.explode_mints(spark, folder).collect(), key=lambda e: (e.path.encode(), e.landed_at, e.position))
+    by_id = {}
+    for e in entries:
+        if e.mint_api_id is not None:
+            by_id[e.mint_api_id] = e.mint_name
+    stored_ids = {m["api_mint_id"] for m in stored if m["api_mint_id"] is not None}
+    result = []
+    for m in stored:
+        if m["api_mint_id"] in by_id:
+            result.append((m["api_mint_id"], by_id[m["api_mint_id"]], "renamed"))
+        else:
+            result.append((m["api_mint_id"], m["name"], "untouched"))
+    for mid, name in by_id.items():
+        if mid not in stored_ids:
+            result.append((mid, name, "inserted"))
+    known = {ci(name) for _, name, _ in result}
+    for e in entries:
+        if e.mint_api_id is None and ci(e.mint_name) not in known:
+            known.add(ci(e.mint_name))
+            result.append((None, e.mint_name, "inserted"))
+    got = [(r.api_mint_id, r.name, r.status) for r in L.upsert_mints(spark, folder, NOW).collect()]
+    assert sorted(got, key=repr) == sorted(result, key=repr)
