@@ -268,3 +268,22 @@ def test_upsert_mints_statuses(spark, which, sf001, odd_dir):
             result.append((None, e.mint_name, "inserted"))
     got = [(r.api_mint_id, r.name, r.status) for r in L.upsert_mints(spark, folder, NOW).collect()]
     assert sorted(got, key=repr) == sorted(result, key=repr)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_upsert_mints_equals_sequential_entries(spark, which, sf001, odd_dir):
+    """Applying mint entries one at a time (names matched against mints existing at that moment) gives the same table."""
+    folder = sf001 if which == "sf0.01" else odd_dir
+    seq = [dict(m) for m in table(folder, "mints")]
+    entries = sorted(P.explode_mints(spark, folder).collect(), key=lambda e: (e.path.encode(), e.landed_at, e.position))
+    for e in entries:
+        if e.mint_api_id is not None:
+            found = [m for m in seq if m["api_mint_id"] == e.mint_api_id]
+            for m in found:
+                m["name"] = e.mint_name
+            if not found:
+                seq.append({"api_mint_id": e.mint_api_id, "name": e.mint_name})
+        elif not any(ci(m["name"]) == ci(e.mint_name) for m in seq):
+            seq.append({"api_mint_id": None, "name": e.mint_name})
+    got = sorted(((r.api_mint_id, r.name) for r in L.upsert_mints(spark, folder, NOW).collect()), key=repr)
+    assert got == sorted(((m["api_mint_id"], m["name"]) for m in seq), key=repr)
