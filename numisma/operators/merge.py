@@ -98,9 +98,6 @@ def upsert_issuers(issuers: DataFrame, staged: DataFrame, now: dt.datetime | Non
 
 # ---------------------------------------------------------------- mints
 
-MINT_ORDER = ["path", "landed_at", "position"]
-
-
 def upsert_mints(mints: DataFrame, entries: DataFrame, now: dt.datetime | None = None, order=None) -> DataFrame:
     """Merge document mint entries into the mints table; adds a ``status`` column.
 
