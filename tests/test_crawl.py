@@ -300,3 +300,40 @@ def test_count_before_matches_brute_force(spark):
     got = {r.k: r.n for r in count_before(events, "ts", probes, "at", "n").collect()}
     want = {i: sum(1 for s in stamps if t is not None and s < t) for i, t in enumerate(probes_at)}
     assert got == want
+
+
+def test_plan_pages_totals(spark, folder):
+    want = {}
+    for c in load_calls(folder):
+        if c["kind"] != "count" or c["parsed"] is None or not truthy(c["parsed"][1]):
+            continue
+        body = c["parsed"][1]
+        if isinstance(body, list):
+            total = len(body)
+        elif isinstance(body, dict) and body.get("count") is not None:
+            total = python_int(body["count"])
+        else:
+            continue
+        if total:
+            want[(c["run_id"], c["call_seq"])] = total
+    got = {(r.run_id, r.call_seq): r.total for r in P.plan_pages(spark, folder).collect()}
+    assert got == want
+
+
+def test_search_plan_issuers_come_from_first_issuers_call(spark, folder):
+    from collections import Counter
+
+    firsts = {}
+    for c in load_calls(folder):
+        if c["kind"] == "issuers" and c["parsed"] is not None and c["run_id"] not in firsts:
+            firsts[c["run_id"]] = c
+    plan = P.plan_search_calls(spark, folder).collect()
+    for run in {c["run_id"] for c in load_calls(folder)}:
+        codes = []
+        if run in firsts:
+            body = firsts[run]["parsed"][1]
+            entries = body if isinstance(body, list) else body.get("issuers") if isinstance(body, dict) else None
+            codes = [e["code"] for e in (entries if isinstance(entries, list) else []) if isinstance(e, dict) and e.get("code")]
+        drawn = Counter(r.value for r in plan if r.run_id == run and r.strategy == "issuer")
+        assert sum(drawn.values()) == min(200, len(codes))
+        assert not drawn - Counter(codes)
