@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from numisma.llm import exact_search, line_dedup, ngram_join, quality_rules, source_mix, warc
+from numisma.llm import exact_search, line_dedup, ngram_join, quality_rules, source_mix, toxicity, warc
 from numisma.llm.words import word_count
 from numisma.session import new_run_dir
 from numisma.sources.tables import table_path
@@ -54,3 +54,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors = table.where(finite).select("vec_id", steps.alias("vector"))
     return exact_search.top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a classifier that never sees the held-out quarter of the labels."""
+    docs = spark.read.parquet(table_path(folder, "documents"))
+    labels = spark.read.parquet(table_path(folder, "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = toxicity.train(docs.join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id"))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
