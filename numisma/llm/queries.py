@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from numisma.llm import exact_search, line_dedup, ngram_join, quality_rules, source_mix, toxicity, warc
+from numisma.llm import exact_search, line_dedup, ngram_join, piece_sampling, quality_rules, source_mix, toxicity, warc
 from numisma.llm.words import word_count
 from numisma.session import new_run_dir
 from numisma.sources.tables import table_path
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
@@ -64,3 +68,10 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs.join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id"))
     scored = toxicity.score(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def sampled_document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Two sampled segmentations of every document; TOKENIZER_DIR names the folder of the piece model."""
+    docs = spark.read.parquet(table_path(folder, "documents"))
+    sampled = piece_sampling.sampled_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    return sampled.withColumn("checksum", F.xxhash64("pieces")).drop("pieces")
