@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from numisma.llm.components import components
@@ -70,20 +70,25 @@ def _signed_documents(docs: DataFrame, id_col: str, text_col: str, words: int, p
 
 
 def _prefixes(docs: DataFrame, text_col: str, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Rows (token, class, n) of every set's prefix: shingles not marked frequent first, then by hash."""
+    """Rows (token, class, n, rank, last) of every set's prefix: shingles not marked frequent first, then by hash.
+
+    ``last`` places the end of the prefix in that order, to 31 bits.
+    """
     marks = docs.sparkSession.sparkContext.broadcast(np.packbits(frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = np.unpackbits(marks.value).view(bool)
         for batch in batches:
             for _, texts in text_slices(batch.column(0)):
-                tokens, classes, sizes = [np.zeros(0, np.int64)], [], []
+                tokens, classes, sizes, lasts = [np.zeros(0, np.int64)], [], [], []
                 counts = [0]
                 for s in shingle_sets(texts, words):
                     if len(s):
                         late = marked[s & (len(marked) - 1)]
                         most = len(s) - int(_needed(np.array(len(s)), percent)) + 1
                         tokens.append(np.concatenate([s[~late], s[late]])[:most])
+                        end = int(tokens[-1][-1])
+                        lasts.append((end >> 34) + (int(marked[end & (len(marked) - 1)]) << 30))
                         counts.append(most)
                         classes.append(_fingerprint(s))
                         sizes.append(len(s))
@@ -92,11 +97,13 @@ def _prefixes(docs: DataFrame, text_col: str, words: int, percent: int, frequent
                         pa.array(np.concatenate(tokens)),
                         pa.array(np.repeat(np.array(classes, np.int64), counts[1:])),
                         pa.array(np.repeat(np.array(sizes, np.int64), counts[1:])),
+                        pa.array(np.concatenate([np.arange(c, dtype=np.int32) for c in counts])),
+                        pa.array(np.repeat(np.array(lasts, np.int32), counts[1:])),
                     ],
-                    names=["token", "class", "n"],
+                    names=["token", "class", "n", "rank", "last"],
                 )
 
-    return docs.select(text_col).mapInArrow(run, "token bigint, class bigint, n bigint")
+    return docs.select(text_col).mapInArrow(run, "token bigint, class bigint, n bigint, rank int, last int")
 
 
 def _whole_sets(docs: DataFrame, text_col: str, words: int, wanted: np.ndarray) -> DataFrame:
@@ -116,29 +123,46 @@ def _whole_sets(docs: DataFrame, text_col: str, words: int, wanted: np.ndarray)
     return docs.select(text_col).mapInArrow(run, "class bigint, tokens array<bigint>")
 
 
-def _similar(a: str, b: str, percent: int) -> F.Column:
+def _similar(a: str, b: str, percent: int) -> Column:
     shared = F.size(F.array_intersect(a, b))
     return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
 
 
+def _can_match(percent: int) -> Column:
+    """For rows of one pair, each a shared shingle: whether the prefixes leave room for the threshold.
+
+    The prefix that ends first lies whole in the range that both prefixes show.
+    Its shingles that are not shared, and those of the other prefix before the
+    last shared one, are all part of the difference of the two sets.
+    """
+    n, e_n, last, e_last = (F.first(c) for c in ("n", "e_n", "last", "e_last"))
+    whole = lambda size: size - F.ceil(size * percent / 100) + 1
+    seen = F.when(last < e_last, whole(n)).otherwise(F.max("rank") + 1)
+    e_seen = F.when(e_last < last, whole(e_n)).otherwise(F.max("e_rank") + 1)
+    return (seen + e_seen - 2 * F.count("*")) * (100 + percent) <= (n + e_n) * (100 - percent)
+
+
 def similar_classes(docs: DataFrame, signed: DataFrame, text_col: str, words: int, percent: int) -> DataFrame:
     """Links (a, b) between classes that connect every two classes similar enough, directly or through others."""
-    spark = docs.sparkSession
     low = signed.select(F.explode("low").alias("token"))
     frequent = key_bitmap(low.groupBy("token").count().where(F.col("count") >= FREQUENT), "token")
     prefixes = saved(_prefixes(docs, text_col, words, percent, frequent), "prefixes")
 
-    hubs = prefixes.groupBy("token").agg(F.min("class").alias("hub"), F.max("class").alias("last")).where("hub < last")
-    shared = saved(prefixes.join(hubs.select("token", "hub"), "token").distinct(), "shared")
+    first_of = F.min(F.struct(*[F.col(c).alias(f"e_{c}") for c in ("class", "n", "rank", "last")]))
+    hubs = prefixes.groupBy("token").agg(first_of.alias("hub"), F.max("class").alias("last"))
+    hubs = hubs.where("hub.e_class < last").select("token", "hub.*")
+    shared = saved(prefixes.join(hubs, "token").distinct(), "shared")
     nearest = (
-        shared.where("class <> hub")
-        .groupBy("class", "hub")
-        .count()
+        shared.where("class <> e_class")
+        .groupBy("class", "e_class")
+        .agg(F.count("*").alias("count"), _can_match(percent).alias("can_match"))
+        .where("can_match")
         .groupBy("class")
-        .agg(F.max(F.struct("count", "hub")).getField("hub").alias("hub"))
+        .agg(F.max(F.struct("count", "e_class")).getField("e_class").alias("hub"))
     )
-    classes = key_bitmap(shared, "class")
-    sets = saved(_whole_sets(docs, text_col, words, classes).dropDuplicates(["class"]), "sets")
+    nearest = saved(nearest, "nearest")
+    wanted = nearest.select("class").union(nearest.select("hub"))
+    sets = saved(_whole_sets(docs, text_col, words, key_bitmap(wanted, "class")).dropDuplicates(["class"]), "sets")
     first = saved(
         nearest.join(sets, "class")
         .join(sets.select(F.col("class").alias("hub"), F.col("tokens").alias("hub_tokens")), "hub")
@@ -148,28 +172,34 @@ def similar_classes(docs: DataFrame, signed: DataFrame, text_col: str, words: in
     )
 
     groups = saved(components(first), "groups").withColumnsRenamed({"node": "class", "root": "group"})
-    placed = shared.select("token", "class", "n").join(groups, "class", "left")
+    placed = shared.select("token", "class", "n", "rank", "last").join(groups, "class", "left")
     placed = placed.withColumn("group", F.coalesce("group", "class"))
-    mixed_tokens = placed.groupBy("token").agg(F.min("group").alias("l"), F.max("group").alias("h")).where("l < h")
-    placed = saved(placed.join(mixed_tokens.select("token"), "token"), "placed")
-    spans = placed.groupBy("token", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    candidates = (
-        placed.withColumnRenamed("group", "own")
-        .join(spans, "token")
-        .where(F.col("group") < F.col("own"))
-        .where((100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least")))
-        .select("class", "n", "group")
-        .distinct()
+    several = placed.groupBy("token").agg(F.min("group").alias("l"), F.max("group").alias("h")).where("l < h")
+    placed = saved(placed.join(several.select("token"), "token"), "placed")
+    others = placed.select("token", *[F.col(c).alias(f"e_{c}") for c in ("class", "n", "rank", "last", "group")])
+    pairs = (
+        placed.join(others, "token")
+        .where(F.col("e_group") < F.col("group"))
+        .where((100 * F.col("e_n") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("e_n")))
+        .groupBy("class", "e_class", "e_group")
+        .agg(_can_match(percent).alias("can_match"))
+        .where("can_match")
     )
+    pairs = saved(pairs.select("class", "e_class", F.col("e_group").alias("group")), "candidates")
 
-    members = sets.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
+    asked = pairs.select("group").distinct()
+    rest = pairs.select("class").union(pairs.select("e_class")).union(groups.join(asked, "group").select("class"))
+    sets = saved(_whole_sets(docs, text_col, words, key_bitmap(rest, "class")).dropDuplicates(["class"]), "sets")
+    members = sets.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class")).join(asked, "group")
     sized = members.groupBy("group").agg(F.ceil(F.count("*") / PART_MEMBERS).alias("parts"))
     members = members.join(sized, "group").withColumn("part", F.pmod(F.xxhash64("class"), "parts"))
     unions = members.groupBy("group", "part").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union"))
     opened = (
-        candidates.join(sets, "class")
+        pairs.select("class", "group")
+        .distinct()
+        .join(sets, "class")
         .join(unions, "group")
-        .where(100 * F.size(F.array_intersect("tokens", "union")) >= percent * F.col("n"))
+        .where(100 * F.size(F.array_intersect("tokens", "union")) >= percent * F.size("tokens"))
         .select(F.col("class").alias("query"), F.col("tokens").alias("query_tokens"), "group", "part")
     )
     second = (
