@@ -8,8 +8,8 @@ Then:
 * prefix filter: in one fixed order of tokens, similar sets share one of the
   first few of each;
 * length filter: sizes differ by no more than the threshold allows;
-* positional filter: the tokens passed before the last shared one and not shared
-  themselves must not exceed the difference that the threshold allows;
+* positional filter: the tokens that both prefixes show without sharing them must
+  not exceed the difference that the threshold allows;
 * the remaining pairs are verified on their whole token sets.
 
 A set that resembles an earlier one is removed wherever it occurs, and so is
@@ -61,11 +61,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         placed.groupBy("set", "n").agg(F.min("at").alias("at"), F.any_value("prefix").alias("prefix")), "line-sets"
     )
 
-    tokens = sets.select("set", "n", "at", F.posexplode("prefix").alias("rank", "token"))
+    last = F.element_at("prefix", -1).alias("last")
+    tokens = sets.select("set", "n", "at", last, F.posexplode("prefix").alias("rank", "token"))
     common = tokens.groupBy("token").count().where("count > 1").select("token")
     tokens = saved(tokens.join(common, "token"), "line-tokens")
-    earlier = tokens.select("token", *[F.col(c).alias(f"e_{c}") for c in ("set", "n", "at", "rank")])
-    unmatched = F.max("rank") + F.max("e_rank") + 2 - 2 * F.count("*")
+    earlier = tokens.select("token", *[F.col(c).alias(f"e_{c}") for c in ("set", "n", "at", "rank", "last")])
+    whole = lambda size: size - F.ceil(size * percent / 100) + 1
+    seen = F.when(F.first("last") <= F.first("e_last"), whole(F.first("n"))).otherwise(F.max("rank") + 1)
+    e_seen = F.when(F.first("e_last") <= F.first("last"), whole(F.first("e_n"))).otherwise(F.max("e_rank") + 1)
+    unmatched = seen + e_seen - 2 * F.count("*")
     pairs = (
         tokens.join(earlier, "token")
         .where((F.col("e_at") < F.col("at")) & (F.col("set") != F.col("e_set")))
