@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+END = "~end~"
 INT_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
@@ -22,7 +23,17 @@ LENIENT_INT_TEXT = r"^\s*[+-]?[0-9]+(_[0-9]+)*\s*$"
 
 
 def parse(body: Column | str) -> Column:
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    """The one JSON value that a text holds; NULL when it holds none, or anything after it.
+
+    The parser stops after the first value, so the text is read as the first
+    element of a list whose end is marked.  Of a repeated field the last value
+    counts, given ``spark.sql.variant.allowDuplicateKeys``, which the table
+    readers switch on.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END}"]')))
+    whole = (get(listed, "$[1]", "string") == END) & (F.size(as_array(listed)) == 2)
+    return F.when(whole, get(listed, "$[0]"))
 
 
 def get(v: Column, path: str, dtype: str = "variant") -> Column:
@@ -48,10 +59,6 @@ def as_array(v: Column) -> Column:
     return get(v, "$", "array<variant>")
 
 
-def is_string(v: Column) -> Column:
-    return F.coalesce(kind(v) == "STRING", F.lit(False))
-
-
 def is_number(v: Column) -> Column:
     k = kind(v)
     return F.coalesce(k.isin(INT_KINDS) | k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT"), F.lit(False))
@@ -62,6 +69,12 @@ def text(v: Column) -> Column:
     return get(v, "$", "string")
 
 
+def digits_text(v: Column) -> Column:
+    """Like ``text``, with a number written with an exponent in plain decimal digits."""
+    plain = F.regexp_replace(get(v, "$", "decimal(38,12)").cast("string"), r"\.?0+$", "")
+    return F.when(kind(v).isin("DOUBLE", "FLOAT"), F.coalesce(plain, text(v))).otherwise(text(v))
+
+
 def truthy(v: Column) -> Column:
     """JSON truthiness: null, false, 0, '', [] and {} are false; absent is false."""
     k = kind(v)
@@ -87,8 +100,7 @@ def lenient_int(v: Column) -> Column:
     s = get(v, "$", "string")
     return (
         F.when(k == "BOOLEAN", get(v, "$", "boolean").cast("bigint"))
-        .when(k.isin(INT_KINDS), get(v, "$", "bigint"))
-        .when(k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT"), get(v, "$", "decimal(38,6)").try_cast("bigint"))
+        .when(is_number(v), get(v, "$", "bigint"))
         .when(
             (k == "STRING") & s.rlike(LENIENT_INT_TEXT),
             F.regexp_replace(s, r"[\s_]", "").try_cast("bigint"),
@@ -110,8 +122,3 @@ def number_text(v: Column) -> Column:
     """Text of a JSON number or of a string; NULL for other kinds (booleans, lists, objects)."""
     k = kind(v)
     return F.when(is_number(v) | (k == "STRING"), get(v, "$", "string"))
-
-
-def to_decimal(txt: Column) -> Column:
-    """decimal(38,18) of numeric text, NULL when not numeric or too large for it."""
-    return F.when(txt.rlike(NUMERIC_TEXT), txt.try_cast("decimal(38,18)"))

@@ -53,6 +53,9 @@ SEED_COINS = [
 ]
 SEED_LINKS = [(66, "19"), (66, "17"), (1066, "18")]
 
+# Values of columns that a literal row omits.
+COLUMN_DEFAULTS = {"coins": {"demonetized": 0}}
+
 # Columns an existing key updates when seeded again.
 SEED_UPDATES = {"issuers": ["name"], "mints": ["name"], "coins": ["title", "min_year", "max_year"]}
 
@@ -66,16 +69,16 @@ def _value(v, dtype: T.DataType):
 
 
 def literal_rows(spark: SparkSession, table: str, rows: Sequence[Mapping], extra: Sequence[str] = ()) -> DataFrame:
-    """Literal rows as a DataFrame of the table's columns that the rows give, plus ``_seq`` (row order).
+    """Literal rows as a DataFrame of all columns of the table, ``extra`` ones and ``_seq`` (row order).
 
-    A column omitted by every row is left out, so defaults can tell "omitted"
-    from "given as NULL".
+    A column that a row omits gets its declared default in that row, else NULL;
+    a column given as NULL stays NULL.
     """
-    sch = S.ALL_TABLES[table]
-    given = [f for f in sch.fields if any(f.name in r for r in rows)]
-    fields = given + [T.StructField(x, T.StringType()) for x in extra] + [T.StructField("_seq", T.LongType())]
+    own = S.ALL_TABLES[table].fields
+    defaults = COLUMN_DEFAULTS.get(table, {})
+    fields = own + [T.StructField(x, T.StringType()) for x in extra] + [T.StructField("_seq", T.LongType())]
     data = [
-        tuple(_value(r.get(f.name), f.dataType) for f in given) + tuple(r.get(x) for x in extra) + (i,)
+        tuple(_value(r.get(f.name, defaults.get(f.name)), f.dataType) for f in own) + tuple(r.get(x) for x in extra) + (i,)
         for i, r in enumerate(rows)
     ]
     return spark.createDataFrame(data, T.StructType(fields))
@@ -88,7 +91,6 @@ def upsert_partial(
     update_cols: Sequence[str],
     now: dt.datetime,
     collated: bool = False,
-    defaults: Mapping[str, object] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Insert whole rows for new keys, update only ``update_cols`` for existing ones.
 
@@ -96,7 +98,6 @@ def upsert_partial(
     its other columns from its first literal row.  Returns (new table, actions)
     where actions has (natural_key, action).
     """
-    defaults = defaults or {}
     kexpr = ci(key) if collated else F.col(key)
     s = src.withColumn("_k", kexpr)
     t = target.withColumn("_k", kexpr)
@@ -120,13 +121,9 @@ def upsert_partial(
             return F.col("id")
         if c in update_cols:
             return F.col("last_" + c)
-        if c in src_cols:
-            return F.col("first_" + c)
         if c == "created_at":
-            return F.lit(now)
-        if c in defaults:
-            return F.lit(defaults[c])
-        return F.lit(None)
+            return F.coalesce("first_" + c, F.lit(now))
+        return F.col("first_" + c)
 
     inserted = numbered.select(*[new_value(c).cast(target.schema[c].dataType).alias(c) for c in target.columns])
     actions = first.join(t.select("_k", F.lit(True).alias("_known")).distinct(), "_k", "left").select(

@@ -66,7 +66,7 @@ def _mint_entries(v: Column) -> Column:
     return F.transform(
         entries,
         lambda e: F.struct(
-            J.text(J.get(e, "$.id")).alias("id"),
+            J.digits_text(J.get(e, "$.id")).alias("id"),
             J.text(J.get(e, "$.name")).alias("name"),
         ),
     )

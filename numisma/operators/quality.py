@@ -154,11 +154,3 @@ def integrity_violations(cat: Catalog) -> DataFrame:
     dups = duplicate_rows(cat).select("table_name", F.lit("duplicate_key").alias("rule"), "column_name", "row_ref")
     refs = missing_parents(cat).select("table_name", F.lit("missing_parent").alias("rule"), "column_name", "row_ref")
     return rows.unionByName(dups).unionByName(refs)
-
-
-def assert_valid(cat: Catalog, tables: list[str] | None = None) -> None:
-    """Raise if any of ``tables`` (all by default) breaks a declared constraint."""
-    subset = Catalog({n: cat[n] for n in (tables or cat.names()) if n in cat})
-    bad = integrity_violations(subset).limit(5).collect()
-    if bad:
-        raise ValueError("constraint violations: " + "; ".join(f"{r.table_name}.{r.column_name} {r.rule} {r.row_ref}" for r in bad))

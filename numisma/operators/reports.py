@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from numisma.functions.collation import ci, ci_equals, plain
@@ -85,11 +85,12 @@ def mints_with_coins(cat: Catalog) -> DataFrame:
         .select("coin_id", "mint_id")
         .join(broadcast_if_small(mints), "mint_id", "inner")
         .join(coins, "coin_id", "left")
-        .select("mint_name", "title")
+        .select("mint_name", "title", "coin_id")
     )
     linked_ids = cat["coin_mints"].select("mint_id").distinct()
     unlinked = mints.join(linked_ids, "mint_id", "left_anti").select("mint_name", F.lit(None).cast("string").alias("title"))
-    return linked.unionByName(unlinked).orderBy(ci("mint_name"))
+    every = linked.unionByName(unlinked.withColumn("coin_id", F.lit(None).cast("bigint")))
+    return every.orderBy(ci("mint_name"), "title", "coin_id").select("mint_name", "title")
 
 
 def overall_value_stats(cat: Catalog) -> DataFrame:
@@ -177,14 +178,9 @@ def list_by_year(cat: Catalog, limit: int | None = None, offset: int = 0) -> Dat
         "id", "api_id", "title", "min_year", "max_year"
     )
     order = [F.asc("min_year"), ci("title").asc_nulls_first(), F.asc("id")]
+    numbered = number_rows(rows, order, "position").where(F.col("position") > offset)
     if limit is not None:
-        w = Window.orderBy(*order)
-        page = rows.orderBy(*order).limit(offset + limit).withColumn("position", F.row_number().over(w).cast("bigint"))
-        numbered = page.where(F.col("position") > offset)
-    else:
-        numbered = number_rows(rows, order, "position")
-        if offset:
-            numbered = numbered.where(F.col("position") > offset)
+        numbered = numbered.where(F.col("position") <= offset + limit)
     return numbered.select("position", "api_id", "title", "min_year", "max_year")
 
 

@@ -37,9 +37,7 @@ def _validate_new_keys(coins: DataFrame, api_ids: list) -> None:
 def _coin_rows(rows: Sequence[Mapping], start: int, now: dt.datetime) -> list[dict]:
     out = []
     for i, r in enumerate(rows):
-        full = {c: r.get(c) for c in S.COIN_DATA_COLUMNS + ["api_id"]}
-        if "demonetized" not in r:
-            full["demonetized"] = 0
+        full = {c: r.get(c, Ch.COLUMN_DEFAULTS["coins"].get(c)) for c in S.COIN_DATA_COLUMNS + ["api_id"]}
         full["id"] = start + i + 1
         full["created_at"] = now
         out.append(full)
@@ -120,10 +118,10 @@ def seed_catalog(
         cat["mints"], Ch.literal_rows(spark, "mints", mints or Ch.SEED_MINTS), "api_mint_id",
         Ch.SEED_UPDATES["mints"], now,
     )
-    coin_src = Ch.literal_rows(spark, "coins", coins or Ch.SEED_COINS, extra=["issuer_code"])
+    coin_src = Ch.literal_rows(spark, "coins", coins or Ch.SEED_COINS, extra=["issuer_code"]).drop("issuer_id")
     coin_src = ci_lookup(coin_src, "issuer_code", issuers_t, "api_code", "id", "issuer_id").drop("issuer_code")
     coins_t, coin_actions = Ch.upsert_partial(
-        cat["coins"], coin_src, "api_id", Ch.SEED_UPDATES["coins"], now, defaults={"demonetized": 0},
+        cat["coins"], coin_src, "api_id", Ch.SEED_UPDATES["coins"], now,
     )
     write_table(mints_t, f"{folder}/_work", "mints")
     write_table(coins_t, f"{folder}/_work", "coins")

@@ -26,8 +26,8 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one stored table with its declared schema (no inference)."""
-    df = spark.read.schema(S.ALL_TABLES[name]).parquet(table_path(folder, name))
-    return df
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return spark.read.schema(S.ALL_TABLES[name]).parquet(table_path(folder, name))
 
 
 def _coerce(v, dtype: T.DataType):
@@ -47,10 +47,6 @@ def from_values(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> Data
     return spark.createDataFrame(data, sch)
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], S.ALL_TABLES[name])
-
-
 @dataclass(frozen=True)
 class Catalog:
     """An immutable mapping of table name to DataFrame."""

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
-import json
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from numisma.functions import json_values as J
+from numisma.operators.crawl import type_ids
+from numisma.schema import ALL_TABLES
 from numisma.functions.cleaning import bounded_value, partial_date
 
 DATES = [
@@ -84,51 +85,46 @@ def python_int(raw):
     return None
 
 
-def python_ids(body):
-    value = json.loads(body)
-    if isinstance(value, list):
-        items = value
-    else:
-        items = next((value[k] for k in ("types", "data", "results", "items") if isinstance(value.get(k), list)), [])
-    out = []
-    for item in items:
-        if not isinstance(item, dict):
-            out.append(None)
-            continue
-        raw = next((item[f] for f in ("id", "type_id", "typeId") if item.get(f)), None)
-        n = python_int(raw)
-        out.append(n if n else None)
-    return out
-
-
-ENVELOPES = [
-    '[{"id":1},{"id":"2"},7]',
-    '{"types":5,"data":[{"typeId":3}]}',
-    '{"types":[],"data":[{"id":3}]}',
-    '{"items":[{"id":0,"type_id":4}]}',
-    '{"items":[{"id":"0","type_id":4}]}',
-    '{"results":[{"id":"abc","type_id":4}]}',
-    '[{"id":12.7},{"id":"13.7"}]',
-    '[{"id":" 15 "},{"id":"1_000"},{"id":true},{"id":[]},{"type_id":-3}]',
+# Made-up response bodies and the type id of each of their items.
+RESPONSES = [
+    ('[{"id":1},{"id":"2"},7]', [1, 2, None]),
+    ('{"types":5,"data":[{"typeId":3}]}', [3]),
+    ('{"types":[],"data":[{"id":3}]}', []),
+    ('{"items":[{"id":0,"type_id":4}]}', [4]),
+    ('{"items":[{"id":"0","type_id":4}]}', [None]),
+    ('{"results":[{"id":"abc","type_id":4}]}', [None]),
+    ('[{"id":12.7},{"id":"13.7"}]', [12, None]),
+    ('[{"id":12.9999999},{"id":0.9999999}]', [12, None]),
+    ('[{"id":" 15 "},{"id":"1_000"},{"id":true},{"id":[]},{"type_id":-3}]', [15, 1000, 1, None, -3]),
+    ('[{"id":5,"a":1,"a":2},{"id":6}]', [5, 6]),
+    ('[{"id":5}] and more', []),
 ]
 
 
-def test_envelope_ids_match_python(spark):
-    df = spark.createDataFrame([(b,) for b in ENVELOPES], "body string")
-    v = J.parse(F.col("body"))
-    items = F.coalesce(*[J.get(v, f"$.{k}", "array<variant>") for k in ("types", "data", "results", "items")])
-    lst = F.when(J.as_array(v).isNotNull(), J.as_array(v)).otherwise(items)
-    from numisma.operators.crawl import item_type_ids
-
-    rows = df.select("body", F.posexplode(item_type_ids(lst)).alias("pos", "e")).select(
-        "body", "pos", F.col("e.type_id").alias("tid")
-    ).collect()
+def test_type_ids_of_made_up_responses(spark):
+    rows = [(1, i, "page", "page=1", 200, body, None) for i, (body, _) in enumerate(RESPONSES)]
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    calls = spark.createDataFrame(rows, ALL_TABLES["api_responses"])
     got = {}
-    for r in rows:
-        got.setdefault(r.body, []).append((r.pos, r.tid))
-    for body in ENVELOPES:
-        want = python_ids(body)
-        assert [t for _, t in sorted(got.get(body, []))] == want, body
+    for r in type_ids(calls).collect():
+        got.setdefault(r.call_seq, []).append((r.position, r.type_id))
+    for i, (body, want) in enumerate(RESPONSES):
+        assert [t for _, t in sorted(got.get(i, []))] == want, body
+
+
+def test_only_one_json_value_is_read(spark):
+    bodies = {'{"id":1} x': None, '{"id":1}{"id":2}': None, "": None, '{"id":1,"id":2}': "2", ' {"id":3}\n': "3"}
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    df = spark.createDataFrame([(b,) for b in bodies], "b string")
+    got = {r.b: r.i for r in df.select("b", J.text(J.get(J.parse("b"), "$.id")).alias("i")).collect()}
+    assert got == bodies
+
+
+def test_numbers_as_plain_digits(spark):
+    values = {"1e3": "1000", "12": "12", '"007"': "007", "null": None}
+    df = spark.createDataFrame([(b,) for b in values], "b string")
+    got = {r.b: r.t for r in df.select("b", J.digits_text(J.parse("b")).alias("t")).collect()}
+    assert got == values
 
 
 @pytest.mark.parametrize(
