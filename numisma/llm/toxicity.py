@@ -111,7 +111,7 @@ def train(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL, seed: int = 11
     totals = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:
-        return {"weight": np.zeros(BUCKETS), "bias": 30.0 if toxic else -30.0}
+        return {"weight": np.zeros(BUCKETS), "bias": 0.0, "ratio": np.zeros(BUCKETS), "share": float(toxic > 0)}
     order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "text"]
     drawn = [rows.where(F.col("toxic") == label).orderBy(*order).limit(per_label) for label in (0, 1)]
     sample = saved(drawn[0].union(drawn[1]).select("toxic", "text"), "labelled")
@@ -119,22 +119,27 @@ def train(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL, seed: int = 11
     ratio = _log_count_ratios(saved(_grams_of(sample), "grams"), toxic_rows, clean_rows)
     fitted = _grams_of(sample, ratio).toPandas()
     weight, bias = _fit(fitted["grams"].to_list(), fitted["toxic"].to_numpy(float), ratio)
-    return {"weight": weight, "bias": bias, "ratio": ratio}
+    return {"weight": weight, "bias": bias, "ratio": ratio, "share": toxic / (toxic + clean)}
 
 
 def score(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows (id_col, score) with a score from 0 to 1 for every row; NULL and empty texts are scored too."""
-    ratio = model.get("ratio", np.zeros(BUCKETS))
-    shared = docs.sparkSession.sparkContext.broadcast((ratio, ratio * model["weight"], model["bias"]))
+    """Rows (id_col, score) with a score from 0 to 1 for every row.
+
+    A text without any gram that the model knows, such as a NULL or empty one,
+    gets the share of toxic texts among the labelled.
+    """
+    ratio = model["ratio"]
+    shared = docs.sparkSession.sparkContext.broadcast((ratio, ratio * model["weight"], model["bias"], model["share"]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ratios, weights, bias = shared.value
+        ratios, weights, bias, share = shared.value
         for batch in batches:
             for at, texts in text_slices(batch.column(1)):
                 row, gram = character_grams(texts, ratios != 0)
                 length = np.sqrt(np.maximum(1, np.bincount(row, ratios[gram] ** 2, len(texts))))
                 sums = np.bincount(row, weights[gram], len(texts)) / length + bias
-                p = pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))
+                known = np.bincount(row, minlength=len(texts)) > 0
+                p = pa.array(np.where(known, 1 / (1 + np.exp(-np.clip(sums, -30, 30))), share))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), p], names=["id", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
