@@ -57,9 +57,11 @@ def coins_of_issuer(cat: Catalog, code: str = "barbade") -> DataFrame:
     )
 
 
-def coin_mint_details(cat: Catalog, api_ids: Sequence[int] = (66, 1066)) -> DataFrame:
-    """Chosen coins with their issuer and every mint that struck them (left joins)."""
-    coins = cat["coins"].where(F.col("api_id").isin(list(api_ids))).select("id", "api_id", "title", "issuer_id")
+def coin_mint_details(cat: Catalog, api_ids: Sequence[int] | None = (66, 1066)) -> DataFrame:
+    """Chosen coins, or all for None, with their issuer and every mint that struck them (left joins)."""
+    coins = cat["coins"].select("id", "api_id", "title", "issuer_id")
+    if api_ids is not None:
+        coins = coins.where(F.col("api_id").isin(list(api_ids)))
     issuers = broadcast_if_small(cat["issuers"].select(F.col("id").alias("issuer_id"), F.col("name").alias("issuer")))
     mints = broadcast_if_small(cat["mints"].select(F.col("id").alias("mint_id"), F.col("name").alias("mint_name")))
     links = cat["coin_mints"].select(F.col("coin_id").alias("id"), "mint_id")
@@ -184,6 +186,21 @@ def list_by_year(cat: Catalog, limit: int | None = None, offset: int = 0) -> Dat
     return numbered.select("position", "api_id", "title", "min_year", "max_year")
 
 
+def list_by_year_page(cat: Catalog, page_size: int = 100) -> DataFrame:
+    """The whole chronological list with each coin's 1-based page of ``page_size`` coins."""
+    page = (F.floor((F.col("position") - 1) / page_size) + 1).cast("bigint")
+    return list_by_year(cat).select(page.alias("page"), "position", "api_id", "title", "min_year", "max_year")
+
+
+def coins_of_issuers(cat: Catalog, codes: Sequence[str] | None = None) -> DataFrame:
+    """The coins of the issuers with the given codes, ignoring case and accents; of every issuer by default."""
+    issuers = cat["issuers"]
+    if codes is not None:
+        issuers = issuers.where(F.exists(F.array(*map(F.lit, codes)), lambda c: ci("api_code") == ci(c)))
+    issuers = issuers.select(F.col("id").alias("issuer_id"), F.col("api_code").alias("issuer_code"), F.col("name").alias("issuer_name"))
+    return cat["coins"].join(issuers, "issuer_id").select("issuer_code", "issuer_name", "api_id", "title")
+
+
 def recent_audit(cat: Catalog, k: int = 20) -> DataFrame:
     """The newest ``k`` audit rows by action time (NULL times last), then id."""
     return cat["coin_audit"].orderBy(F.col("action_time").desc_nulls_last(), F.desc("id")).limit(k)

@@ -70,3 +70,15 @@ def coin_span_lookup(
 
 def register_catalog_views(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return R.register_views(read_catalog(spark, catalog_dir))
+
+
+def list_by_year_page(spark: SparkSession, catalog_dir: str, page_size: int = 100) -> DataFrame:
+    return R.list_by_year_page(read_catalog(spark, catalog_dir, ["coins"]), page_size)
+
+
+def coins_of_issuer_present(spark: SparkSession, catalog_dir: str, codes: Sequence[str] | None = None) -> DataFrame:
+    return R.coins_of_issuers(read_catalog(spark, catalog_dir, ["coins", "issuers"]), codes)
+
+
+def coin_mint_details_present(spark: SparkSession, catalog_dir: str, api_ids: Sequence[int] | None = None) -> DataFrame:
+    return R.coin_mint_details(read_catalog(spark, catalog_dir, ["coins", "issuers", "coin_mints", "mints"]), api_ids)

@@ -54,6 +54,14 @@ def test_list_by_year_pages(cat):
     assert rows_of(R.list_by_year(cat, limit=1, offset=1)) == whole[1:]
 
 
+def test_whole_lists(cat):
+    assert sorted(rows_of(R.list_by_year_page(cat, 1))) == [(1, 1, 11, "B", 1890, 1900), (2, 2, 10, "A", 1900, 1950)]
+    of_one = [("Velmor", "Velmor", 10, "A"), ("Velmor", "Velmor", 11, "B")]
+    assert sorted(rows_of(R.coins_of_issuers(cat))) == of_one == sorted(rows_of(R.coins_of_issuers(cat, ["vélmor", "VELMOR"])))
+    assert rows_of(R.coins_of_issuers(cat, ["tess"])) == []
+    assert len(rows_of(R.coin_mint_details(cat, None))) == 3
+
+
 def test_seed_rows_may_each_omit_columns(spark, cat, tmp_path):
     write_catalog(spark, cat, str(tmp_path / "in"))
     coins = [{"api_id": 50, "title": "X", "demonetized": 1}, {"api_id": 51, "title": "Y"}, {"api_id": 52, "demonetized": None}]
