@@ -4,27 +4,31 @@ The tokens of a line are its distinct five-word shingles (a shorter line is one
 token).  Lines with equal token sets form one set, placed where it first occurs.
 Then:
 
-* tokens found in one set only, the rarest, can match nothing and leave first;
-* prefix filter: in one fixed order of tokens, similar sets share one of the
-  first few of each;
+* order: tokens that many sets show come last, by rarity; the others stand in
+  the order of their hashes before them;
+* prefix filter: in that order, similar sets share one of the first few of each;
 * length filter: sizes differ by no more than the threshold allows;
 * positional filter: the tokens that both prefixes show without sharing them must
   not exceed the difference that the threshold allows;
 * the remaining pairs are verified on their whole token sets.
 
 A set that resembles an earlier one is removed wherever it occurs, and so is
-every later copy of a set.
+every later copy of a set.  One earlier set is enough, so each set first meets
+only the earliest set of each of its tokens, and of these the one that shares
+most with it.  Only sets that this leaves in place meet all earlier ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from numisma.llm.storage import saved
 from numisma.llm.words import HAS_WORD, words
 
 SHINGLE = 5
+#: Number of sets from which on a token is ordered by rarity.
+FREQUENT = 64
 
 
 def with_tokens(lines: DataFrame) -> DataFrame:
@@ -36,6 +40,77 @@ def with_tokens(lines: DataFrame) -> DataFrame:
     return hashed.withColumn("tokens", F.expr(f"sort_array(array_distinct({grams}))")).drop("_h")
 
 
+def _prefix_size(n: str | Column, percent: int) -> Column:
+    """How many tokens of a set of ``n`` hold at least one of those it shares with any similar set."""
+    n = F.col(n) if isinstance(n, str) else n
+    return (n - F.ceil(n * percent / 100) + 1).cast("int")
+
+
+def _whole_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows (set, tokens) of the wanted (set, at), read again from the line where each set first occurs."""
+    own = wanted.distinct().select("at.id", F.struct("set", "at.line").alias("own"))
+    lines = texts.join(own.groupBy("id").agg(F.collect_list("own").alias("own")), "id")
+    lines = lines.select(F.explode("own").alias("own"), F.split("text", "\n").alias("lines"))
+    whole = with_tokens(lines.select("own.set", F.get("lines", F.col("own.line")).alias("t")))
+    return saved(whole.dropDuplicates(["set"]), "line-whole-sets")
+
+
+def _ordered_prefixes(texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Replace ``prefix``, the tokens with the lowest hashes, by one that puts frequent tokens last, as (count, token).
+
+    A token counts as frequent when many of the sets show it whose prefixes hold
+    frequent tokens.  Only prefixes that hold such a token change.
+    """
+    shown = sets.select("set", "at", F.explode("prefix").alias("token"))
+
+    def counted(tokens: DataFrame) -> DataFrame:
+        return tokens.groupBy("token").count().where(F.col("count") >= FREQUENT)
+
+    holders = saved(shown.join(counted(shown), "token").select("set", "at").distinct(), "line-holders")
+    whole = _whole_sets(texts, holders)
+    frequent = saved(counted(whole.select(F.explode("tokens").alias("token"))), "line-frequent-tokens")
+    others = shown.join(frequent, "token", "left_semi").join(holders, "set", "left_anti").select("set", "at")
+    whole = whole.union(_whole_sets(texts, others))
+
+    ordered = (
+        whole.select("set", F.explode("tokens").alias("token"))
+        .join(frequent, "token", "left")
+        .groupBy("set")
+        .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "token"))).alias("all"))
+    )
+    changed = ordered.select("set", F.slice("all", F.lit(1), _prefix_size(F.size("all"), percent)).alias("changed"))
+    plain = F.transform("prefix", lambda token: F.struct(F.lit(0).cast("bigint").alias("count"), token.alias("token")))
+    return sets.join(changed, "set", "left").select("set", "n", "at", F.coalesce("changed", plain).alias("prefix"))
+
+
+def _candidates(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a set and an earlier one that pass the prefix, length and positional filters, and their shared tokens."""
+    n, e_n, last, e_last = (F.first(c) for c in ("n", "e_n", "last", "e_last"))
+    seen = F.when(last <= e_last, _prefix_size(n, percent)).otherwise(F.max("rank") + 1)
+    e_seen = F.when(e_last <= last, _prefix_size(e_n, percent)).otherwise(F.max("e_rank") + 1)
+    return (
+        later.join(earlier, "token")
+        .where((F.col("e_at") < F.col("at")) & (F.col("set") != F.col("e_set")))
+        .where((100 * F.col("n") >= percent * F.col("e_n")) & (100 * F.col("e_n") >= percent * F.col("n")))
+        .groupBy("set", "e_set", "n", "e_n", "at", "e_at")
+        .agg(F.count("*").alias("shared"), (seen + e_seen - 2 * F.count("*")).alias("unmatched"))
+        .where(F.col("unmatched") * (100 + percent) <= (F.col("n") + F.col("e_n")) * (100 - percent))
+        .drop("unmatched")
+    )
+
+
+def _resembling(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The sets of those pairs whose whole token sets are similar."""
+    whole = _whole_sets(texts, pairs.select("set", "at").union(pairs.select("e_set", "e_at")))
+    shared = F.size(F.array_intersect("tokens", "e_tokens"))
+    similar = (
+        pairs.join(whole, "set")
+        .join(whole.select(F.col("set").alias("e_set"), F.col("tokens").alias("e_tokens")), "e_set")
+        .where(100 * shared >= percent * (F.col("n") + F.col("e_n") - shared))
+    )
+    return saved(similar.select("set").distinct(), "line-resembling")
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """Rows (id, line, repeated) of every line with a word; lines count from 0 in the text split at line feeds.
 
@@ -47,13 +122,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = with_tokens(texts.select("id", F.posexplode(F.split("text", "\n")).alias("line", "t")))
     size = F.size("tokens")
-    first = (size - F.ceil(size * percent / 100) + 1).cast("int")
     placed = saved(
         lines.select(
             F.struct("id", "line").alias("at"),
             F.xxhash64("tokens").alias("set"),
             size.alias("n"),
-            F.slice("tokens", F.lit(1), first).alias("prefix"),
+            F.slice("tokens", F.lit(1), _prefix_size(size, percent)).alias("prefix"),
         ),
         "lines",
     )
@@ -62,38 +136,25 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
     last = F.element_at("prefix", -1).alias("last")
-    tokens = sets.select("set", "n", "at", last, F.posexplode("prefix").alias("rank", "token"))
-    common = tokens.groupBy("token").count().where("count > 1").select("token")
-    tokens = saved(tokens.join(common, "token"), "line-tokens")
-    earlier = tokens.select("token", *[F.col(c).alias(f"e_{c}") for c in ("set", "n", "at", "rank", "last")])
-    whole = lambda size: size - F.ceil(size * percent / 100) + 1
-    seen = F.when(F.first("last") <= F.first("e_last"), whole(F.first("n"))).otherwise(F.max("rank") + 1)
-    e_seen = F.when(F.first("e_last") <= F.first("last"), whole(F.first("e_n"))).otherwise(F.max("e_rank") + 1)
-    unmatched = seen + e_seen - 2 * F.count("*")
-    pairs = (
-        tokens.join(earlier, "token")
-        .where((F.col("e_at") < F.col("at")) & (F.col("set") != F.col("e_set")))
-        .where((100 * F.col("n") >= percent * F.col("e_n")) & (100 * F.col("e_n") >= percent * F.col("n")))
-        .groupBy("set", "e_set", "n", "e_n", "at", "e_at")
-        .agg(unmatched.alias("unmatched"))
-        .where(F.col("unmatched") * (100 + percent) <= (F.col("n") + F.col("e_n")) * (100 - percent))
+    tokens = _ordered_prefixes(texts, sets, percent).select(
+        "set", "n", "at", last, F.posexplode("prefix").alias("rank", "key")
     )
-    pairs = saved(pairs, "line-pairs")
-
-    wanted = pairs.select("set", "at").union(pairs.select("e_set", "e_at")).distinct()
-    wanted = wanted.select("set", "at.id", "at.line")
-    needed = texts.join(wanted.groupBy("id").agg(F.collect_list(F.struct("set", "line")).alias("own")), "id")
-    needed = needed.select(F.explode("own").alias("own"), F.split("text", "\n").alias("lines"))
-    whole = with_tokens(needed.select("own.set", F.get("lines", F.col("own.line")).alias("t")))
-    whole = saved(whole.dropDuplicates(["set"]), "line-verified")
-    shared = F.size(F.array_intersect("tokens", "e_tokens"))
-    removed = (
-        pairs.join(whole, "set")
-        .join(whole.select(F.col("set").alias("e_set"), F.col("tokens").alias("e_tokens")), "e_set")
-        .where(100 * shared >= percent * (F.col("n") + F.col("e_n") - shared))
-        .select("set", F.lit(True).alias("resembles"))
-        .distinct()
+    tokens = tokens.select("*", "key.token").drop("key")
+    others = [F.col(c).alias(f"e_{c}") for c in ("at", "set", "n", "rank", "last")]
+    hubs = tokens.groupBy("token").agg(F.min(F.struct(*others)).alias("hub"), F.count("*").alias("count"))
+    hubs = saved(hubs.where("count > 1").select("token", "hub.*"), "line-hubs")
+    tokens = saved(tokens.join(hubs.select("token"), "token"), "line-tokens")
+
+    nearest = _candidates(tokens, hubs, percent).groupBy("set", "n", "at").agg(
+        F.max(F.struct("shared", "e_set", "e_n", "e_at")).alias("hub")
     )
+    nearest = saved(nearest.select("set", "n", "at", "hub.*"), "line-nearest")
+    found = _resembling(texts, nearest, percent)
+    left = tokens.join(found, "set", "left_anti")
+    pairs = _candidates(left, tokens.select("token", *others), percent)
+    pairs = saved(pairs.join(nearest.select("set", "e_set"), ["set", "e_set"], "left_anti"), "line-pairs")
+    removed = found.union(_resembling(texts, pairs, percent)).withColumn("resembles", F.lit(True))
+
     verdicts = sets.select("set", F.col("at").alias("first_at")).join(removed, "set", "left")
     return placed.join(verdicts, "set").select(
         F.col("at.id").alias(id_col),

@@ -136,7 +136,10 @@ def _can_match(percent: int) -> Column:
     last shared one, are all part of the difference of the two sets.
     """
     n, e_n, last, e_last = (F.first(c) for c in ("n", "e_n", "last", "e_last"))
-    whole = lambda size: size - F.ceil(size * percent / 100) + 1
+
+    def whole(size: Column) -> Column:
+        return size - F.ceil(size * percent / 100) + 1
+
     seen = F.when(last < e_last, whole(n)).otherwise(F.max("rank") + 1)
     e_seen = F.when(e_last < last, whole(e_n)).otherwise(F.max("e_rank") + 1)
     return (seen + e_seen - 2 * F.count("*")) * (100 + percent) <= (n + e_n) * (100 - percent)

@@ -12,7 +12,7 @@ SPACE = r"[\x20\x09-\x0D]+"
 
 def words(text: str | Column) -> Column:
     """The words of a text in order; none for NULL."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
 
 
 def word_count(text: str | Column) -> Column:
