@@ -4,8 +4,9 @@ Every API call of a crawl is one row of ``api_responses``.  These operators
 turn those rows into what the crawl decides: the items of each search page,
 the type ids they carry, each run's id pool, how much each page added, where
 searching stopped paying off, and which calls or detail fetches to make next.
-Repeated calls (identical rows) are removed on their (run_id, call_seq) key
-before anything is parsed; bodies are parsed once as VARIANT.
+Bodies are parsed as VARIANT where they are read, and only narrow columns are
+shuffled.  Repeated calls (identical rows) change no minimum, maximum or distinct
+count; elsewhere they are removed on their (run_id, call_seq) key after that.
 
 Per-run running totals use the two-level ``running_total`` so a run holding a
 large share of calls never sorts in one task; random draws are seeded hashes,
@@ -41,26 +42,20 @@ MAX_PLANNED_ISSUERS = 200
 PAGE_SIZE = 100
 
 
-def calls(
-    responses: DataFrame, dedupe: bool = True, kinds: list[str] | None = None, parse: bool = True
-) -> DataFrame:
-    """Each call once (identical repeats share run_id and call_seq), with its body parsed when status is 200.
-
-    ``kinds`` keeps only calls of those kinds, before anything is shuffled or
-    parsed (copies of a call share its kind, so this filter is safe below the
-    de-duplication and reaches the Parquet scan).  ``parse=False`` skips the
-    parse for jobs that only count calls.  The parse is an output of the
-    de-duplicating aggregate (it wraps the aggregate ``first``), so filters on
-    parsed fields stay above it and each body is parsed once.  Streams skip
-    the de-duplication: their aggregates (min, max) are idempotent, so a
-    repeated call changes nothing and no per-key dedupe state is kept.
+def answered_calls(responses: DataFrame, kinds: list[str]) -> DataFrame:
+    """Calls of the given kinds with status 200, and their parsed body ``v``.
+
+    A repeated call has a row for every repeat; ``once`` removes them after the
+    narrow columns are chosen, so no body is shuffled.  The one-row generator
+    keeps filters on ``v`` above the parse, so each body is parsed once.
     """
-    rows = responses.where(F.col("kind").isin(kinds)) if kinds else responses
-    if not dedupe:
-        return rows.withColumn("v", F.when(F.col("status") == 200, J.parse("body"))) if parse else rows
-    cols = [c for c in rows.columns if c not in ("run_id", "call_seq")]
-    parsed = [F.when(F.first("status") == 200, J.parse(F.first("body"))).alias("v")] if parse else []
-    return rows.groupBy("run_id", "call_seq").agg(*[F.first(c).alias(c) for c in cols], *parsed)
+    rows = responses.where(F.col("kind").isin(kinds) & (F.col("status") == 200))
+    return rows.select("*", F.inline(F.array(F.struct(J.parse("body").alias("v")))))
+
+
+def once(rows: DataFrame, *more_keys: str) -> DataFrame:
+    """One row per call, or per call and further keys: identical repeats share run_id and call_seq."""
+    return rows.dropDuplicates(["run_id", "call_seq", *more_keys])
 
 
 def successful(v: Column | None = None) -> Column:
@@ -74,10 +69,9 @@ def _items(v: Column) -> Column:
     return F.when(J.as_array(v).isNotNull(), J.as_array(v)).otherwise(envelope)
 
 
-def unwrap(c: DataFrame, kinds: list[str], require_truthy: bool = True) -> DataFrame:
-    """One row per item of the selected calls: run_id, call_seq, kind, position, item (VARIANT)."""
-    ok = successful() if require_truthy else F.col("v").isNotNull()
-    return c.where(F.col("kind").isin(kinds) & ok).select(
+def unwrap(c: DataFrame) -> DataFrame:
+    """One row per item of the successful calls: run_id, call_seq, kind, position, item (VARIANT)."""
+    return c.where(successful()).select(
         "run_id", "call_seq", "kind", F.posexplode(_items(F.col("v"))).alias("position", "item")
     ).withColumn("position", F.col("position").cast("int"))
 
@@ -118,41 +112,32 @@ def item_type_ids(items: Column) -> Column:
     return F.transform(read, choose)
 
 
-def unwrap_ids(c: DataFrame, kinds: list[str], require_truthy: bool = True) -> DataFrame:
-    """``unwrap`` plus each item's type id: run_id, call_seq, kind, position, item, type_id."""
+def unwrap_ids(c: DataFrame, require_truthy: bool = True) -> DataFrame:
+    """The type id of each item of the calls: run_id, call_seq, position, type_id."""
     ok = successful() if require_truthy else F.col("v").isNotNull()
     return (
-        c.where(F.col("kind").isin(kinds) & ok)
-        .select("run_id", "call_seq", "kind", F.posexplode(item_type_ids(_items(F.col("v")))).alias("position", "e"))
-        .select(
-            "run_id", "call_seq", "kind", F.col("position").cast("int").alias("position"),
-            F.col("e.item").alias("item"), F.col("e.type_id").alias("type_id"),
-        )
+        c.where(ok)
+        .select("run_id", "call_seq", F.posexplode(item_type_ids(_items(F.col("v")))).alias("position", "e"))
+        .select("run_id", "call_seq", F.col("position").cast("int").alias("position"), "e.type_id")
     )
 
 
 def envelope_items(responses: DataFrame) -> DataFrame:
     """Items of every successful search response, as JSON text."""
-    return unwrap(calls(responses, kinds=SEARCH_KINDS), SEARCH_KINDS).select(
-        "run_id", "call_seq", "kind", "position", F.to_json("item").alias("item")
-    )
+    items = unwrap(answered_calls(responses, SEARCH_KINDS))
+    return once(items.withColumn("item", F.to_json("item")), "position")
 
 
 def type_ids(responses: DataFrame) -> DataFrame:
     """The type id of every item of a successful search response (NULL when unreadable)."""
-    return unwrap_ids(calls(responses, kinds=SEARCH_KINDS), SEARCH_KINDS).select("run_id", "call_seq", "position", "type_id")
-
+    ids = unwrap_ids(answered_calls(responses, SEARCH_KINDS))
+    return once(ids.select("run_id", "call_seq", "position", "type_id"), "position")
 
-def pool_hits(responses: DataFrame, kinds: list[str] | None = None, dedupe: bool = True) -> DataFrame:
-    """(run_id, call_seq, kind, type_id) for every readable id on status-200 page/fallback calls."""
-    kinds = kinds or POOL_KINDS
-    items = unwrap_ids(calls(responses, dedupe, kinds), kinds, require_truthy=False)
-    return items.select("run_id", "call_seq", "kind", "type_id").where(F.col("type_id").isNotNull())
 
-
-def pool_hits_stream(stream: DataFrame) -> DataFrame:
-    """``pool_hits`` for a streaming source."""
-    return pool_hits(stream, dedupe=False)
+def pool_hits(responses: DataFrame, kinds: list[str] | None = None) -> DataFrame:
+    """(run_id, call_seq, type_id) for every readable id on status-200 page/fallback calls, repeats included."""
+    items = unwrap_ids(answered_calls(responses, kinds or POOL_KINDS), require_truthy=False)
+    return items.select("run_id", "call_seq", "type_id").where(F.col("type_id").isNotNull())
 
 
 def id_pool(responses: DataFrame) -> DataFrame:
@@ -169,15 +154,16 @@ def approx_pool_size(responses: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def issuer_codes(responses: DataFrame) -> DataFrame:
     """Issuer codes listed by each successful issuers call, duplicates kept."""
-    c = calls(responses, kinds=["issuers"]).where(F.col("v").isNotNull())
+    c = answered_calls(responses, ["issuers"]).where(F.col("v").isNotNull())
     entries = F.when(J.as_array(F.col("v")).isNotNull(), J.as_array(F.col("v"))).otherwise(
         J.get(F.col("v"), "$.issuers", "array<variant>")
     )
     rows = c.select("run_id", "call_seq", F.posexplode(entries).alias("position", "e"))
     code = J.get(F.col("e"), "$.code")
-    return rows.where(J.is_object(F.col("e")) & J.truthy(code)).select(
+    codes = rows.where(J.is_object(F.col("e")) & J.truthy(code)).select(
         "run_id", "call_seq", F.col("position").cast("int").alias("position"), J.text(code).alias("code")
     )
+    return once(codes, "position")
 
 
 def _draw(seed: int, *cols: Column | str) -> Column:
@@ -188,12 +174,12 @@ def _draw(seed: int, *cols: Column | str) -> Column:
 
 def page_plans(responses: DataFrame, seed: int = 0) -> DataFrame:
     """For each successful count call with a known, non-zero total: pages and one drawn page."""
-    c = calls(responses, kinds=["count"]).where(successful())
+    c = answered_calls(responses, ["count"]).where(successful())
     v = F.col("v")
     total = F.when(J.as_array(v).isNotNull(), F.size(J.as_array(v)).cast("bigint")).otherwise(
         F.when(J.is_object(v), J.lenient_int(J.get(v, "$.count")))
     )
-    plans = c.select("run_id", "call_seq", total.alias("total")).where(
+    plans = once(c.select("run_id", "call_seq", total.alias("total"))).where(
         F.col("total").isNotNull() & (F.col("total") != 0)
     )
     pages = F.greatest(F.lit(1).cast("bigint"), F.ceil(F.col("total") / F.lit(PAGE_SIZE)).cast("bigint"))
@@ -210,7 +196,7 @@ def _new_per_call(hits: DataFrame) -> DataFrame:
 
 def discovery_yield(responses: DataFrame) -> DataFrame:
     """Per successful page or fallback call: ids new to its run, and the run's pool size so far."""
-    ok_calls = calls(responses, kinds=POOL_KINDS).where(successful()).select("run_id", "call_seq")
+    ok_calls = once(answered_calls(responses, POOL_KINDS).where(successful()).select("run_id", "call_seq"))
     new = _new_per_call(pool_hits(responses))
     per_call = ok_calls.join(new, ["run_id", "call_seq"], "left").withColumn(
         "new_ids", F.coalesce(F.col("new_ids"), F.lit(0)).cast("bigint")
@@ -223,7 +209,7 @@ def discovery_yield(responses: DataFrame) -> DataFrame:
 def saturation_point(responses: DataFrame, patience: int = 40) -> DataFrame:
     """Per run, the first page call after which more than ``patience`` successive pages added nothing."""
     runs = responses.select("run_id").distinct()
-    page_ok = calls(responses, kinds=["page"]).where(successful()).select("run_id", "call_seq")
+    page_ok = once(answered_calls(responses, ["page"]).where(successful()).select("run_id", "call_seq"))
     new = _new_per_call(pool_hits(responses, ["page"]))
     pages = page_ok.join(new, ["run_id", "call_seq"], "left").withColumn(
         "productive", F.when(F.coalesce(F.col("new_ids"), F.lit(0)) > 0, 1).otherwise(0)
@@ -233,8 +219,8 @@ def saturation_point(responses: DataFrame, patience: int = 40) -> DataFrame:
     streaks = running_total(marked, ["run_id"], "call_seq", "prod_k", "last_prod", how="max").withColumn(
         "streak", F.col("k") - F.col("last_prod")
     )
-    made = calls(responses, kinds=["count", "page"], parse=False).select("run_id", "call_seq", F.lit(1).alias("one"))
-    made = running_total(made, ["run_id"], "call_seq", "one", "calls_made").select("run_id", "call_seq", "calls_made")
+    made = once(responses.where(F.col("kind").isin("count", "page")).select("run_id", "call_seq"))
+    made = running_total(made.withColumn("one", F.lit(1)), ["run_id"], "call_seq", "one", "calls_made").select("run_id", "call_seq", "calls_made")
     stops = (
         streaks.join(made, ["run_id", "call_seq"], "left")
         .where((F.col("streak") > patience) & (F.col("calls_made") > 40))
@@ -256,9 +242,9 @@ def top_up_pool(responses: DataFrame, low: int = 200, high: int = 1000) -> DataF
     search = pool_hits(responses, ["page"]).select("run_id", "type_id").distinct()
     sizes = search.groupBy("run_id").agg(F.count(F.lit(1)).alias("size"))
     fb = pool_hits(responses, ["fallback"])
-    fb_calls = (
-        calls(responses, kinds=["fallback"])
-        .where((F.col("status") == 200) & F.col("v").isNotNull())
+    fb_calls = once(
+        answered_calls(responses, ["fallback"])
+        .where(F.col("v").isNotNull())
         .withColumn("page", F.regexp_extract("request", FALLBACK_PAGE, 1).try_cast("int"))
         .where(F.col("page").between(1, 20))
         .select("run_id", "call_seq", "page")
@@ -297,8 +283,8 @@ def search_plan(responses: DataFrame, seed: int = 0) -> DataFrame:
         ),
     ).select("run_id", "entry", "r.strategy", "r.value")
     first_call = (
-        calls(responses, kinds=["issuers"])
-        .where((F.col("status") == 200) & F.col("v").isNotNull())
+        answered_calls(responses, ["issuers"])
+        .where(F.col("v").isNotNull())
         .groupBy("run_id")
         .agg(F.min("call_seq").alias("call_seq"))
     )
@@ -358,7 +344,7 @@ def detail_plan(
     """Per run, n random distinct pending ids to fetch, n = max(0, min(pending, budget - used - 2, target))."""
     pend = pending_ids(responses, type_files, signed=False)
     used = (
-        calls(responses, kinds=["issuers", "count", "page", "fallback"], parse=False)
+        once(responses.where(F.col("kind").isin("issuers", "count", "page", "fallback")).select("run_id", "call_seq"))
         .groupBy("run_id")
         .agg(F.count(F.lit(1)).alias("used"))
     )
@@ -376,9 +362,9 @@ def detail_plan(
     )
 
 
-def detail_hits(responses: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Usable detail calls: status 200, truthy body, request a positive integer type id."""
-    c = calls(responses, dedupe, kinds=["detail"]).where(successful())
+def detail_hits(responses: DataFrame) -> DataFrame:
+    """Usable detail calls, repeats included: status 200, truthy body, request a positive integer type id."""
+    c = answered_calls(responses, ["detail"]).where(successful())
     req = F.col("request")
     tid = F.when(req.rlike(J.LENIENT_INT_TEXT), F.regexp_replace(req, r"[\s_]", "").try_cast("bigint"))
     return c.withColumn("type_id", tid).where(F.col("type_id") > 0).select(
@@ -386,15 +372,17 @@ def detail_hits(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
-def landed_documents(responses: DataFrame) -> DataFrame:
-    """One landed document per type id: the usable detail call with the greatest (called_at, run_id, call_seq)."""
+def newest_details(responses: DataFrame) -> DataFrame:
+    """Per type id, the usable detail call with the greatest (called_at, run_id, call_seq), and its file name."""
     best = detail_hits(responses).groupBy("type_id").agg(
         F.max(F.struct("called_at", "run_id", "call_seq", "body")).alias("b")
     )
-    return best.select(
-        F.concat(F.lit("type_"), F.col("type_id").cast("string"), F.lit(".json")).alias("path"),
-        "type_id", F.col("b.body").alias("body"), F.col("b.run_id").alias("run_id"), F.col("b.call_seq").alias("call_seq"),
-    )
+    return best.select("type_id", "b.*", F.concat(F.lit("type_"), "type_id", F.lit(".json")).alias("path"))
+
+
+def landed_documents(responses: DataFrame) -> DataFrame:
+    """One landed document per type id."""
+    return newest_details(responses).select("path", "type_id", "body", "run_id", "call_seq")
 
 
 def count_before(events: DataFrame, ts: str, probes: DataFrame, probe_ts: str, out: str) -> DataFrame:
@@ -433,7 +421,7 @@ def count_before(events: DataFrame, ts: str, probes: DataFrame, probe_ts: str, o
 
 def run_stats(responses: DataFrame, type_files: DataFrame) -> DataFrame:
     """Per run: calls, successful calls, pooled, saved-before-start, pending ids, and detail documents landed."""
-    c = calls(responses, parse=False)
+    c = once(responses.select("run_id", "call_seq", "status", "called_at"))
     base = c.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("calls"),
         F.count(F.when(F.col("status") == 200, 1)).alias("ok_calls"),
