@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from numisma.functions.collation import ci_equals, ci_in, ci_startswith
 from numisma.operators.ordering import number_rows
-from numisma.sources.tables import Catalog, broadcast_if_small
+from numisma.sources.tables import Catalog
 
 
 def update_where(df: DataFrame, where: Column, assignments: Mapping[str, Column]) -> DataFrame:
@@ -52,12 +52,12 @@ def append_tag(cat: Catalog, issuer_code: str = "gibraltar", tag: str = "Commemo
     """Append ``tag`` to the comma-joined tags of every coin of one issuer.
 
     The matching issuer ids are a filter of the small issuer table; coins are
-    marked through a broadcast semi-lookup and rewritten in one projection.
+    marked through a lookup and rewritten in one projection.
     """
     ids = cat["issuers"].where(ci_equals("api_code", F.lit(issuer_code))).select(
         F.col("id").alias("issuer_id"), F.lit(True).alias("_target")
     ).distinct()
-    marked = cat["coins"].join(broadcast_if_small(ids), "issuer_id", "left")
+    marked = cat["coins"].join(ids, "issuer_id", "left")
     new_tags = F.when(F.col("tags").isNull() | (F.col("tags") == ""), F.lit(tag)).otherwise(
         F.concat(F.col("tags"), F.lit(","), F.lit(tag))
     )
@@ -70,7 +70,7 @@ def delete_mints(cat: Catalog, api_mint_id: str = "1319") -> Catalog:
     gone = F.coalesce(F.col("api_mint_id") == F.lit(api_mint_id), F.lit(False))
     mints = cat["mints"].where(~gone)
     gone_ids = cat["mints"].where(gone).select(F.col("id").alias("mint_id"))
-    links = cat["coin_mints"].join(broadcast_if_small(gone_ids), "mint_id", "left_anti").select("coin_id", "mint_id")
+    links = cat["coin_mints"].join(gone_ids, "mint_id", "left_anti").select("coin_id", "mint_id")
     return cat.replace(mints=mints, coin_mints=links)
 
 
@@ -93,7 +93,7 @@ def delete_issuers(cat: Catalog, where: Column) -> Catalog:
     hit = F.coalesce(where, F.lit(False))
     issuers = cat["issuers"].where(~hit)
     gone = cat["issuers"].where(hit).select(F.col("id").alias("issuer_id"), F.lit(True).alias("_gone")).distinct()
-    coins = cat["coins"].join(broadcast_if_small(gone), "issuer_id", "left")
+    coins = cat["coins"].join(gone, "issuer_id", "left")
     coins = update_where(coins, F.col("_gone"), {"issuer_id": F.lit(None)}).select(*cat["coins"].columns)
     return cat.replace(issuers=issuers, coins=coins)
 

@@ -21,7 +21,6 @@ from numisma.functions.collation import ci, ci_lookup
 from numisma.operators import documents as D
 from numisma.operators.edits import max_id
 from numisma.operators.ordering import first_by, last_by, number_rows
-from numisma.sources.tables import broadcast_if_small
 
 
 def _now(now: dt.datetime | None) -> dt.datetime:
@@ -50,13 +49,12 @@ def resolve_mint_refs(entries: DataFrame, mints: DataFrame) -> DataFrame:
 
     Name matches ignore case and accents (trailing spaces count) and take the
     lowest id; an entry whose id is unknown does not fall back to its name.
-    Both lookups are aggregated from the small mint dimension and broadcast
-    after a size check.
+    Both lookups are aggregated from the mint dimension.
     """
     by_id = mints.where(F.col("api_mint_id").isNotNull()).groupBy(F.col("api_mint_id").alias("mint_api_id")).agg(
         F.min("id").alias("_by_id")
     )
-    with_id = entries.join(broadcast_if_small(by_id), "mint_api_id", "left")
+    with_id = entries.join(by_id, "mint_api_id", "left")
     named = with_id.withColumn("_name_key", F.when(F.col("mint_api_id").isNull(), F.col("mint_name")))
     resolved = ci_lookup(named, "_name_key", mints, "name", "id", "_by_name")
     return resolved.withColumn(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from numisma import schema as S
 from numisma.functions.collation import ci
-from numisma.sources.tables import Catalog, broadcast_if_small
+from numisma.sources.tables import Catalog
 
 
 def row_ref(table: str) -> Column:
@@ -97,15 +97,17 @@ def duplicate_keys(cat: Catalog) -> DataFrame:
     for table, label, cols, collated in UNIQUE_KEYS:
         if table not in cat:
             continue
-        dups = _duplicate_spellings(cat[table], cols, collated)
+        dups = _duplicate_spellings(cat[table], cols, collated).select(*cols, "occurrences")
         parts.append(
-            dups.select(
+            cat[table]
+            .select(*cols)
+            .join(dups, cols)
+            .select(
                 F.lit(table).alias("table_name"),
                 F.lit(label).alias("column_name"),
                 _key_text(cols).alias("key_value"),
                 F.col("occurrences").cast("bigint").alias("occurrences"),
-                F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("_copy"),
-            ).drop("_copy")
+            )
         )
     return _union(parts)
 
@@ -132,8 +134,6 @@ def missing_parents(cat: Catalog) -> DataFrame:
         if child not in cat or parent not in cat:
             continue
         parents = cat[parent].select(F.col(pcol).alias(col)).where(F.col(col).isNotNull())
-        if parent in ("issuers", "mints"):
-            parents = broadcast_if_small(parents)
         parts.append(
             cat[child]
             .where(F.col(col).isNotNull())

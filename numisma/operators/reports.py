@@ -2,8 +2,7 @@
 
 Each report takes a ``Catalog`` and parameters and returns a lazy DataFrame.
 Fact tables (coins, coin_mints) are aggregated before they meet wide rows or
-dimensions, and dimensions (issuers, mints) are broadcast only after a row
-count proves them small.
+dimensions.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from numisma.functions.collation import ci, ci_equals, plain
 from numisma.operators.ordering import number_rows
-from numisma.sources.tables import Catalog, broadcast_if_small
+from numisma.sources.tables import Catalog
 
 
 def issuer_summary(cat: Catalog, k: int = 50) -> DataFrame:
@@ -35,7 +34,7 @@ def issuer_summary(cat: Catalog, k: int = 50) -> DataFrame:
             F.sum(F.when(F.col("demonetized") == 1, 1).otherwise(0)).cast("bigint").alias("demonetized_count"),
         )
     )
-    issuers = broadcast_if_small(cat["issuers"].select(F.col("id").alias("issuer_id"), F.col("name").alias("issuer_name")))
+    issuers = cat["issuers"].select(F.col("id").alias("issuer_id"), F.col("name").alias("issuer_name"))
     return (
         per_issuer.join(issuers, "issuer_id", "inner")
         .select("issuer_id", "issuer_name", "coin_count", "avg_weight", "demonetized_count")
@@ -52,7 +51,7 @@ def coins_of_issuer(cat: Catalog, code: str = "barbade") -> DataFrame:
     return (
         cat["coins"]
         .select("api_id", "title", "issuer_id")
-        .join(broadcast_if_small(matching), "issuer_id", "inner")
+        .join(matching, "issuer_id", "inner")
         .select("api_id", "title", "issuer_name")
     )
 
@@ -62,8 +61,8 @@ def coin_mint_details(cat: Catalog, api_ids: Sequence[int] | None = (66, 1066))
     coins = cat["coins"].select("id", "api_id", "title", "issuer_id")
     if api_ids is not None:
         coins = coins.where(F.col("api_id").isin(list(api_ids)))
-    issuers = broadcast_if_small(cat["issuers"].select(F.col("id").alias("issuer_id"), F.col("name").alias("issuer")))
-    mints = broadcast_if_small(cat["mints"].select(F.col("id").alias("mint_id"), F.col("name").alias("mint_name")))
+    issuers = cat["issuers"].select(F.col("id").alias("issuer_id"), F.col("name").alias("issuer"))
+    mints = cat["mints"].select(F.col("id").alias("mint_id"), F.col("name").alias("mint_name"))
     links = cat["coin_mints"].select(F.col("coin_id").alias("id"), "mint_id")
     return (
         coins.join(issuers, "issuer_id", "left")
@@ -76,7 +75,7 @@ def coin_mint_details(cat: Catalog, api_ids: Sequence[int] | None = (66, 1066))
 def mints_with_coins(cat: Catalog) -> DataFrame:
     """Every mint with the titles of the coins it struck, mints without coins kept.
 
-    The bridge meets the (broadcast) mint dimension on its own side, so the mint
+    The bridge meets the mint dimension on its own side, so the mint
     that holds a large share of links never becomes one reduce partition; mints
     without links are found against the distinct linked mint ids.
     """
@@ -85,7 +84,7 @@ def mints_with_coins(cat: Catalog) -> DataFrame:
     linked = (
         cat["coin_mints"]
         .select("coin_id", "mint_id")
-        .join(broadcast_if_small(mints), "mint_id", "inner")
+        .join(mints, "mint_id", "inner")
         .join(coins, "coin_id", "left")
         .select("mint_name", "title", "coin_id")
     )
@@ -128,7 +127,7 @@ def mint_lists(cat: Catalog, coin_ids: DataFrame | None = None) -> DataFrame:
     links = cat["coin_mints"].select("coin_id", "mint_id")
     if coin_ids is not None:
         links = links.join(coin_ids.select("coin_id").distinct(), "coin_id", "left_semi")
-    mints = broadcast_if_small(cat["mints"].select(F.col("id").alias("mint_id"), "name"))
+    mints = cat["mints"].select(F.col("id").alias("mint_id"), "name")
     distinct_names = (
         links.join(mints, "mint_id", "inner")
         .groupBy("coin_id", ci("name").alias("_k"))
@@ -149,7 +148,7 @@ def coin_overview(cat: Catalog, coins: DataFrame | None = None) -> DataFrame:
     c = (coins if coins is not None else cat["coins"]).select(
         F.col("id").alias("coin_pk"), "api_id", "title", "min_year", "max_year", "issuer_id", "value_text", "value_numeric"
     )
-    issuers = broadcast_if_small(cat["issuers"].select(F.col("id").alias("issuer_id"), F.col("name").alias("issuer_name")))
+    issuers = cat["issuers"].select(F.col("id").alias("issuer_id"), F.col("name").alias("issuer_name"))
     names = mint_lists(cat, c.select(F.col("coin_pk").alias("coin_id")) if coins is not None else None)
     return (
         c.join(issuers, "issuer_id", "left")
@@ -169,7 +168,7 @@ def overview_for_issuer(cat: Catalog, issuer_name: str | None = "Barbados", k: i
     coins = cat["coins"]
     if issuer_name is not None:
         named = cat["issuers"].where(ci_equals("name", F.lit(issuer_name))).select(F.col("id").alias("issuer_id"))
-        coins = coins.join(broadcast_if_small(named), "issuer_id", "left_semi")
+        coins = coins.join(named, "issuer_id", "left_semi")
     top = coins.orderBy("api_id", "id").limit(k)
     return coin_overview(cat, top).orderBy("api_id", "coin_pk")
 

@@ -105,19 +105,3 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 def reread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read back a table this run wrote, with the columns it was written with."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` in bytes (for a Parquet scan, its on-disk size), without running a job."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def broadcast_if_small(df: DataFrame, max_bytes: int = 8 * 1024 * 1024) -> DataFrame:
-    """Hint a broadcast only when the plan's size estimate proves ``df`` small.
-
-    Beyond the bound the side is joined as is, and Spark's adaptive execution
-    picks a shuffle join (with skew splitting) from runtime sizes.
-    """
-    if estimated_bytes(df) <= max_bytes:
-        return F.broadcast(df)
-    return df
