@@ -121,3 +121,37 @@ def test_quotes_link_messages(spark):
         (6, None, 6, 1, ""),
     ]
     assert quote_threads.link_quotes(table.limit(0)).count() == 0
+
+
+def test_quotes_in_pieces_and_of_unknown_messages(spark):
+    # made-up messages
+    messages = [
+        (1, "First point."),
+        (2, "Second point."),
+        (3, "First point.\n\nSecond point.\n\nThird point."),
+        (4, "> First point.\nYes.\n> Second point.\nNo."),
+        (5, "> never written\nWhat?\n> Third point.\nFine."),
+        (6, ">> Third point."),
+        (7, "> never written\n>> Yes.\n>> No.\nHello"),
+        (8, "> First point.\n> \n> Fine.\nBoth."),
+        (9, "> Second point.\n>> Third point.\nGood."),
+    ]
+    table = spark.createDataFrame(messages, "message_id bigint, text string")
+    got = {r.message_id: r.parent_id for r in quote_threads.link_quotes(table).collect()}
+    assert got == {1: None, 2: None, 3: None, 4: 3, 5: 3, 6: 3, 7: 4, 8: 1, 9: 2}
+
+
+def test_parent_holds_most_of_the_quotes(spark):
+    # made-up messages of a few common paragraphs
+    draw = random.Random(5)
+    own, quoted, messages = [], [], []
+    for i in range(300):
+        own.append({f"p{draw.randrange(12)}" for _ in range(draw.randint(1, 4))})
+        quoted.append({f"p{draw.randrange(14)}" for _ in range(draw.randint(0, 5))})
+        messages.append((i, "".join(f"> {q}\n\n" for q in sorted(quoted[-1])) + "\n\n".join(sorted(own[-1]))))
+    want = {}
+    for i, asked in enumerate(quoted):
+        shared, before = max(((len(asked & own[j]), -j) for j in range(i)), default=(0, 0))
+        want[i] = -before if shared else None
+    table = spark.createDataFrame(messages, "message_id bigint, text string")
+    assert {r.message_id: r.parent_id for r in quote_threads.link_quotes(table).collect()} == want
