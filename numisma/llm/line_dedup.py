@@ -27,6 +27,7 @@ from numisma.llm.storage import saved
 from numisma.llm.words import HAS_WORD, words
 
 SHINGLE = 5
+PERCENT = 80
 #: Number of sets from which on a token is ordered by rarity.
 FREQUENT = 64
 
@@ -48,8 +49,11 @@ def _prefix_size(n: str | Column, percent: int) -> Column:
 
 def _whole_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Rows (set, tokens) of the wanted (set, at), read again from the line where each set first occurs."""
-    own = wanted.distinct().select("at.id", F.struct("set", "at.line").alias("own"))
-    lines = texts.join(own.groupBy("id").agg(F.collect_list("own").alias("own")), "id")
+    own = wanted.distinct().select(
+        F.col("at.id").alias("_id"), F.col("at.version").alias("_version"), F.struct("set", "at.line").alias("own")
+    )
+    own = own.groupBy("_id", "_version").agg(F.collect_list("own").alias("own"))
+    lines = texts.join(own, F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")))
     lines = lines.select(F.explode("own").alias("own"), F.split("text", "\n").alias("lines"))
     whole = with_tokens(lines.select("own.set", F.get("lines", F.col("own.line")).alias("t")))
     return saved(whole.dropDuplicates(["set"]), "line-whole-sets")
@@ -111,20 +115,17 @@ def _resembling(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return saved(similar.select("set").distinct(), "line-resembling")
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
-    """Rows (id, line, repeated) of every line with a word; lines count from 0 in the text split at line feeds.
+def _judged_lines(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
+    """Rows (at, repeated) of every line with a word; ``at`` is the id, the hash of the text (``version``) and the line.
 
-    ``repeated`` is true where an earlier line, by id and line number, has a
-    Jaccard similarity of at least ``percent`` / 100.  A NULL text has no lines.
-    A NULL id comes before all others.  Rows that repeat an id wholly have the
-    same place, so they are kept or removed together.
+    The hash tells rows apart that share an id, or have none.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = with_tokens(texts.select("id", F.posexplode(F.split("text", "\n")).alias("line", "t")))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
+    lines = with_tokens(texts.select("id", "version", F.posexplode(F.split("text", "\n")).alias("line", "t")))
     size = F.size("tokens")
     placed = saved(
         lines.select(
-            F.struct("id", "line").alias("at"),
+            F.struct("id", "version", "line").alias("at"),
             F.xxhash64("tokens").alias("set"),
             size.alias("n"),
             F.slice("tokens", F.lit(1), _prefix_size(size, percent)).alias("prefix"),
@@ -156,22 +157,33 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     removed = found.union(_resembling(texts, pairs, percent)).withColumn("resembles", F.lit(True))
 
     verdicts = sets.select("set", F.col("at").alias("first_at")).join(removed, "set", "left")
-    return placed.join(verdicts, "set").select(
-        F.col("at.id").alias(id_col),
-        "at.line",
-        (F.coalesce("resembles", F.lit(False)) | ~F.col("at").eqNullSafe(F.col("first_at"))).alias("repeated"),
-    )
+    repeated = F.coalesce("resembles", F.lit(False)) | ~F.col("at").eqNullSafe(F.col("first_at"))
+    return placed.join(verdicts, "set").select("at", repeated.alias("repeated"))
+
+
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
+    """Rows (id, line, repeated) of every line with a word; lines count from 0 in the text split at line feeds.
+
+    ``repeated`` is true where an earlier line, by id and line number, has a
+    Jaccard similarity of at least ``percent`` / 100.  A NULL text has no lines.
+    A NULL id comes before all others.  Different texts under one id, or under
+    NULL, follow each other by a hash of the text.  Rows that repeat both id and
+    text have the same place, so they are kept or removed together.
+    """
+    return _judged_lines(docs, id_col, text_col, percent).select(F.col("at.id").alias(id_col), "at.line", "repeated")
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without their repeated lines; documents of which no line with a word is left go."""
-    own = repeated_lines(docs, id_col, text_col).groupBy(F.col(id_col).alias("_id")).agg(
-        F.array_agg(F.when(F.col("repeated"), F.col("line"))).alias("_removed"), F.every("repeated").alias("_all")
+    judged = _judged_lines(docs, id_col, text_col, PERCENT)
+    own = judged.groupBy(F.col("at.id").alias("_id"), F.col("at.version").alias("_version")).agg(
+        F.array_agg(F.when(F.col("repeated"), F.col("at.line"))).alias("_removed"), F.every("repeated").alias("_all")
     )
     kept = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_removed", i))
     edited = F.when(F.size("_removed") > 0, F.array_join(kept, "\n")).otherwise(F.col(text_col))
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_version"))
     return (
-        docs.join(own.where(F.size("_removed") > 0), F.col(id_col).eqNullSafe(F.col("_id")), "left")
+        docs.join(own.where(F.size("_removed") > 0), same, "left")
         .where(~F.coalesce("_all", F.lit(False)))
         .withColumn(text_col, edited)
         .select(docs.columns)

@@ -92,6 +92,15 @@ def test_texts_without_repeated_lines(docs):
     assert kept[10] == "" and kept[12] is None
 
 
+def test_lines_of_documents_that_share_an_id_or_have_none(spark):
+    a, b, c, d = (sentence(i) for i in range(20, 24))
+    rows = [(None, a), (None, f"{b}\n{a}"), (None, c), (7, f"{c} more\n{d}"), (7, "own line"), (7, f"{b} more\nlast line")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [(r.doc_id, line) for r in line_dedup.without_repeated_lines(docs).collect() for line in r.text.split("\n")]
+    want = [(None, a), (None, b), (None, c), (7, d), (7, "own line"), (7, "last line")]
+    assert sorted(kept, key=str) == sorted(want, key=str)
+
+
 def test_quality_measures(spark):
     # made-up texts: ordinary ones, one of symbols, one that repeats itself, a short one
     good = [" ".join(f"word{(i * 31 + j * j) % 89}" for j in range(60)) for i in range(30)]
