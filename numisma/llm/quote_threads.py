@@ -15,11 +15,12 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from numisma.llm.components import components
 from numisma.llm.storage import saved
+from numisma.operators.ordering import number_rows, running_total
 
 QUOTE = re.compile(r"^((?:[ \t]*>)*)[ \t]?(.*)$", re.DOTALL)
 
@@ -137,7 +138,8 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str =
 
     named = messages.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"), text_col)
     schema = "id bigint, text string, own array<bigint>, quoted array<struct<level: int, key: bigint>>"
-    parsed = saved(named.mapInArrow(run, schema), "passages")
+    parsed = named.mapInArrow(run, schema).withColumns({"row": F.monotonically_increasing_id(), "hash": F.xxhash64("text")})
+    parsed = saved(parsed, "passages")
     own = parsed.select("id", F.explode("own").alias("key")).distinct()
     origins = own.groupBy("key").agg(F.min("id").alias("origin"), F.count("*").alias("holders"))
     known = parsed.select("id", F.explode("quoted").alias("quote")).select("id", "quote.*").distinct().join(origins, "key")
@@ -147,11 +149,17 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str =
     nearest = levels.groupBy("id").agg(F.min_by(F.struct("first", "last", "keys"), "level").alias("nearest"))
     linked = saved(_holding_most(saved(nearest.select("id", "nearest.*"), "quotes"), own), "replies")
     threads = components(linked.select(F.col("id").alias("a"), F.col("parent_id").alias("b")))
-    order = Window.partitionBy("thread_id").orderBy("id", "text")
-    return (
-        parsed.select("id", "text")
+    placed = (
+        parsed.select("row", "id", "hash")
         .join(linked, "id", "left")
         .join(threads.select(F.col("node").alias("id"), F.col("root").alias("thread_id")), "id", "left")
         .withColumn("thread_id", F.coalesce("thread_id", "id"))
-        .select(F.col("id").alias(id_col), "parent_id", "thread_id", F.row_number().over(order).alias("position"), "text")
+    )
+    # positions are counted without the texts, and a long conversation in many tasks
+    numbered = number_rows(placed, ["thread_id", "id", "hash", "row"], "place").withColumn("one", F.lit(1))
+    counted = running_total(numbered, ["thread_id"], "place", "one", "position")
+    return (
+        parsed.select("row", "text")
+        .join(counted, "row")
+        .select(F.col("id").alias(id_col), "parent_id", "thread_id", F.col("position").cast("int").alias("position"), "text")
     )
