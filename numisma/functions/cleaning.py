@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from numisma.functions.json_values import NUMERIC_TEXT
+from numisma.functions import json_values as J
 
 # Largest magnitude a decimal(14,6) face value may have, tested before rounding.
 VALUE_LIMIT = "99999999.999999"
 
+# Numbers that fit decimal(38,18) as they are written.
+EASY_NUMBER = r"^[+-]?[0-9]{1,20}(\.[0-9]{0,18})?$"
+
 # Texts that mean "no date" once surrounding white space is removed.
 NO_DATE_TEXTS = ["", "null", "None"]
 
@@ -35,6 +38,18 @@ def partial_date(raw: Column) -> tuple[Column, Column]:
     return date, F.when(date.isNotNull(), F.year(date).cast("smallint")).otherwise(year)
 
 
+def _cut(txt: Column) -> Column:
+    """Numeric text as decimal(38,18), with further digits cut off; NULL when not numeric or too large.
+
+    Cutting instead of rounding leaves the only rounding to the column's own
+    scale, so a value just below a half is never rounded up twice.
+    """
+    plain = F.when(txt.rlike(EASY_NUMBER), txt).otherwise(
+        F.regexp_extract(J.plain_digits(txt), r"^([+-]?[0-9]*\.?[0-9]{0,18})", 1)
+    )
+    return F.when(txt.rlike(J.NUMERIC_TEXT), plain.try_cast("decimal(38,18)"))
+
+
 def bounded_value(txt: Column) -> tuple[Column, Column]:
     """(decimal(14,6) value, warning reason) of a face value given as text.
 
@@ -43,9 +58,12 @@ def bounded_value(txt: Column) -> tuple[Column, Column]:
     when it is not a decimal number at all; otherwise rounded half up to six
     places, with no reason.  A NULL text gives NULL and no reason.
     """
-    numeric = txt.rlike(NUMERIC_TEXT)
-    wide = F.when(numeric, txt.try_cast("decimal(38,18)"))
-    too_big = numeric & (wide.isNull() | (F.abs(wide) > F.lit(VALUE_LIMIT).cast("decimal(38,18)")))
+    numeric = txt.rlike(J.NUMERIC_TEXT)
+    wide = _cut(txt)
+    limit = F.lit(VALUE_LIMIT).cast("decimal(38,18)")
+    # Digits beyond the 18th place were cut; they matter only to a value that equals the limit without them.
+    beyond = (F.abs(wide) == limit) & J.plain_digits(txt).rlike(r"\.[0-9]{18}0*[1-9]")
+    too_big = numeric & (wide.isNull() | (F.abs(wide) > limit) | beyond)
     value = F.when(numeric & ~too_big, wide.cast("decimal(14,6)"))
     reason = F.when(txt.isNotNull() & value.isNull(), F.when(too_big, "out_of_range").otherwise("unparsable"))
     return value, reason
@@ -53,7 +71,7 @@ def bounded_value(txt: Column) -> tuple[Column, Column]:
 
 def rounded(txt: Column, dtype: str) -> Column:
     """Numeric text rounded half up into ``dtype``; NULL when not numeric or out of range."""
-    wide = F.when(txt.rlike(NUMERIC_TEXT), txt.try_cast("decimal(38,18)"))
+    wide = _cut(txt)
     if dtype == "smallint":
         return F.round(wide, 0).try_cast("smallint")
     return wide.try_cast(dtype)

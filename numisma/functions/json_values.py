@@ -9,6 +9,8 @@ integers read the way a lenient client reads them, and numeric text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ INT_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
 NUMERIC_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
+# Exponents beyond this are read as this; no column holds numbers that large or small.
+LONGEST_SHIFT = 400
+
 # An optionally signed digit run, with surrounding spaces or underscores between digit groups.
 LENIENT_INT_TEXT = r"^\s*[+-]?[0-9]+(_[0-9]+)*\s*$"
 
@@ -69,10 +74,43 @@ def text(v: Column) -> Column:
     return get(v, "$", "string")
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def plain_digits(txt: Column) -> Column:
+    """A decimal number given as text, written without an exponent: '1.5e3' gives '1500', '1E-3' gives '0.001'.
+
+    The digits are moved as text, so none is lost, however many there are.
+    Texts without an exponent stay as they are; NULL for texts that are not numbers.
+    """
+
+    def moved(number: Column) -> Column:
+        whole = F.regexp_extract(number, r"^[+-]?([0-9]*)", 1)
+        digits = F.concat(whole, F.regexp_extract(number, r"\.([0-9]*)", 1))
+        shift = F.coalesce(F.regexp_extract(number, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+        point = F.length(whole) + F.greatest(F.lit(-LONGEST_SHIFT), F.least(F.lit(LONGEST_SHIFT), shift))
+        return _bound(F.struct(number.startswith("-").alias("minus"), digits.alias("digits"), point.alias("point")), placed)
+
+    def placed(n: Column) -> Column:
+        point = F.greatest(F.lit(0), n["point"])
+        digits = F.concat(F.repeat(F.lit("0"), F.greatest(F.lit(0), -n["point"])), n["digits"])
+        before = F.regexp_replace(F.rpad(F.substring(digits, F.lit(1), point), point, "0"), "^0+(?=.)", "")
+        after = F.regexp_replace(F.substring(digits, point + 1, F.length(digits)), "0+$", "")
+        return F.regexp_replace(
+            F.concat(F.when(n["minus"], "-").otherwise(""), F.when(point == 0, "0").otherwise(before), F.lit("."), after),
+            r"\.$", "",
+        )
+
+    number = F.regexp_replace(txt, r"\s", "")
+    return F.when(txt.rlike(NUMERIC_TEXT), F.when(txt.rlike("[eE]"), _bound(number, moved)).otherwise(number))
+
+
 def digits_text(v: Column) -> Column:
     """Like ``text``, with a number written with an exponent in plain decimal digits."""
-    plain = F.regexp_replace(get(v, "$", "decimal(38,12)").cast("string"), r"\.?0+$", "")
-    return F.when(kind(v).isin("DOUBLE", "FLOAT"), F.coalesce(plain, text(v))).otherwise(text(v))
+    plain = F.regexp_replace(plain_digits(text(v)), r"\.0$", "")
+    return F.when(kind(v).isin("DOUBLE", "FLOAT"), plain).otherwise(text(v))
 
 
 def truthy(v: Column) -> Column:

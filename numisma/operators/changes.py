@@ -53,9 +53,6 @@ SEED_COINS = [
 ]
 SEED_LINKS = [(66, "19"), (66, "17"), (1066, "18")]
 
-# Values of columns that a literal row omits.
-COLUMN_DEFAULTS = {"coins": {"demonetized": 0}}
-
 # Columns an existing key updates when seeded again.
 SEED_UPDATES = {"issuers": ["name"], "mints": ["name"], "coins": ["title", "min_year", "max_year"]}
 
@@ -75,7 +72,7 @@ def literal_rows(spark: SparkSession, table: str, rows: Sequence[Mapping], extra
     a column given as NULL stays NULL.
     """
     own = S.ALL_TABLES[table].fields
-    defaults = COLUMN_DEFAULTS.get(table, {})
+    defaults = S.DEFAULTS.get(table, {})
     fields = own + [T.StructField(x, T.StringType()) for x in extra] + [T.StructField("_seq", T.LongType())]
     data = [
         tuple(_value(r.get(f.name, defaults.get(f.name)), f.dataType) for f in own) + tuple(r.get(x) for x in extra) + (i,)

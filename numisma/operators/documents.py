@@ -17,10 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from numisma import schema as S
 from numisma.functions import json_values as J
 from numisma.functions.cleaning import bounded_value, partial_date, rounded
 from numisma.functions.collation import ci
-from numisma.operators.ordering import last_by
 
 LOAD_ORDER = ["path", "landed_at"]
 
@@ -103,12 +103,10 @@ def _parsed_once(type_files: DataFrame) -> DataFrame:
 
 
 def _fields(parsed: DataFrame) -> DataFrame:
-    """Step 1: one VARIANT lookup per document field, each kept as its own column."""
+    """Step 1: one VARIANT lookup per document field, each kept as its own column beside those of ``parsed``."""
     v = F.col("_v")
     return parsed.select(
-        "path",
-        "landed_at",
-        "body",
+        *[c for c in parsed.columns if c != "_v"],
         J.is_object(v).alias("_is_object"),
         J.get(v, "$.id").alias("_id"),
         *[J.get(v, path, "string").alias(name) for name, path in TEXT_FIELDS],
@@ -169,7 +167,26 @@ def stage_documents(type_files: DataFrame) -> DataFrame:
     cross, so no filter re-inlines the lookups and no expression is
     evaluated more than once per document.
     """
-    r = _readings(_fields(_parsed_once(type_files)))
+    return _typed(_parsed_once(type_files), STAGED_COLUMNS)
+
+
+def read_sources(coins: DataFrame) -> DataFrame:
+    """Each coin with a source document, beside what ``stage_documents`` reads in it.
+
+    ``stored`` holds the coin's own columns; path and landed_at, which a stored
+    document has no longer, are left out.
+    """
+    bodies = coins.where("raw_json is not null").select(
+        F.struct(*[c for c in coins.columns if c != "raw_json"]).alias("stored"),
+        F.col("raw_json").alias("body"),
+        J.parse("raw_json").alias("_v"),
+    )
+    return _typed(bodies, ["stored", *[c for c in STAGED_COLUMNS if c not in LOAD_ORDER]])
+
+
+def _typed(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """The given staged columns of parsed documents (``body`` and its VARIANT ``_v``), and any of ``parsed``."""
+    r = _readings(_fields(parsed))
     value, value_reason = bounded_value(F.col("value_raw"))
     date, year = partial_date(F.col("demonetization_raw"))
     final = {
@@ -183,7 +200,7 @@ def stage_documents(type_files: DataFrame) -> DataFrame:
         "demonetization_year": year,
         "raw_json": F.col("body"),
     }
-    cols = [final[c].alias(c) if c in final else F.col(c) for c in STAGED_COLUMNS]
+    cols = [final[c].alias(c) if c in final else F.col(c) for c in columns]
     return r.select(F.inline(F.array(F.struct(*cols))))
 
 
@@ -214,13 +231,14 @@ def latest_per_type(staged: DataFrame) -> DataFrame:
 def winners(staged: DataFrame, order: list[str] | None = None) -> DataFrame:
     """The whole winning (last in load order) accepted document per type id, flat columns.
 
-    The partial aggregate carries the flat columns (not the raw VARIANT) so the
-    winning row is kept whole, NULLs included.
+    The winner is found on the order columns and a hash of the body alone; its
+    other columns are looked up once, so no aggregate carries whole documents.
+    Give it staged documents that were written, as it reads them twice.
     """
     order = order or LOAD_ORDER
-    docs = accepted(staged)
-    carry = [c for c in FLAT_COLUMNS if c not in ("type_id",)] + ["issuer_wikidata_id"]
-    return last_by(docs, ["type_id"], order, carry)
+    docs = accepted(staged).withColumn("_body", F.xxhash64("raw_json"))
+    last = docs.groupBy("type_id").agg(F.max(F.struct(*order, "_body")).alias("_last"))
+    return docs.join(last.select("type_id", "_last.*"), ["type_id", *order, "_body"]).select(*FLAT_COLUMNS, "issuer_wikidata_id")
 
 
 def names_issuer(code: Column | str = "issuer_code", name: Column | str = "issuer_name") -> Column:
@@ -279,3 +297,26 @@ def demonetization_dates(staged: DataFrame) -> DataFrame:
         "path", "landed_at", "type_id", F.col("demonetization_raw").alias("raw"),
         F.col("demonetization_date").alias("date"), F.col("demonetization_year").alias("year"),
     )
+
+
+# The columns that a stored coin and its source document share by name.
+SHARED_COLUMNS = [c for c in S.COINS.names if c in FLAT_COLUMNS and c != "raw_json"]
+
+
+def edited_values(coins: DataFrame) -> DataFrame:
+    """Every stored coin value that differs from the one its source document gives, as text.
+
+    Coins without a source document, or with one that a load would reject, give
+    no rows.  Values compare by value and exactly: NULL differs from '', and
+    case, accents and spaces count.
+    """
+    def pair(c: str) -> Column:
+        stored, source = F.col("stored")[c], F.col(c)
+        texts = F.struct(
+            F.lit(c).alias("column_name"), stored.cast("string").alias("stored_value"), source.cast("string").alias("source_value")
+        )
+        return F.when(~stored.eqNullSafe(source), texts)
+
+    return accepted(read_sources(coins)).select(
+        "stored.id", "stored.api_id", F.inline(F.array_compact(F.array(*map(pair, SHARED_COLUMNS))))
+    )

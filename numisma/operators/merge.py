@@ -20,7 +20,7 @@ from numisma import schema as S
 from numisma.functions.collation import ci, ci_lookup
 from numisma.operators import documents as D
 from numisma.operators.edits import max_id
-from numisma.operators.ordering import first_by, last_by, number_rows
+from numisma.operators.ordering import first_by, number_rows
 
 
 def _now(now: dt.datetime | None) -> dt.datetime:
@@ -94,57 +94,6 @@ def upsert_issuers(issuers: DataFrame, staged: DataFrame, now: dt.datetime | Non
     return kept.unionByName(inserted)
 
 
-# ---------------------------------------------------------------- mints
-
-def upsert_mints(mints: DataFrame, entries: DataFrame, now: dt.datetime | None = None, order=None) -> DataFrame:
-    """Merge document mint entries into the mints table; adds a ``status`` column.
-
-    Entries with an id match api_mint_id exactly; the last such entry sets the
-    name and an unknown id is inserted once.  Entries without an id match any
-    mint of the result (stored or inserted here) by name ignoring case and
-    accents; names matching none insert one mint with a NULL api_mint_id.
-    """
-    order = (order or D.LOAD_ORDER) + ["position"]
-    with_id = entries.where(F.col("mint_api_id").isNotNull())
-    last_names = last_by(with_id, ["mint_api_id"], order, ["mint_name"], prefix="last_")
-    first_seen = first_by(with_id, ["mint_api_id"], order, [], prefix="first_")
-    id_updates = last_names.join(first_seen, "mint_api_id")
-    stored = mints.join(
-        id_updates.select(F.col("mint_api_id").alias("api_mint_id"), F.col("last_mint_name").alias("_name"), F.lit(True).alias("_hit")),
-        "api_mint_id",
-        "left",
-    )
-    kept = stored.select(
-        "id", "api_mint_id",
-        F.when(F.col("_hit"), F.col("_name")).otherwise(F.col("name")).alias("name"),
-        "created_at",
-        F.when(F.col("_hit"), "renamed").otherwise("untouched").alias("status"),
-    )
-    new_by_id = id_updates.join(
-        mints.where(F.col("api_mint_id").isNotNull()).select(F.col("api_mint_id").alias("mint_api_id")).distinct(),
-        "mint_api_id",
-        "left_anti",
-    ).select(
-        F.col("mint_api_id").alias("api_mint_id"), F.col("last_mint_name").alias("name"),
-        *[F.col("first_" + c).alias("_o" + str(i)) for i, c in enumerate(order)],
-    )
-    by_name = entries.where(F.col("mint_api_id").isNull()).withColumn("_k", ci("mint_name"))
-    first_named = first_by(by_name, ["_k"], order, ["mint_name"], prefix="first_")
-    known_names = kept.select(F.col("name").alias("_n")).unionByName(new_by_id.select(F.col("name").alias("_n")))
-    known_keys = known_names.select(ci("_n").alias("_k")).distinct()
-    new_by_name = first_named.join(known_keys, "_k", "left_anti").select(
-        F.lit(None).cast("string").alias("api_mint_id"), F.col("first_mint_name").alias("name"),
-        *[F.col("first_" + c).alias("_o" + str(i)) for i, c in enumerate(order)],
-    )
-    fresh = new_by_id.unionByName(new_by_name)
-    numbered = number_rows(fresh, [F.col("_o" + str(i)) for i in range(len(order))] + ["api_mint_id"], "id", start=max_id(mints))
-    inserted = numbered.select(
-        "id", "api_mint_id", "name",
-        F.lit(_now(now)).cast("timestamp_ntz").alias("created_at"), F.lit("inserted").alias("status"),
-    )
-    return kept.unionByName(inserted)
-
-
 # ---------------------------------------------------------------- coins
 
 
@@ -185,23 +134,18 @@ def upsert_coins(
     """
     order = order or D.LOAD_ORDER
     won = resolve_issuer_ids(D.winners(staged, order), issuers, staged)
-    data = [c for c in S.COIN_DATA_COLUMNS]
-    w = won.select(F.col("type_id").alias("api_id"), *[F.col(c).alias("_w_" + c) for c in data], F.lit(True).alias("_won"))
-    merged = coins.join(w, "api_id", "left")
-    kept = merged.select(
-        "id", "api_id",
+    data = S.COIN_DATA_COLUMNS
+    ids = new_ids if new_ids is not None else assign_coin_ids(staged, coins, order)
+    w = won.select(
+        F.col("type_id").alias("api_id"), *[F.col(c).alias("_w_" + c) for c in data], F.lit(True).alias("_won")
+    ).join(ids.select("api_id", F.col("id").alias("_new_id")), "api_id", "left")
+    inserted = F.col("id").isNull()
+    return coins.join(w, "api_id", "full").select(
+        F.coalesce("id", "_new_id").alias("id"), "api_id",
         *[F.when(F.col("_won"), F.col("_w_" + c)).otherwise(F.col(c)).cast(coins.schema[c].dataType).alias(c) for c in data],
-        "created_at",
-        F.when(F.col("_won"), "replaced").otherwise("untouched").alias("status"),
-    )
-    ids = (new_ids if new_ids is not None else assign_coin_ids(staged, coins, order)).select("api_id", "id")
-    inserted = w.join(ids, "api_id", "inner").select(
-        "id", "api_id",
-        *[F.col("_w_" + c).cast(coins.schema[c].dataType).alias(c) for c in data],
-        F.lit(_now(now)).cast("timestamp_ntz").alias("created_at"),
-        F.lit("inserted").alias("status"),
+        F.when(inserted, F.lit(_now(now)).cast("timestamp_ntz")).otherwise(F.col("created_at")).alias("created_at"),
+        F.when(inserted, "inserted").when(F.col("_won"), "replaced").otherwise("untouched").alias("status"),
     )
-    return kept.select(*inserted.columns).unionByName(inserted)
 
 
 # ---------------------------------------------------------------- links and audit

@@ -8,7 +8,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from numisma.functions.spans import register_span_function
 from numisma.operators import reports as R
 from numisma.sources.tables import read_catalog
 
@@ -82,3 +84,30 @@ def coins_of_issuer_present(spark: SparkSession, catalog_dir: str, codes: Sequen
 
 def coin_mint_details_present(spark: SparkSession, catalog_dir: str, api_ids: Sequence[int] | None = None) -> DataFrame:
     return R.coin_mint_details(read_catalog(spark, catalog_dir, ["coins", "issuers", "coin_mints", "mints"]), api_ids)
+
+
+def related_type_spans(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The year span of each related-type edge's coin beside that of the type it points to, by the SQL function."""
+    cat = read_catalog(spark, catalog_dir, ["coins", "related_types"])
+    register_span_function(cat["coins"])
+    edges = cat["related_types"].join(cat["coins"].select(F.col("id").alias("coin_id"), "api_id"), "coin_id", "left")
+    return spark.sql(
+        """
+        SELECT id, api_id, related_api_id,
+               fn_coin_span(api_id) AS year_span, fn_coin_span(related_api_id) AS related_year_span
+        FROM {edges}
+        """,
+        edges=edges,
+    )
+
+
+RELATED_TYPE_SPANS_SQL = """
+WITH spans AS (
+    SELECT api_id, max_year::INT - min_year::INT AS year_span
+    FROM coins QUALIFY row_number() OVER (PARTITION BY api_id ORDER BY id) = 1)
+SELECT r.id, c.api_id, r.related_api_id, a.year_span, b.year_span AS related_year_span
+FROM related_types r
+LEFT JOIN coins c ON c.id = r.coin_id
+LEFT JOIN spans a ON a.api_id = c.api_id
+LEFT JOIN spans b ON b.api_id = r.related_api_id
+"""

@@ -94,6 +94,14 @@ INPUT_TABLES: dict[str, T.StructType] = {
 
 ALL_TABLES: dict[str, T.StructType] = {**CATALOG_TABLES, **INPUT_TABLES}
 
+# What a column takes in a row that does not mention it; all others take NULL.
+DEFAULTS: dict[str, dict[str, int]] = {"coins": {"demonetized": 0}}
+
+# Columns that take the time of the insert in a row that does not mention them.
+STAMPED: dict[str, list[str]] = {
+    "issuers": ["created_at"], "mints": ["created_at"], "coins": ["created_at"], "coin_audit": ["action_time"],
+}
+
 # The 24 coin data columns a document overwrites on upsert (all but the
 # surrogate id, the natural key api_id and created_at).
 COIN_DATA_COLUMNS: list[str] = [

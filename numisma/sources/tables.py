@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from numisma import schema as S
+from numisma.session import new_run_dir
 
 COMPLETE_MARKER = "_CATALOG_COMPLETE"
 
@@ -105,3 +106,18 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 def reread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read back a table this run wrote, with the columns it was written with."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new folder of the shared work root and read it back.
+
+    Later stages then restart from the written table when an executor is lost.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def empty_catalog(spark: SparkSession) -> Catalog:
+    """All catalogue tables without rows."""
+    return Catalog({name: spark.createDataFrame([], sch) for name, sch in S.CATALOG_TABLES.items()})

@@ -55,6 +55,10 @@ VALUES = [
     ("1.0E30", None, "out_of_range"),
     ("0.0000005", decimal.Decimal("0.000001"), None),
     ("1e-7", decimal.Decimal("0.000000"), None),
+    ("0.0000004999999999999999999", decimal.Decimal("0.000000"), None),
+    ("99999999.9999990000000000000001", None, "out_of_range"),
+    ("99999999.9999990000000000000000", decimal.Decimal("99999999.999999"), None),
+    ("-12.5e-1", decimal.Decimal("-1.250000"), None),
     ("1/2", None, "unparsable"),
     ("NaN", None, "unparsable"),
     ("n/a", None, "unparsable"),
@@ -135,3 +139,15 @@ def test_numbers_as_plain_digits(spark):
 def test_truthiness(spark, body, truthy):
     row = spark.createDataFrame([(body,)], "b string").select(J.truthy(J.parse(F.col("b"))).alias("t")).first()
     assert row.t is truthy
+
+
+@pytest.mark.parametrize(
+    "text,want",
+    [
+        ("1.0E30", "1" + "0" * 30), ("1.5e3", "1500"), ("-1E-3", "-0.001"), ("12.25E1", "122.5"), ("0E5", "0"),
+        ("007", "007"), ("x", None), (None, None),
+    ],
+)
+def test_plain_digits(spark, text, want):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(J.plain_digits(F.col("t"))).first()[0] == want

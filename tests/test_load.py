@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
+import random
+import shutil
 import unicodedata
 
 import pyarrow.parquet as pq
 import pytest
 
 from numisma import schema as S
+from numisma.operators.mints import apply_mint_entries
 from numisma.plans import documents as P
 from numisma.plans import load as L
+from numisma.sources.tables import read_catalog, read_table
 from numisma.streaming import jobs as ST
 
 NOW = dt.datetime(2026, 6, 1, 12, 0, 0)
@@ -114,8 +119,6 @@ def test_load_equals_sequential_replay(spark, which, sf001, odd_dir):
 
 
 def test_second_load_changes_nothing(spark, sf0001, tmp_path):
-    from numisma.sources.tables import read_catalog, read_table
-
     first, cat = L.load(spark, read_catalog(spark, sf0001), read_table(spark, sf0001, "type_files"), NOW,
                         str(tmp_path / "first"))
     second, cat2 = L.load(spark, cat, read_table(spark, sf0001, "type_files"), NOW, str(tmp_path / "second"))
@@ -126,8 +129,6 @@ def test_second_load_changes_nothing(spark, sf0001, tmp_path):
 
 
 def test_audit_rows_equal_new_coins(spark, sf001, tmp_path):
-    from numisma.sources.tables import read_catalog, read_table
-
     before = read_catalog(spark, sf001)
     _, after = L.load(spark, before, read_table(spark, sf001, "type_files"), NOW, str(tmp_path / "c"))
     new_ids = {r.api_id for r in after["coins"].collect()} - {r.api_id for r in before["coins"].collect()}
@@ -137,32 +138,48 @@ def test_audit_rows_equal_new_coins(spark, sf001, tmp_path):
     assert len(ids) == len(set(ids))
 
 
-def test_stream_in_several_batches_equals_one_load(spark, sf0001, tmp_path):
-    """Landed files split over several drop files, taken one file per batch, give the one-shot result."""
-    src = tmp_path / "drops"
-    files = spark.read.parquet(os.path.join(sf0001, "type_files.parquet")).orderBy("landed_at", "path")
+def drops(spark, folder, target, n):
+    """The landed documents of ``folder`` in load order, as ``n`` Parquet files that are not in the source yet."""
+    files = spark.read.parquet(os.path.join(folder, "type_files.parquet")).orderBy("landed_at", "path")
     rows = files.collect()
-    step = (len(rows) + 3) // 4
-    for i in range(0, len(rows), step):
-        spark.createDataFrame(rows[i:i + step], files.schema).coalesce(1).write.parquet(str(src / f"drop{i:05d}"))
-    out = tmp_path / "out"
-    # Each drop folder is read as a file group; a folder source takes one part file per trigger.
-    import glob
-    import shutil
-
-    flat = tmp_path / "flat"
-    flat.mkdir()
-    for k, part in enumerate(sorted(glob.glob(str(src / "drop*" / "*.parquet")))):
-        shutil.copy(part, flat / f"part{k:05d}.parquet")
-        os.utime(flat / f"part{k:05d}.parquet", (1_000_000 + k, 1_000_000 + k))
-    final = ST.ingest_documents(spark, str(flat), sf0001, str(out / "versions"), str(out / "ckpt"), NOW, max_files=1)
-    from numisma.sources.tables import read_catalog
-
-    streamed = view_rows(L.catalog_view(read_catalog(spark, final)))
-    want = replay(spark, sf0001, order=("landed_at", "path"))
-    assert streamed == want
-    again = ST.ingest_documents(spark, str(flat), sf0001, str(out / "versions"), str(out / "ckpt"), NOW, max_files=1)
-    assert again == final
+    step = (len(rows) + n - 1) // n
+    for k, i in enumerate(range(0, len(rows), step)):
+        spark.createDataFrame(rows[i:i + step], files.schema).coalesce(1).write.parquet(str(target / f"d{k:03d}"))
+    return sorted(glob.glob(str(target / "d*" / "*.parquet")))
+
+
+def all_rows(cat):
+    return {name: sorted(map(tuple, cat[name].collect()), key=repr) for name in S.CATALOG_TABLES}
+
+
+@pytest.mark.parametrize("arrival", ["in order", "reversed"])
+def test_stream_gives_the_same_catalogue_in_any_order_of_arrival(spark, arrival, sf0001, tmp_path):
+    """Each drop arrives in its own run, so every run resumes; ids and audit rows agree with one load as well."""
+    parts = drops(spark, sf0001, tmp_path / "staging", 3)
+    source, out = tmp_path / "source", tmp_path / "out"
+    source.mkdir()
+    for k, part in enumerate(parts if arrival == "in order" else reversed(parts)):
+        shutil.copy(part, source / f"drop{k:05d}.parquet")
+        final = ST.ingest_documents(spark, str(source), sf0001, str(out / "versions"), str(out / "ckpt"), NOW)
+    assert final == ST.ingest_documents(spark, str(source), sf0001, str(out / "versions"), str(out / "ckpt"), NOW)
+    streamed = read_catalog(spark, final)
+    _, once = L.load(spark, read_catalog(spark, sf0001), read_table(spark, sf0001, "type_files"), NOW,
+                     str(tmp_path / "once"), ["landed_at", "path"])
+    assert all_rows(streamed) == all_rows(once)
+    assert view_rows(L.catalog_view(streamed)) == replay(spark, sf0001, order=("landed_at", "path"))
+
+
+def test_stream_batches_hold_few_documents_whatever_the_files(spark, sf0001, tmp_path):
+    """One file with all documents is applied in batches; old versions keep their documents but not their tables."""
+    out = tmp_path / "versions"
+    final = ST.ingest_documents(spark, os.path.join(sf0001, "type_files.parquet"), sf0001, str(out),
+                                str(tmp_path / "ckpt"), NOW, max_documents=12)
+    new = sorted(glob.glob(str(out / "v*" / "_work" / "new_documents.parquet")))
+    sizes = [spark.read.parquet(p).count() for p in new]
+    n = spark.read.parquet(os.path.join(sf0001, "type_files.parquet")).distinct().count()
+    assert sum(sizes) == n and max(sizes) == 12 and len(sizes) == -(-n // 12)
+    assert len(glob.glob(str(out / "v*" / "coins.parquet"))) == 5
+    assert view_rows(L.catalog_view(read_catalog(spark, final))) == replay(spark, sf0001, order=("landed_at", "path"))
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
@@ -179,37 +196,6 @@ def test_upsert_coin_statuses_agree_with_run_stats(spark, which, sf001, odd_dir)
     assert by_status.get("untouched", set()) == stored - by_status.get("replaced", set())
 
 
-def test_stream_resumes_after_restart(spark, sf0001, tmp_path):
-    """Files that arrive after a stop are picked up on restart; finished batches are not applied twice."""
-    import glob
-    import shutil
-
-    files = spark.read.parquet(os.path.join(sf0001, "type_files.parquet")).orderBy("landed_at", "path")
-    rows = files.collect()
-    step = (len(rows) + 3) // 4
-    staging = tmp_path / "staging"
-    for k, i in enumerate(range(0, len(rows), step)):
-        spark.createDataFrame(rows[i:i + step], files.schema).coalesce(1).write.parquet(str(staging / f"d{k}"))
-    parts = sorted(glob.glob(str(staging / "d*" / "*.parquet")))
-    src = tmp_path / "src"
-    src.mkdir()
-    out = tmp_path / "out"
-    for k, part in enumerate(parts[:2]):
-        shutil.copy(part, src / f"part{k:05d}.parquet")
-        os.utime(src / f"part{k:05d}.parquet", (1_000_000 + k, 1_000_000 + k))
-    ST.ingest_documents(spark, str(src), sf0001, str(out / "versions"), str(out / "ckpt"), NOW, max_files=1)
-    for k, part in enumerate(parts[2:], start=2):
-        shutil.copy(part, src / f"part{k:05d}.parquet")
-        os.utime(src / f"part{k:05d}.parquet", (1_000_000 + k, 1_000_000 + k))
-    final = ST.ingest_documents(spark, str(src), sf0001, str(out / "versions"), str(out / "ckpt"), NOW, max_files=1)
-    from numisma.sources.tables import read_catalog
-
-    cat = read_catalog(spark, final)
-    assert view_rows(L.catalog_view(cat)) == replay(spark, sf0001, order=("landed_at", "path"))
-    audit = [r.coin_api_id for r in cat["coin_audit"].collect() if r.action_time == NOW]
-    assert len(audit) == len(set(audit))
-
-
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_upsert_issuers_statuses(spark, which, sf001, odd_dir):
     """The last naming document sets name and wikidata_id; unmatched codes insert with their first spelling."""
@@ -242,48 +228,50 @@ def test_upsert_issuers_statuses(spark, which, sf001, odd_dir):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_upsert_mints_statuses(spark, which, sf001, odd_dir):
-    """Entries with an id rename or insert by id; name-only entries match the merged mints by name or insert once."""
+def test_upsert_mints_equals_sequential_entries(spark, which, sf001, odd_dir):
+    """Applying mint entries one at a time gives the same mints, ids and statuses."""
     folder = sf001 if which == "sf0.01" else odd_dir
-    stored = table(folder, "mints")
-    entries = sorted(P.explode_mints(spark, folder).collect(), key=lambda e: (e.path.encode(), e.landed_at, e.position))
-    by_id = {}
-    for e in entries:
-        if e.mint_api_id is not None:
-            by_id[e.mint_api_id] = e.mint_name
-    stored_ids = {m["api_mint_id"] for m in stored if m["api_mint_id"] is not None}
-    result = []
-    for m in stored:
-        if m["api_mint_id"] in by_id:
-            result.append((m["api_mint_id"], by_id[m["api_mint_id"]], "renamed"))
-        else:
-            result.append((m["api_mint_id"], m["name"], "untouched"))
-    for mid, name in by_id.items():
-        if mid not in stored_ids:
-            result.append((mid, name, "inserted"))
-    known = {ci(name) for _, name, _ in result}
-    for e in entries:
-        if e.mint_api_id is None and ci(e.mint_name) not in known:
-            known.add(ci(e.mint_name))
-            result.append((None, e.mint_name, "inserted"))
-    got = [(r.api_mint_id, r.name, r.status) for r in L.upsert_mints(spark, folder, NOW).collect()]
-    assert sorted(got, key=repr) == sorted(result, key=repr)
+    want, _ = mints_one_by_one(table(folder, "mints"), P.explode_mints(spark, folder).collect())
+    got = sorted(((r.api_mint_id, r.name, r.status) for r in L.upsert_mints(spark, folder, NOW).collect()), key=repr)
+    assert got == sorted(((m["api_mint_id"], m["name"], m["status"]) for m in want), key=repr)
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_upsert_mints_equals_sequential_entries(spark, which, sf001, odd_dir):
-    """Applying mint entries one at a time (names matched against mints existing at that moment) gives the same table."""
-    folder = sf001 if which == "sf0.01" else odd_dir
-    seq = [dict(m) for m in table(folder, "mints")]
-    entries = sorted(P.explode_mints(spark, folder).collect(), key=lambda e: (e.path.encode(), e.landed_at, e.position))
-    for e in entries:
+def mints_one_by_one(stored, entries):
+    """The merged mints, and the (type id, mint id) pairs of the entries, by applying each entry in turn."""
+    mints = [{**m, "status": "untouched"} for m in stored]
+    declared = set()
+    for e in sorted(entries, key=lambda e: (e.path.encode(), e.landed_at, e.position)):
         if e.mint_api_id is not None:
-            found = [m for m in seq if m["api_mint_id"] == e.mint_api_id]
+            found = [m for m in mints if m["api_mint_id"] == e.mint_api_id]
             for m in found:
                 m["name"] = e.mint_name
-            if not found:
-                seq.append({"api_mint_id": e.mint_api_id, "name": e.mint_name})
-        elif not any(ci(m["name"]) == ci(e.mint_name) for m in seq):
-            seq.append({"api_mint_id": None, "name": e.mint_name})
-    got = sorted(((r.api_mint_id, r.name) for r in L.upsert_mints(spark, folder, NOW).collect()), key=repr)
-    assert got == sorted(((m["api_mint_id"], m["name"]) for m in seq), key=repr)
+                m["status"] = "inserted" if m["status"] == "inserted" else "renamed"
+        else:
+            found = [m for m in mints if ci(m["name"]) == ci(e.mint_name)]
+        if not found:
+            found = [{"id": max([m["id"] for m in mints] + [0]) + 1, "api_mint_id": e.mint_api_id,
+                      "name": e.mint_name, "status": "inserted"}]
+            mints += found
+        declared.add((e.type_id, min(m["id"] for m in found)))
+    return mints, declared
+
+
+def test_names_stand_for_the_mint_that_bears_them_at_the_time(spark):
+    """Made-up entries that rename mints to and fro, while others name the mints without an id."""
+    draw = random.Random(5)
+    names = ["Ulm", "ULM", "Úlm", "Köln", "koln", "Trier", "Trier "]
+    stored = [(1, "10", "Ulm"), (2, None, "Trier"), (3, "11", "Köln"), (4, "12", "Bonn")]
+    at = dt.datetime(2026, 1, 1)
+    entries = [
+        (f"type_{draw.randrange(9)}.json", at + dt.timedelta(seconds=k), draw.randrange(3), draw.randrange(5),
+         draw.choice([None, None, "10", "11", "13", "14"]), draw.choice(names))
+        for k in range(120)
+    ]
+    mints = spark.createDataFrame([(*m, at) for m in stored], S.MINTS)
+    frame = spark.createDataFrame(
+        entries, "path string, landed_at timestamp, position int, type_id bigint, mint_api_id string, mint_name string")
+    merged, declared = apply_mint_entries(mints, frame, NOW)
+    want, pairs = mints_one_by_one([dict(zip(("id", "api_mint_id", "name"), m)) for m in stored], frame.collect())
+    assert sorted((r.id, r.api_mint_id, r.name, r.status) for r in merged.collect()) == sorted(
+        ((m["id"], m["api_mint_id"], m["name"], m["status"]) for m in want))
+    assert {tuple(r) for r in declared.select("type_id", "mint_id").collect()} == pairs
