@@ -26,9 +26,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from numisma.llm.components import components
 from numisma.llm.shingles import mixed, shingle_sets, text_slices
-from numisma.llm.storage import key_bitmap, saved
+from numisma.llm.storage import key_bitmap
+from numisma.operators.components import components
+from numisma.sources.tables import saved
 
 FREQUENT = 8
 PART_MEMBERS = 64

@@ -4,15 +4,28 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from numisma.llm import exact_search, line_dedup, ngram_join, piece_sampling, quality_rules, source_mix, toxicity, warc
+from numisma.llm import (
+    exact_search,
+    line_dedup,
+    ngram_join,
+    pattern_packing,
+    periodic_runs,
+    piece_sampling,
+    quality_rules,
+    reversed_search,
+    source_mix,
+    toxicity,
+    warc,
+)
 from numisma.llm.words import word_count
 from numisma.session import new_run_dir
 from numisma.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +88,36 @@ def sampled_document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(table_path(folder, "documents"))
     sampled = piece_sampling.sampled_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     return sampled.withColumn("checksum", F.xxhash64("pieces")).drop("pieces")
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs in short: their number, the one with most repeats, and digests of runs and rest."""
+
+    def more_repeats(a: Column, b: Column) -> Column:
+        repeats = b["length"] * a["period"] - a["length"] * b["period"]
+        first = F.when(repeats != 0, repeats).when(a["start"] != b["start"], a["start"] - b["start"])
+        return F.signum(first.otherwise(a["period"] - b["period"])).cast("int")
+
+    found = periodic_runs.find_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    text = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    best = found.withColumn("best", F.get(F.array_sort("runs", more_repeats), F.lit(0)))
+    return best.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(text, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    docs = spark.read.parquet(table_path(folder, "documents"))
+    return reversed_search.best_documents(docs, spark.read.parquet(table_path(folder, "benchmark")), k=20)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 2048; TOKENIZER_DIR names the tokenizer's folder."""
+    docs = spark.read.parquet(table_path(folder, "documents"))
+    pieces = pattern_packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    length = (F.octet_length("ids") / 4).cast("bigint")
+    return pattern_packing.pack(pieces.select("doc_id", "piece", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32")))

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from numisma.llm.components import components
-from numisma.llm.storage import saved
+from numisma.operators.components import components
 from numisma.operators.ordering import number_rows, running_total
+from numisma.sources.tables import saved
 
 QUOTE = re.compile(r"^((?:[ \t]*>)*)[ \t]?(.*)$", re.DOTALL)
 

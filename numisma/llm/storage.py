@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared work folder, and bounded bitmaps over long keys."""
+"""Bounded bitmaps over long keys."""
 
 from __future__ import annotations
 
@@ -6,21 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from numisma.session import new_run_dir
-
 BITMAP_BITS = 1 << 23
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to a new folder of the shared work root and read it back.
-
-    Later stages then restart from the written table when an executor is lost.
-    """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def key_bitmap(keys: DataFrame, column: str, bits: int = BITMAP_BITS) -> np.ndarray:
     """A bitmap of ``bits`` bits that has the bit of every value of the long ``column`` set.
 
