@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-BATCH_BYTES = 1 << 25
+BATCH_BYTES = 1 << 23
 
 
 @dataclass

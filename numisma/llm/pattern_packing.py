@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,6 +27,10 @@ from numisma.sources.tables import saved
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
+IDS = pa.list_(pa.uint32())
+#: Stretches given to the tokenizer together; its results take far more memory than the ids.
+ENCODED_AT_ONCE = 4096
+REMEMBERED_BYTES = 1 << 26
 FIT_STEPS = 200
 LENGTH_WEIGHT = 1
 #: Part of the fitted repeats that is used, so that pieces of all lengths are left to fill the other sequences.
@@ -35,41 +40,76 @@ FIT_SHARE = 0.5
 # ---------------------------------------------------------------- tokens
 
 
+_BYTES = np.arange(256)
+_ALNUM = np.array([b < 0x80 and chr(b).isalnum() for b in range(256)])
+_SYMBOL = (_BYTES > 0x20) & (_BYTES < 0x7F) & ~_ALNUM
+#: First bytes of the characters beyond ASCII among which there is white space.
+_MAYBE_SPACE = np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+
+
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts start, and the spaces between two visible characters.
+    """Places where the tokenizer starts a token whatever stands further away, and where texts start.
 
-    The tokenizer starts a token at such a space whatever stands around it.
+    These are a space or line break between two visible characters, the
+    character after such a line break, and a symbol after a letter or digit.
     Characters that might be white space beyond ASCII count as not visible.
     """
-    spaces = np.flatnonzero(data == 0x20)
-    spaces = spaces[(spaces > 2) & (spaces < len(data) - 1)]
-    before, after = data[spaces - 1], data[spaces + 1]
-    odd_lead = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-    visible = (before > 0x20) & (after > 0x20) & ~odd_lead[after]
-    visible &= (before < 0x80) | ~(odd_lead[data[spaces - 2]] | odd_lead[data[spaces - 3]])
-    cuts = np.sort(np.concatenate([offsets, spaces[visible]]), kind="stable")
+    gaps = np.flatnonzero((data == 0x20) | (data == 0x0A))
+    gaps = gaps[(gaps > 2) & (gaps < len(data) - 1)]
+    before, after = data[gaps - 1], data[gaps + 1]
+    visible = (before > 0x20) & (after > 0x20) & ~_MAYBE_SPACE[after]
+    visible &= (before < 0x80) | ~(_MAYBE_SPACE[data[gaps - 2]] | _MAYBE_SPACE[data[gaps - 3]])
+    gaps = gaps[visible]
+    symbols = np.flatnonzero(_ALNUM[data[:-1]] & _SYMBOL[data[1:]]) + 1
+    cuts = np.sort(np.concatenate([offsets, gaps, gaps[data[gaps] == 0x0A] + 1, symbols]), kind="stable")
     return cuts[np.concatenate([[True], np.diff(cuts) > 0])]
 
 
-@functools.lru_cache(maxsize=1)
-def _tokenizer(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+class StretchEncoder:
+    """A tokenizer that remembers the ids of stretches it has seen, up to ``REMEMBERED_BYTES``."""
 
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self._forget()
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in one array, each text's followed by an end mark, and where each text's ids start.
+    def _forget(self) -> None:
+        self.seen, self.ids = pa.array([], pa.binary()), pa.array([], IDS)
 
-    A distinct stretch between two cuts is encoded once, however often it occurs.
-    """
+    def _tokens(self, stretches: pa.BinaryArray) -> list[pa.ListArray]:
+        parts = []
+        for at in range(0, len(stretches), ENCODED_AT_ONCE):
+            texts = stretches.slice(at, ENCODED_AT_ONCE).cast(pa.string()).to_pylist()
+            parts.append(pa.array([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)], IDS))
+        return parts
+
+    def encode(self, distinct: pa.BinaryArray) -> np.ndarray:
+        """Where each stretch's ids are in ``ids``."""
+        if self.seen.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        place = pc.index_in(distinct, value_set=self.seen)
+        new = distinct.filter(place.is_null())
+        place = place.fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        place[place < 0] = len(self.seen) + np.arange(len(new))
+        self.ids = pa.concat_arrays([self.ids, *self._tokens(new)])
+        self.seen = pa.concat_arrays([self.seen, new])
+        return place
+
+
+@functools.lru_cache(maxsize=1)
+def encoder(path: str) -> StretchEncoder:
+    return StretchEncoder(path)
+
+
+def encode_texts(encoder: StretchEncoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in one array, each text's followed by an end mark, and where each text's ids start."""
     data, offsets = column_bytes(texts)
     cuts = _safe_cuts(data, offsets)
     codes, distinct = coded(data, cuts)
-    encoded = [e.ids for e in tokenizer.encode_batch(distinct.cast(pa.string()).to_pylist(), add_special_tokens=False)]
-    stretches = pa.array([*encoded, [END_OF_DOCUMENT]], pa.list_(pa.uint32()))
+    place = encoder.encode(distinct)
     ends = np.searchsorted(cuts, offsets[1:])
-    codes = np.insert(codes, ends, len(encoded))
+    codes = np.insert(place[codes], ends, len(encoder.ids))
+    stretches = pa.concat_arrays([encoder.ids, pa.array([[END_OF_DOCUMENT]], IDS)])
     sizes = stretches.value_lengths().to_numpy()
     starts = np.concatenate([[0], np.cumsum(sizes[codes])])
     ids = stretches.take(pa.array(codes)).flatten().to_numpy()
@@ -87,9 +127,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_file)
         for batch in slices(batches, "_text"):
-            ids, first = encode_texts(tokenizer, batch.column("_text"))
+            ids, first = encode_texts(encoder(tokenizer_file), batch.column("_text"))
             lengths = np.diff(first)
             pieces = -(-lengths // capacity)
             row = np.repeat(np.arange(len(batch)), pieces)
