@@ -240,10 +240,17 @@ def near_duplicate_groups(
 
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without those that have a near duplicate with a smaller id; columns stay as they are.
+    """One document of each group of near duplicates, the one with the lowest id; columns stay as they are.
 
-    Rows with a NULL id, and documents without words, are kept.
+    Rows that share an id, or have none, are compared each by its own text; one
+    without an id stays only if its whole group has none.  Rows that repeat both
+    id and text count once.  Documents without words are kept.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col)
-    later = groups.where(F.col(id_col) > F.col("component_id")).select(id_col).distinct()
-    return docs.join(later, id_col, "left_anti").select(docs.columns)
+    keyed = docs.withColumn("_row", F.xxhash64(id_col, text_col))
+    groups = near_duplicate_groups(keyed, "_row", text_col).distinct()
+    rows = keyed.select("_row", F.col(id_col).alias("_id")).distinct().join(groups, "_row")
+    lowest = F.min(F.struct(F.col("_id").isNull(), "_id", "_row"))
+    first = rows.where("n_shingles > 0").groupBy("component_id").agg(lowest.alias("first")).select("first._row", "first._id")
+    stay = saved(first.union(rows.where("n_shingles = 0").select("_row", "_id")), "one-per-group")
+    same = (keyed["_row"] == stay["_row"]) & keyed[id_col].eqNullSafe(stay["_id"])
+    return keyed.join(stay, same, "left_semi").dropDuplicates(["_row", id_col]).select(docs.columns)

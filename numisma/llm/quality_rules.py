@@ -145,6 +145,11 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_good_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that the rules keep, with their columns as they are; rows with a NULL id stay."""
-    rejected = judge_documents(docs, id_col, text_col).where("not kept").select(id_col)
-    return docs.join(rejected, id_col, "left_anti").select(docs.columns)
+    """The documents that the rules keep, with their columns as they are.
+
+    Rows that share an id, or have none, are judged each by its own text.
+    """
+    row = F.struct(F.col(id_col), F.xxhash64(text_col), F.col("lang"), F.col("source"))
+    keyed = docs.withColumn("_row", row)
+    rejected = judge_documents(keyed, "_row", text_col).where("not kept").select("_row")
+    return keyed.join(rejected, "_row", "left_anti").select(docs.columns)

@@ -69,14 +69,17 @@ def mix_sources(
 
     Documents that are not taken have one row with a NULL shard.  ``position`` is
     a random order within the shard.  A NULL source is a source of its own, the
-    last; a NULL size counts as 0, and a source without any size is not taken.
+    last; a NULL size counts as 0, and a source without any size is not taken,
+    but keeps its place among the weights.  Columns of ``docs`` that are named like
+    an added one are replaced.
     Rows that repeat an id are taken together.  The number of rows that reach the
     driver is the number of sources; everything per block stays distributed.
     """
+    docs = docs.drop("source_size", "target", "shard", "position")
     block = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(BLOCKS)).alias("_block")
     size = F.coalesce(F.sum(size_col), F.lit(0)).cast("bigint")
     placed = docs.withColumns({"_block": block, "_source": F.col(source_col)})
-    blocks = saved(placed.groupBy("_source", "_block").agg(size.alias("words")).where("words > 0"), "blocks")
+    blocks = saved(placed.groupBy("_source", "_block").agg(size.alias("words")), "blocks")
 
     sources = blocks.groupBy("_source").agg(F.sum("words").alias("source_size")).toPandas()
     sources["key"] = sources["_source"].map(lambda s: (s is None, (s or "").encode("utf-8")))
@@ -93,13 +96,13 @@ def mix_sources(
     passes = F.floor(F.col("target") / F.col("source_size"))
     rest = F.col("target") - passes * F.col("source_size")
     taken = (
-        blocks.join(named, same("_source", "_s"))
+        blocks.where("words > 0").join(named, same("_source", "_s"))
         .withColumn("times", (passes + F.when(below + F.col("words") / 2 <= rest, 1).otherwise(0)).cast("int"))
         .select("_source", "_block", "times")
         .where("times > 0")
     )
-    copies = taken.select("_source", "_block", F.explode(F.sequence(F.lit(1), "times")).alias("copy"))
-    deal = Window.partitionBy("_source").orderBy(F.xxhash64(F.lit(seed + 2), "_block", "copy"), "_block", "copy")
+    copies = taken.select("_source", "_block", F.explode(F.sequence(F.lit(1), "times")).alias("_copy"))
+    deal = Window.partitionBy("_source").orderBy(F.xxhash64(F.lit(seed + 2), "_block", "_copy"), "_block", "_copy")
     dealt = saved(copies.withColumn("place", F.row_number().over(deal)), "dealt")
 
     counts = {r["_source"]: r["count"] for r in dealt.groupBy("_source").count().collect()}
@@ -112,12 +115,12 @@ def mix_sources(
     )
     shard = F.size(F.filter("ends", lambda e: e < F.col("place")))
     sharded = dealt.join(cuts, same("_source", "_s")).select(
-        F.col("_source").alias("_s"), F.col("_block").alias("_b"), "copy", shard.alias("shard")
+        F.col("_source").alias("_s"), F.col("_block").alias("_b"), "_copy", shard.alias("shard")
     )
     return (
         placed.join(sharded, same("_source", "_s") & (F.col("_block") == F.col("_b")), "left")
         .drop("_s", "_b")
         .join(F.broadcast(named), same("_source", "_s"), "left")
-        .withColumn("position", F.xxhash64(F.lit(seed + 3), F.col(id_col), "copy"))
+        .withColumn("position", F.xxhash64(F.lit(seed + 3), F.col(id_col), "_copy"))
         .select(*docs.columns, "source_size", "target", "shard", "position")
     )

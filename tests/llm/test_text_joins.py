@@ -114,6 +114,25 @@ def test_quality_measures(spark):
     assert {r.doc_id for r in quality_rules.keep_good_documents(docs).collect()} == set(range(30))
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    """Made-up rows: good and short texts, unique ones and near copies, under the same ids and under none."""
+    a, b, c = (" ".join(f"{w}{(i * 31 + i * i) % 89}" for i in range(60)) for w in ("red", "blue", "green"))
+    schema = "doc_id bigint, text string, lang string, source string"
+    rows = [(1, a, "en", "s"), (1, "short", "en", "s"), (None, b, "en", None), (None, "tiny", "en", None), (2, None, None, None)]
+    kept = quality_rules.keep_good_documents(spark.createDataFrame(rows, schema))
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, a), (None, b)}
+    rows = [(5, a), (3, a + " end"), (5, b), (None, c), (None, c + " end"), (None, b), (7, c), (7, c), (8, None), (9, " ")]
+    kept = ngram_join.one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, a + " end"), (5, b), (7, c), (8, None), (9, " ")], key=str)
+
+
+def test_a_source_without_words_keeps_its_weight(spark):
+    rows = [(i, "abc"[i % 3], 0 if i % 3 == 0 else 10, 1, 2) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint, target int, copy int")
+    targets = {r.source: r.target for r in source_mix.mix_sources(docs).select("source", "target").distinct().collect()}
+    assert targets["a"] == 0 and abs(targets["b"] - 2 * targets["c"]) < 1e-6
+
+
 def test_source_targets():
     assert source_mix.source_targets([100, 100, 100]) == [187.5, 75.0, 37.5]
     assert source_mix.source_targets([10, 190]) == [30.0, 170.0]
