@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from numisma.functions import json_values as J
-from numisma.operators.ordering import rank_within, running_total
+from numisma.operators.ordering import number_rows, rank_within, running_total
 
 SEARCH_KINDS = ["count", "page", "fallback"]
 POOL_KINDS = ["page", "fallback"]
@@ -443,6 +443,5 @@ def run_stats(responses: DataFrame, type_files: DataFrame) -> DataFrame:
 
 def sample_ids(ids: DataFrame, n: int, seed: int = 0) -> DataFrame:
     """Exactly min(n, rows) distinct ids drawn uniformly without replacement, numbered 1..m by draw."""
-    ranked = ids.select("type_id").distinct().orderBy(_draw(seed, "type_id"), "type_id").limit(n)
-    w = Window.orderBy(_draw(seed + 1, "type_id"), "type_id")
-    return ranked.withColumn("draw", F.row_number().over(w).cast("bigint")).select("type_id", "draw")
+    drawn = number_rows(ids.select("type_id").distinct(), [_draw(seed, "type_id"), "type_id"], "_place").where(F.col("_place") <= n)
+    return number_rows(drawn.drop("_place"), [_draw(seed + 1, "type_id"), "type_id"], "draw").select("type_id", "draw")
