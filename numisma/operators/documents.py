@@ -116,6 +116,7 @@ def _fields(parsed: DataFrame) -> DataFrame:
         J.get(v, "$.demonetization.is_demonetized").alias("_flag"),
         J.get(v, "$.tags", "array<string>").alias("_tags"),
         _mint_entries(v).alias("mints"),
+        F.transform(J.get(v, "$.related_types", "array<variant>"), lambda e: J.strict_id(J.get(e, "$.id"))).alias("related"),
     )
 
 
@@ -170,6 +171,12 @@ def stage_documents(type_files: DataFrame) -> DataFrame:
     return _typed(_parsed_once(type_files), STAGED_COLUMNS)
 
 
+def declared_relations(type_files: DataFrame) -> DataFrame:
+    """(type_id, related_api_id) for each valid type id that an accepted document lists as related, repeats included."""
+    staged = _typed(_parsed_once(type_files), ["reason", "type_id", "related"])
+    return accepted(staged).select("type_id", F.explode("related").alias("related_api_id")).where("related_api_id is not null")
+
+
 def read_sources(coins: DataFrame) -> DataFrame:
     """Each coin with a source document, beside what ``stage_documents`` reads in it.
 
@@ -320,3 +327,21 @@ def edited_values(coins: DataFrame) -> DataFrame:
     return accepted(read_sources(coins)).select(
         "stored.id", "stored.api_id", F.inline(F.array_compact(F.array(*map(pair, SHARED_COLUMNS))))
     )
+
+
+def keep_edits(merged: DataFrame, stored: DataFrame) -> DataFrame:
+    """Merged coins in which a replaced coin keeps every value that had been edited.
+
+    A value counts as edited when it differed from the coin's source document
+    before the merge, even if the new document agrees with neither.
+    """
+    def edit(c: str) -> Column:
+        return F.when(~F.col("stored")[c].eqNullSafe(F.col(c)), F.struct(F.col("stored")[c].alias("value"))).alias("_" + c)
+
+    edits = accepted(read_sources(stored)).select("stored.id", *map(edit, SHARED_COLUMNS))
+    edits = edits.where(_any([F.col("_" + c).isNotNull() for c in SHARED_COLUMNS]))
+    kept = {
+        c: F.when((F.col("status") == "replaced") & F.col("_" + c).isNotNull(), F.col("_" + c)["value"]).otherwise(F.col(c))
+        for c in SHARED_COLUMNS
+    }
+    return merged.join(edits, "id", "left").withColumns(kept).select(merged.columns)

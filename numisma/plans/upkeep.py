@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from numisma.operators import components, documents, mints, quality
+from numisma.operators.edits import max_id
+from numisma.operators.merge import candidate_links
+from numisma.operators.ordering import number_rows
 from numisma.operators.repairs import repair
+from numisma.plans.documents import staged_once
 from numisma.plans.edits import write_changed
-from numisma.sources.tables import Catalog, read_catalog, read_table, reread, write_table
+from numisma.sources.tables import Catalog, read_catalog, read_table, reread, saved, write_table
 
 
 def repair_catalog(spark: SparkSession, catalog_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,3 +91,76 @@ def related_type_groups(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def edits_against_source(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Every stored coin value that a reload of the coin's source document would change."""
     return documents.edited_values(read_table(spark, catalog_dir, "coins"))
+
+
+def load_related_types(spark: SparkSession, catalog_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the related-type edges that landed documents declare and the catalogue lacks; the added pairs."""
+    cat = read_catalog(spark, catalog_dir, ["coins", "related_types"])
+    declared = saved(documents.declared_relations(read_table(spark, catalog_dir, "type_files")).distinct(), "declared_relations")
+    coins = cat["coins"].select(F.col("id").alias("coin_id"), F.col("api_id").alias("type_id"))
+    pairs = ["coin_id", "related_api_id"]
+    new = declared.join(coins, "type_id").select(pairs).distinct().join(cat["related_types"], pairs, "left_anti")
+    numbered = number_rows(new, pairs, "id", start=max_id(cat["related_types"])).withColumn("note", F.lit(None).cast("string"))
+    folder = write_changed(spark, "load_related_types", {"new_edges": numbered}, out_dir)
+    added = reread(spark, folder, "new_edges")
+    write_table(cat["related_types"].unionByName(added), folder, "related_types")
+    known = coins.select(F.col("type_id").alias("related_api_id"), F.lit(True).alias("known")).distinct()
+    return added.join(known, "related_api_id", "left").select(*pairs, F.coalesce("known", F.lit(False)).alias("in_catalog"))
+
+
+def sync_mint_links(spark: SparkSession, catalog_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Make each coin's mint links those of its type's current document; the pairs added and removed.
+
+    Coins whose type has no document keep their links.
+    """
+    cat = read_catalog(spark, catalog_dir, ["coins", "mints", "coin_mints"])
+    staged = staged_once(spark, catalog_dir, "sync_mint_links")
+    current = documents.latest_per_type(staged).drop("files")
+    entries = documents.mint_entries(staged).join(current, ["type_id", "path", "landed_at"])
+    declared = candidate_links(entries, cat["coins"], cat["mints"]).distinct().withColumn("declared", F.lit(True))
+    described = cat["coins"].join(current.select(F.col("type_id").alias("api_id")), "api_id", "left_semi").select(F.col("id").alias("coin_id"))
+    stored = cat["coin_mints"].join(described, "coin_id", "left_semi").groupBy("coin_id", "mint_id").agg(F.count("*").alias("copies"))
+    changes = stored.join(declared, ["coin_id", "mint_id"], "full").where("copies is null or declared is null").select(
+        "coin_id", "mint_id",
+        F.when(F.col("declared"), "added").otherwise("removed").alias("action"),
+        F.coalesce("copies", F.lit(1)).cast("bigint").alias("copies"),
+    )
+    folder = write_changed(spark, "sync_mint_links", {"changed_links": changes}, out_dir)
+    changes = reread(spark, folder, "changed_links")
+    kept = cat["coin_mints"].join(changes.where("action = 'removed'"), ["coin_id", "mint_id"], "left_anti")
+    write_table(kept.unionByName(changes.where("action = 'added'").select("coin_id", "mint_id")), folder, "coin_mints")
+    return changes
+
+
+def reconcile_audit(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Each type id of the coins or of the log of inserts: whether both know it, and its last logged title."""
+    cat = read_catalog(spark, catalog_dir, ["coins", "coin_audit"])
+    newest = F.max(F.struct("action_time", "id", "notes"))
+    entries = cat["coin_audit"].where("action = 'INSERT' and coin_api_id is not null").groupBy(
+        F.col("coin_api_id").alias("type_id")
+    ).agg(F.count("*").alias("entries"), newest.alias("newest"))
+    coins = cat["coins"].groupBy(F.col("api_id").alias("type_id")).agg(F.min(F.struct("id", "title")).alias("coin"))
+    prefix = "Inserted coin "
+    notes = F.col("newest.notes")
+    state = F.when(F.col("coin").isNull(), "deleted").when(F.col("newest").isNull(), "unlogged").otherwise("logged")
+    return entries.join(coins, "type_id", "full").select(
+        "type_id", state.alias("state"), F.coalesce("entries", F.lit(0)).alias("entries"),
+        F.col("newest.action_time").alias("last_inserted"),
+        F.when(notes.startswith(prefix), F.substring(notes, len(prefix) + 1, 2**31 - 1)).alias("logged_title"),
+        F.col("coin.title").alias("title"),
+    )
+
+
+RECONCILE_AUDIT_SQL = """
+WITH entries AS (
+    SELECT *, count(*) OVER (PARTITION BY coin_api_id) AS entries,
+           row_number() OVER (PARTITION BY coin_api_id ORDER BY action_time DESC NULLS LAST, id DESC) AS age
+    FROM coin_audit WHERE action = 'INSERT' AND coin_api_id IS NOT NULL),
+newest AS (SELECT * FROM entries WHERE age = 1),
+first_coins AS (SELECT * FROM coins QUALIFY row_number() OVER (PARTITION BY api_id ORDER BY id) = 1)
+SELECT coalesce(c.api_id, e.coin_api_id) AS type_id,
+       CASE WHEN c.api_id IS NULL THEN 'deleted' WHEN e.id IS NULL THEN 'unlogged' ELSE 'logged' END AS state,
+       coalesce(e.entries, 0) AS entries, e.action_time AS last_inserted,
+       CASE WHEN starts_with(e.notes, 'Inserted coin ') THEN substr(e.notes, 15) END AS logged_title, c.title
+FROM first_coins c FULL JOIN newest e ON e.coin_api_id = c.api_id
+"""

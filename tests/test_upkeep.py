@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from numisma.operators import components
 from numisma.operators import documents as D
-from numisma.plans import upkeep
+from numisma.plans import documents, upkeep
 from numisma.sources.tables import from_values, read_catalog, read_table
 
 
@@ -104,3 +105,41 @@ def test_edits_compare_by_value(spark):
             "raw_json": document}
     got = {tuple(r) for r in D.edited_values(from_values(spark, "coins", [coin, {"id": 2, "raw_json": "{"}, {"id": 3}])).collect()}
     assert got == {(1, 5, "title", None, ""), (1, 5, "tags", "A", "a")}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_declared_relations_are_added_once(spark, which, sf001, odd_dir, tmp_path):
+    folder = sf001 if which == "sf0.01" else odd_dir
+    coins = read_table(spark, folder, "coins").select("id", "api_id").collect()
+    stored = {(r.coin_id, r.related_api_id) for r in read_table(spark, folder, "related_types").collect()}
+    want = set()
+    for document in D.flatten(D.stage_documents(read_table(spark, folder, "type_files"))).select("type_id", "raw_json").collect():
+        for entry in json.loads(document.raw_json).get("related_types") or []:
+            i = entry.get("id")
+            if (isinstance(i, int) and not isinstance(i, bool)) or (isinstance(i, str) and i.isascii() and i.isdigit()):
+                want |= {(c.id, int(i)) for c in coins if c.api_id == document.type_id and 0 <= int(i) < 2**32}
+    types = {c.api_id for c in coins}
+    got = [tuple(r) for r in upkeep.load_related_types(spark, folder, str(tmp_path / "new")).collect()]
+    assert want - stored and sorted(got) == sorted((c, t, t in types) for c, t in want - stored)
+    ids = [r.id for r in read_table(spark, str(tmp_path / "new"), "related_types").collect()]
+    assert len(ids) == len(set(ids)) == len(got) + read_table(spark, folder, "related_types").count()
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_links_follow_the_current_document(spark, which, sf001, odd_dir, tmp_path):
+    folder = sf001 if which == "sf0.01" else odd_dir
+    changes = upkeep.sync_mint_links(spark, folder, str(tmp_path / "new")).collect()
+    current = {r.type_id: (r.path, r.landed_at) for r in documents.latest_document_per_type(spark, folder).collect()}
+    declared = {}
+    for r in documents.resolve_mint_refs(spark, folder).collect():
+        declared.setdefault((r.path, r.landed_at), set()).add(r.mint_id)
+    coins = {r.id: r.api_id for r in read_table(spark, folder, "coins").collect()}
+    before = [tuple(r) for r in read_table(spark, folder, "coin_mints").collect()]
+    after = [tuple(r) for r in read_table(spark, str(tmp_path / "new"), "coin_mints").collect()]
+    for coin, api_id in coins.items():
+        if api_id in current:
+            assert {m for c, m in after if c == coin} == declared.get(current[api_id], set()) - {None}
+    untouched = lambda pairs: sorted(p for p in pairs if coins.get(p[0]) not in current)
+    assert untouched(before) == untouched(after)
+    assert {r.action for r in changes} == {"added", "removed"}
+    assert len(after) == len(before) + sum(1 if r.action == "added" else -r.copies for r in changes)
