@@ -67,7 +67,10 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20) -> D
     length = F.size("vector").alias("length")
     block = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
     query_block = F.pmod(F.xxhash64("vec_id"), F.lit(query_parts)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def every(n):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
     left = queries.select("vec_id", "vector", length, query_block.alias("qb"), every(parts).alias("vb"))
     right = vectors.select("vec_id", "vector", length, block.alias("vb"), every(query_parts).alias("qb"))
 

@@ -90,7 +90,10 @@ def sketch_quartiles(sketches: DataFrame, keys: list[str]) -> DataFrame:
     ranked = sketches.select(
         *keys, middle.alias("v"), F.sum("count").over(up).alias("below"), F.sum("count").over(whole).alias("total")
     )
-    quartile = lambda i: F.min(F.when(4 * F.col("below") >= i * F.col("total"), F.col("v")))
+
+    def quartile(i):
+        return F.min(F.when(4 * F.col("below") >= i * F.col("total"), F.col("v")))
+
     return ranked.groupBy(*keys).agg(F.max("total").alias("total"), *[quartile(i).alias(f"q{i}") for i in (1, 2, 3)])
 
 

@@ -89,7 +89,9 @@ def mix_sources(
     rows = list(sources[["_source", "source_size", "target"]].itertuples(index=False, name=None))
     targets = docs.sparkSession.createDataFrame(rows, schema)
 
-    same = lambda a, b: F.col(a).eqNullSafe(F.col(b))
+    def same(a, b):
+        return F.col(a).eqNullSafe(F.col(b))
+
     order = Window.partitionBy("_source").orderBy(F.xxhash64(F.lit(seed + 1), "_block"), "_block")
     below = F.sum("words").over(order) - F.col("words")
     named = targets.withColumnRenamed("_source", "_s")
