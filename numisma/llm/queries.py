@@ -78,7 +78,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(table_path(folder, "documents"))
     labels = spark.read.parquet(table_path(folder, "labels"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    model = toxicity.train(docs.join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.train(docs, labels.where(~held_out))
     scored = toxicity.score(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -21,6 +21,7 @@ from numisma.sources.tables import saved
 GRAMS = (4, 6)
 BUCKETS = 1 << 20
 SAMPLE_PER_LABEL = 3000
+SAMPLE_PARTS = 32
 LEAST_TEXTS = 5
 LEAST_RATIO = 1.5
 SLICE = 1 << 20
@@ -101,24 +102,33 @@ def _grams_of(rows: DataFrame, ratio: np.ndarray | None = None) -> DataFrame:
     return rows.mapInArrow(run, "toxic int, grams array<bigint>")
 
 
-def train(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL, seed: int = 11) -> dict:
-    """Fit on (doc_id, text, toxic), with ``per_label`` rows of each label at most, chosen by a hash of their id.
+def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL, seed: int = 11) -> dict:
+    """Fit on the (doc_id, text) rows that the (doc_id, toxic) rows of ``labels`` name.
 
-    Rows with a NULL label are ignored.  Without rows of both labels every score
-    is the share of toxic rows, 0 if there are none.
+    At most ``per_label`` texts of each label are used, chosen by a hash of their
+    id; only those are fetched.  The bias is then set back to the share of toxic
+    texts among all labelled ones, so scores do not depend on how many were drawn.
+    Rows with a NULL id or label are ignored, and repeated rows count once.
+    Without texts of both labels every score is the share of toxic ones, 0 if
+    there are none.
     """
-    rows = labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    version = F.xxhash64("text").alias("version")
+    marked = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    rows = saved(docs.select("doc_id", version).distinct().join(marked, "doc_id"), "labelled-ids")
     totals = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:
         return {"weight": np.zeros(BUCKETS), "bias": 0.0, "ratio": np.zeros(BUCKETS), "share": float(toxic > 0)}
-    order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "text"]
+    order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "version"]
     drawn = [rows.where(F.col("toxic") == label).orderBy(*order).limit(per_label) for label in (0, 1)]
-    sample = saved(drawn[0].union(drawn[1]).select("toxic", "text"), "labelled")
+    texts = docs.select("doc_id", "text", version).join(F.broadcast(drawn[0].union(drawn[1])), ["doc_id", "version"])
+    texts = texts.dropDuplicates(["doc_id", "version", "toxic"]).repartition(SAMPLE_PARTS, "doc_id", "version")
+    sample = saved(texts.select("toxic", "text"), "labelled")
     toxic_rows, clean_rows = min(toxic, per_label), min(clean, per_label)
     ratio = _log_count_ratios(saved(_grams_of(sample), "grams"), toxic_rows, clean_rows)
     fitted = _grams_of(sample, ratio).toPandas()
     weight, bias = _fit(fitted["grams"].to_list(), fitted["toxic"].to_numpy(float), ratio)
+    bias += float(np.log(toxic / clean) - np.log(toxic_rows / clean_rows))
     return {"weight": weight, "bias": bias, "ratio": ratio, "share": toxic / (toxic + clean)}
 
 

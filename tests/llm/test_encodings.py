@@ -59,15 +59,27 @@ def test_toxicity_on_held_out_texts(spark):
 
     rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
-    model = toxicity.train(table.where("doc_id < 300"))
+    marks = table.withColumn("quality", table.toxic)
+    docs = table.withColumn("toxic", table.text)  # an extra column whose name clashes
+    model = toxicity.train(docs.union(docs), marks.where("doc_id < 300"))
     held_out = table.where("doc_id >= 300").select("doc_id", "text").union(spark.createDataFrame([(999, None)], "a long, b string"))
     got = {r.doc_id: r.score for r in toxicity.score(held_out, model).collect()}
     assert all((got[i] >= 0.3) == (toxic == 1) for i, _, toxic in rows[300:])
     assert 0 <= got[999] < 0.3
-    unlabelled = toxicity.train(table.limit(0))
+    unlabelled = toxicity.train(docs, marks.limit(0))
     assert toxicity.score(table, unlabelled).where("score > 0.01").count() == 0
 
 
+def test_toxicity_does_not_depend_on_the_number_of_labels_used(spark):
+    draw = random.Random(5)
+    words = ["river", "stone", "walks", "green", "letter", "window"]
+    rows = [(i, " ".join([*draw.choices(words, k=12), "grumbleworth" if i % 10 == 0 else "cloud"]), int(i % 10 == 0)) for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")  # made-up texts and labels
+    undecided = spark.createDataFrame([(0, "river grumbleworth cloud")], "doc_id bigint, text string")
+    scores = [toxicity.score(undecided, toxicity.train(table, table, n)).first().score for n in (100, 1000)]
+    assert abs(scores[0] - scores[1]) < 0.1
+
+
 @needs_tokenizers
 def test_token_counts_follow_edits():
     encoding = token_counts.load_encoding(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
