@@ -68,7 +68,7 @@ def _log_count_ratios(grams: DataFrame, toxic: int, clean: int) -> np.ndarray:
     return out
 
 
-def _fit(grams: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, steps: int = 150) -> tuple[np.ndarray, float]:
+def _fit(grams: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, steps: int = 600) -> tuple[np.ndarray, float]:
     """Logistic regression with a small quadratic penalty, by gradient steps with momentum."""
     row = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
     gram = np.concatenate(grams).astype(np.int64)
