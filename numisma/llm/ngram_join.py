@@ -6,12 +6,13 @@ Texts with equal shingle sets form one class, and all later work is on classes:
    sets that are similar enough share a shingle of their prefixes.
 2. Each class is compared with the one class that shares most of its prefix.
    Those that match form groups of similar sets.
-3. The groups are the columns of a token-group matrix: each holds the union of
-   its members' shingles (in parts of a bounded number of members).  A class
-   that shares a prefix shingle with another group is compared with the union
-   first: its overlap with the union bounds its overlap with every member.
-4. Only groups whose bound reaches the threshold are opened and their members
-   compared one by one.
+3. The groups are the columns of a token-group matrix, whose rows are shingles
+   hashed to ``MATRIX_ROWS``: each column marks the union of its members'
+   shingles (in parts of a bounded number of members).  The rows that a class
+   marks and a column does not bound the class's overlap with every member.
+4. Only groups whose bound reaches the threshold are opened.  Their members are
+   compared by their own marks first, and whole sets are read for the pairs that
+   this leaves.
 
 The links found connect the same classes as all links would, because pairs that
 are already in one group are the only ones left out.
@@ -19,7 +20,7 @@ are already in one group are the only ones left out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ from numisma.sources.tables import saved
 
 FREQUENT = 8
 PART_MEMBERS = 64
+MATRIX_ROWS = 2048
 
 
 def _needed(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -46,8 +48,16 @@ def _fingerprint(tokens: np.ndarray) -> int:
     return int(mixed(np.array([total])).view(np.int64)[0])
 
 
+def _marks(sets: list[np.ndarray]) -> pa.Array:
+    """For each set the matrix rows of its shingles, one bit a row."""
+    marked = np.zeros((len(sets), MATRIX_ROWS), bool)
+    for row, tokens in zip(marked, sets, strict=True):
+        row[tokens & (MATRIX_ROWS - 1)] = True
+    return pa.array(list(np.packbits(marked, axis=1, bitorder="little").view(np.int64)), pa.list_(pa.int64()))
+
+
 def _signed_documents(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
-    """Per row: id, set size, class, and the shingles with the lowest hashes, from which prefixes mostly come."""
+    """Per row: id, set size, class, marks, and the shingles with the lowest hashes, from which prefixes mostly come."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,13 +70,14 @@ def _signed_documents(docs: DataFrame, id_col: str, text_col: str, words: int, p
                         batch.column(0).slice(at, len(texts)),
                         pa.array(n, pa.int64()),
                         pa.array([_fingerprint(s) for s in sets], pa.int64()),
+                        _marks(sets),
                         pa.array([s[:m] for s, m in zip(sets, most, strict=True)], pa.list_(pa.int64())),
                     ],
-                    names=["id", "n", "class", "low"],
+                    names=["id", "n", "class", "marks", "low"],
                 )
 
     return docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        run, "id bigint, n bigint, class bigint, low array<bigint>"
+        run, "id bigint, n bigint, class bigint, marks array<bigint>, low array<bigint>"
     )
 
 
@@ -146,6 +157,40 @@ def _can_match(percent: int) -> Column:
     return (seen + e_seen - 2 * F.count("*")) * (100 + percent) <= (n + e_n) * (100 - percent)
 
 
+def _marked_rows(a: str, b: str, combine: Callable[[Column, Column], Column]) -> Column:
+    """Number of matrix rows left when the marks of two columns are combined."""
+    counts = F.zip_with(a, b, lambda x, y: F.bit_count(combine(x, y)))
+    return F.aggregate(counts, F.lit(0), lambda total, n: total + n)
+
+
+def _similar_pairs(
+    docs: DataFrame, pairs: DataFrame, classes: DataFrame, text_col: str, words: int, percent: int
+) -> DataFrame:
+    """Those pairs (a, b) of classes that are similar enough.
+
+    Rows that only one of two sets marks are shingles that only one of them has,
+    so most pairs are ruled out before whole sets are read.
+    """
+    own, other = (classes.select(*[F.col(c).alias(f"{x}_{c}") for c in ("class", "n", "marks")]) for x in "ab")
+    differ = _marked_rows("a_marks", "b_marks", lambda x, y: x.bitwiseXOR(y))
+    close = pairs.join(own, F.col("a") == F.col("a_class")).join(other, F.col("b") == F.col("b_class"))
+    close = close.where(differ * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent))
+    close = saved(close.select("a", "b"), "close")
+    wanted = key_bitmap(close.select("a").union(close.select("b")), "a")
+    sets = saved(_whole_sets(docs, text_col, words, wanted).dropDuplicates(["class"]), "sets")
+    whole = close.join(sets.withColumnsRenamed({"class": "a", "tokens": "a_tokens"}), "a")
+    whole = whole.join(sets.withColumnsRenamed({"class": "b", "tokens": "b_tokens"}), "b")
+    return saved(whole.where(_similar("a_tokens", "b_tokens", percent)).select("a", "b"), "similar")
+
+
+def _matrix(classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Columns (group, part, column) of the token-group matrix, for groups of several classes."""
+    words = classes.join(groups, "class").select("group", "part", F.posexplode("marks").alias("place", "word"))
+    words = words.groupBy("group", "part", "place").agg(F.bit_or("word").alias("word"))
+    in_order = F.array_sort(F.collect_list(F.struct("place", "word")))
+    return words.groupBy("group", "part").agg(in_order.getField("word").alias("column"))
+
+
 def similar_classes(docs: DataFrame, signed: DataFrame, text_col: str, words: int, percent: int) -> DataFrame:
     """Links (a, b) between classes that connect every two classes similar enough, directly or through others."""
     low = signed.select(F.explode("low").alias("token"))
@@ -164,19 +209,15 @@ def similar_classes(docs: DataFrame, signed: DataFrame, text_col: str, words: in
         .groupBy("class")
         .agg(F.max(F.struct("count", "e_class")).getField("e_class").alias("hub"))
     )
-    nearest = saved(nearest, "nearest")
-    wanted = nearest.select("class").union(nearest.select("hub"))
-    sets = saved(_whole_sets(docs, text_col, words, key_bitmap(wanted, "class")).dropDuplicates(["class"]), "sets")
-    first = saved(
-        nearest.join(sets, "class")
-        .join(sets.select(F.col("class").alias("hub"), F.col("tokens").alias("hub_tokens")), "hub")
-        .where(_similar("tokens", "hub_tokens", percent))
-        .select(F.col("class").alias("a"), F.col("hub").alias("b")),
-        "first-links",
-    )
-
-    groups = saved(components(first), "groups").withColumnsRenamed({"node": "class", "root": "group"})
-    placed = shared.select("token", "class", "n", "rank", "last").join(groups, "class", "left")
+    classes = saved(signed.where("n > 0").select("class", "n", "marks").dropDuplicates(["class"]), "classes")
+    nearest = saved(nearest.select(F.col("class").alias("a"), F.col("hub").alias("b")), "nearest")
+    first = _similar_pairs(docs, nearest, classes, text_col, words, percent)
+
+    groups = components(first).withColumnsRenamed({"node": "class", "root": "group"})
+    parts = groups.groupBy("group").agg(F.ceil(F.count("*") / PART_MEMBERS).alias("parts"))
+    part = F.pmod(F.xxhash64("class"), "parts").alias("part")
+    groups = saved(groups.join(parts, "group").select("class", "group", part), "groups")
+    placed = shared.select("token", "class", "n", "rank", "last").join(groups.drop("part"), "class", "left")
     placed = placed.withColumn("group", F.coalesce("group", "class"))
     several = placed.groupBy("token").agg(F.min("group").alias("l"), F.max("group").alias("h")).where("l < h")
     placed = saved(placed.join(several.select("token"), "token"), "placed")
@@ -189,29 +230,22 @@ def similar_classes(docs: DataFrame, signed: DataFrame, text_col: str, words: in
         .agg(_can_match(percent).alias("can_match"))
         .where("can_match")
     )
-    pairs = saved(pairs.select("class", "e_class", F.col("e_group").alias("group")), "candidates")
-
-    asked = pairs.select("group").distinct()
-    rest = pairs.select("class").union(pairs.select("e_class")).union(groups.join(asked, "group").select("class"))
-    sets = saved(_whole_sets(docs, text_col, words, key_bitmap(rest, "class")).dropDuplicates(["class"]), "sets")
-    members = sets.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class")).join(asked, "group")
-    sized = members.groupBy("group").agg(F.ceil(F.count("*") / PART_MEMBERS).alias("parts"))
-    members = members.join(sized, "group").withColumn("part", F.pmod(F.xxhash64("class"), "parts"))
-    unions = members.groupBy("group", "part").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union"))
+    pairs = saved(pairs.select(F.col("class").alias("a"), F.col("e_class").alias("b")), "candidates")
+
+    asked = pairs.join(groups.withColumnRenamed("class", "b"), "b", "left")
+    missing = _marked_rows("marks", "column", lambda x, y: x.bitwiseAND(F.bitwise_not(y)))
     opened = (
-        pairs.select("class", "group")
+        asked.where("group is not null")
+        .select(F.col("a").alias("class"), "group", "part")
         .distinct()
-        .join(sets, "class")
-        .join(unions, "group")
-        .where(100 * F.size(F.array_intersect("tokens", "union")) >= percent * F.size("tokens"))
-        .select(F.col("class").alias("query"), F.col("tokens").alias("query_tokens"), "group", "part")
-    )
-    second = (
-        opened.join(members, ["group", "part"])
-        .where(_similar("query_tokens", "tokens", percent))
-        .select(F.col("query").alias("a"), F.col("class").alias("b"))
+        .join(classes, "class")
+        .join(_matrix(classes, groups), ["group", "part"])
+        .where(100 * missing <= (100 - percent) * F.col("n"))
+        .select(F.col("class").alias("a"), "group", "part")
     )
-    return first.union(saved(second, "second-links"))
+    members = asked.join(opened, ["a", "group", "part"], "left_semi").select("a", "b")
+    second = members.union(asked.where("group is null").select("a", "b"))
+    return first.union(_similar_pairs(docs, second, classes, text_col, words, percent))
 
 
 def near_duplicate_groups(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -65,6 +66,31 @@ def test_near_duplicate_groups(docs, words, percent):
     assert sorted(tuple(r) for r in got) == [(i, len(s), root[i]) for i, s in enumerate(sets)]
 
 
+def test_large_groups_are_split_and_compared_whole(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "PART_MEMBERS", 3)
+    monkeypatch.setattr(ngram_join, "FREQUENT", 3)
+    draw = random.Random(8)
+    texts = []
+    for _ in range(6):  # made-up texts that drift away from their first version, so that groups are chains
+        text = [f"w{draw.randint(0, 400)}" for _ in range(60)]
+        for _ in range(20):
+            text = list(text)
+            text[draw.randrange(60)] = f"x{draw.randint(0, 9)}"
+            texts.append(" ".join(text))
+    draw.shuffle(texts)
+    sets = [{tuple(t.split()[i : i + 3]) for i in range(58)} for t in texts]
+    root = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 90 * len(a | sets[j]):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in ngram_join.near_duplicate_groups(table, words=3, percent=90).collect()}
+    assert [got[i] for i in range(len(texts))] == root
+    assert len(set(root)) < len(texts) - 20
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = ngram_join.one_per_group(docs)
     assert kept.columns == docs.columns
