@@ -37,7 +37,7 @@ def _validate_new_keys(coins: DataFrame, api_ids: list) -> None:
 def _coin_rows(rows: Sequence[Mapping], start: int, now: dt.datetime) -> list[dict]:
     out = []
     for i, r in enumerate(rows):
-        full = {c: r.get(c, Ch.COLUMN_DEFAULTS["coins"].get(c)) for c in S.COIN_DATA_COLUMNS + ["api_id"]}
+        full = {c: r.get(c, S.DEFAULTS["coins"].get(c)) for c in S.COIN_DATA_COLUMNS + ["api_id"]}
         full["id"] = start + i + 1
         full["created_at"] = now
         out.append(full)

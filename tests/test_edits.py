@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from numisma.plans import changes, edits, reports
-from numisma.sources.tables import read_table
+from numisma.sources.tables import from_values, read_table, write_table
 from oracle import assert_same_rows
 
 NOW = dt.datetime(2026, 6, 1, 12, 0, 0)
@@ -96,6 +96,24 @@ def test_insert_coin_rows_defaults(spark, sf001):
     assert got == {4000000001: (None, 0, NOW, None), 4000000002: ("T", None, NOW, "Inserted coin T")}
 
 
+def small_catalog(spark, folder, audit=()):
+    """Two made-up coins, no edges, and the given audit rows."""
+    coins = [{"id": 3, "api_id": 10, "title": "Ten"}, {"id": 5, "api_id": 11, "title": None}]
+    for name, rows in {"coins": coins, "related_types": [], "coin_audit": audit}.items():
+        write_table(from_values(spark, name, rows), str(folder), name)
+    return str(folder)
+
+
+def test_change_set_inserts_a_coin_with_defaults(spark, tmp_path):
+    folder, out = small_catalog(spark, tmp_path / "in"), str(tmp_path / "out")
+    res = changes.apply_change_set(spark, folder, target_api_id=10, new_api_id=12, new_title="New", now=NOW, out_dir=out)
+    assert {tuple(r) for r in res.collect()} == {(10, "Ten [TX]", "updated"), (12, "New", "inserted")}
+    new = read_table(spark, out, "coins").where("api_id = 12").first().asDict()
+    given = {"id": 6, "api_id": 12, "title": "New", "demonetized": 0, "created_at": NOW}
+    assert new == dict.fromkeys(new) | given
+    assert [(r.coin_id, r.related_api_id) for r in read_table(spark, out, "related_types").collect()] == [(3, 12)]
+
+
 def test_change_set_then_delete(spark, sf001, tmp_path):
     out = str(tmp_path / "tx")
     res = changes.apply_change_set(spark, sf001, target_api_id=5504, now=NOW, out_dir=out)
