@@ -15,10 +15,15 @@ with which each sampled segmentation is included.
 
 from __future__ import annotations
 
+import collections
+import functools
 import heapq
+import itertools
 import math
+import random
 import re
-from collections.abc import Iterator
+import sys
+from collections.abc import Generator, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +34,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 STAND_IN = "\udfff"
 UNIT = re.compile(f"{SPACE}?[^{SPACE}\n]+|{SPACE}|\n")
-MOST_NODES = 500_000
+MOST_NODES = 200_000
 
 
 class Lattices:
@@ -42,100 +47,203 @@ class Lattices:
         names = {model.id_to_piece(i): i for i in pieces}
         rank = {p: i for i, p in enumerate(sorted(names, key=lambda p: -model.get_score(names[p])))}
         total = math.log(sum(1 / (r + 2) for r in rank.values()))
-        self.pieces = {p: (i, -math.log(rank[p] + 2) - total) for p, i in names.items() if SPACE not in p[1:]}
-        self.beginnings = {p[:n] for p in self.pieces for n in range(1, len(p) + 1)}
-        self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self._plant({p: (i, -math.log(rank[p] + 2) - total) for p, i in names.items() if SPACE not in p[1:]})
+        self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         self.byte_score = -math.log(size) - 1
         self.clear()
 
+    def _plant(self, pieces: dict[str, tuple[int, float]]) -> None:
+        """Store the pieces as a tree of their beginnings.
+
+        The branches of all beginnings share one table.  That of beginning b for
+        a character stands at ``shift[b]`` plus the character's number, and
+        ``parent`` tells whether what stands there is a branch of b.
+        """
+        branches: dict[str, list[str]] = {}
+        for beginning in {p[:n] for p in pieces for n in range(1, len(p) + 1)}:
+            branches.setdefault(beginning[:-1], []).append(beginning)
+        number = {b: i for i, b in enumerate(["", *sorted(b for found in branches.values() for b in found)])}
+        kinds = {c: i for i, c in enumerate(sorted({b[-1] for b in number if b}), 1)}
+        room = 8 * len(number)
+        branch, shift = [0] * (room + len(kinds) + 1), [0] * len(number)
+        draw = random.Random(1)
+        for b in sorted(branches, key=lambda b: (-len(branches[b]), b)):
+            places = [kinds[child[-1]] for child in branches[b]]
+            at = 0
+            while any(branch[at + k] for k in places):
+                at = draw.randrange(room)
+            shift[number[b]] = at
+            for k, child in zip(places, branches[b], strict=True):
+                branch[at + k] = number[child]
+        self.kind = np.zeros(sys.maxunicode + 1, np.int32)
+        self.kind[[ord(c) for c in kinds]] = list(kinds.values())
+        self.branch, self.shift = np.array(branch, np.int32), np.array(shift, np.int32)
+        self.parent = np.array([-1, *(number[b[:-1]] for b in list(number)[1:])], np.int32)
+        self.piece = np.array([pieces.get(b, (-1, 0.0))[0] for b in number], np.int32)
+        self.score = np.array([pieces.get(b, (-1, 0.0))[1] for b in number])
+
     def clear(self) -> None:
-        self.starts: dict[str, int] = {}
-        self.nodes = 0
-        self.columns = [[], [], [], [], []]
-        self.arrays = [np.zeros(0, t) for t in (float, float, np.int64, np.int64, np.int64)]
-        self.strings: list[tuple[int, ...]] = []
-
-    def _add(self, unit: str) -> int:
-        """Build the lattice of a unit and return its first node."""
-        length, base = len(unit), self.nodes
-        pieces, beginnings = self.pieces, self.beginnings
-        after = [0.0] * (length + 1)
-        options: list = [None] * length
-        for i in range(length - 1, -1, -1):
-            found = []
-            for j in range(i + 1, length + 1):
-                part = unit[i:j]
-                if part not in beginnings:
-                    break
-                if (piece := pieces.get(part)) is not None:
-                    found.append((piece[1] + after[j], j, piece[0]))
-            if not found or found[0][1] != i + 1:
-                own = (SPACE if unit[i] == STAND_IN else unit[i]).encode()
-                piece = self.bytes[own[0]]
-                if len(own) > 1:
-                    self.strings.append(tuple(self.bytes[b] for b in own))
-                    piece = -len(self.strings)
-                found.append((self.byte_score * len(own) + after[i + 1], i + 1, piece))
-            top = max(found)[0]
-            after[i] = top + math.log(sum(math.exp(s - top) for s, _, _ in found))
-            options[i] = found
-        reach, logs, ends, ids, nodes = self.columns
-        for i, found in enumerate(options):
-            below = 0.0
-            for s, j, piece in found:
-                below += math.exp(s - after[i])
-                reach.append(base + i + min(below, 1.0))
-                logs.append(s - after[i])
-                ends.append(base + j if j < length else -1)
-                ids.append(piece)
-                nodes.append(base + i)
-            reach[-1] = base + i + 1.0
-        self.nodes += length
-        return base
+        self.nodes = self.built = 0
+        self.starts = collections.defaultdict(itertools.count().__next__)
+        self.arrays = [np.zeros(0, t) for t in (float, float, np.int32, np.int32, np.int32)]
+        self.heads = np.zeros(1, np.int64)
 
     def first_nodes(self, text: str) -> np.ndarray:
         """The first node of every unit of a text."""
         units = UNIT.findall(SPACE + text.replace(SPACE, STAND_IN).replace(" ", SPACE)) if text else []
-        starts = self.starts
-        for u in units:
-            if u not in starts:
-                starts[u] = self._add(u)
-        return np.fromiter(map(starts.__getitem__, units), np.int64, len(units))
+        return np.fromiter(map(self.starts.__getitem__, units), np.int64, len(units))
 
     def flush(self) -> None:
-        """Make the arcs added since the last call available to the search."""
-        if self.columns[0]:
-            self.arrays = [np.concatenate([a, np.array(c, a.dtype)]) for a, c in zip(self.arrays, self.columns, strict=True)]
-            self.columns = [[], [], [], [], []]
+        """Build the lattices of the units that are new since the last call."""
+        count = len(self.starts) - self.built
+        if count:
+            units = list(itertools.islice(reversed(self.starts), count))[::-1]
+            self.arrays = [np.concatenate(both) for both in zip(self.arrays, self._arcs(units), strict=True)]
+            self.built += count
+            self.starts.default_factory = itertools.count(self.nodes).__next__
+
+    def _arcs(self, units: list[str]) -> list[np.ndarray]:
+        """Reach, log-probability, end, piece and node of every arc of new units; ``heads`` gets the first arc of each node.
+
+        The first nodes of all units come first.  The others follow by their
+        distance from the end of their unit, so one step weighs all nodes of a
+        distance, whatever the number of units.
+        """
+        length = np.fromiter(map(len, units), np.int64, len(units))
+        place = np.empty(len(units), np.int64)
+        place[np.argsort(-length, kind="stable")] = np.arange(len(units))
+        # how many units have a node, other than their first, at distance 1, 2, ...
+        width = len(units) - np.cumsum(np.bincount(length))[1:-1]
+        edge = len(units) + np.concatenate([[0], np.cumsum(width)])
+        total = int(edge[-1])
+        distance = np.repeat(np.cumsum(length), length) - np.arange(total)
+        unit = np.repeat(np.arange(len(units)), length)
+        node = np.where(distance == length[unit], unit, edge[np.minimum(distance, len(edge) - 1) - 1] + place[unit])
+        after = np.full(total, -1)
+        inner = distance > 1
+        after[node[inner]] = node[1:][inner[:-1]]
+        code = np.empty(total, np.int64)
+        code[node] = np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), np.uint32)
+
+        kind = self.kind[code]
+        start = at = np.arange(total)
+        state = np.zeros(total, np.int32)
+        single = np.zeros(total, bool)
+        found = []
+        while len(start):
+            branch = self.branch[self.shift[state] + kind[at]]
+            on = np.flatnonzero(self.parent[branch] == state)
+            start, state, at = start[on], branch[on], after[at[on]]
+            whole = np.flatnonzero(self.piece[state] >= 0)
+            if not found:
+                single[start[whole]] = True
+            found.append((start[whole], at[whole], self.piece[state[whole]], self.score[state[whole]]))
+            on = np.flatnonzero(at >= 0)
+            start, state, at = start[on], state[on], at[on]
+        # a character that is no piece is spelled in bytes
+        own = np.flatnonzero(~single)
+        spelled = np.where(code[own] == ord(STAND_IN), ord(SPACE), code[own])
+        n_bytes = 1 + (spelled > 0x7F) + (spelled > 0x7FF) + (spelled > 0xFFFF)
+        byte = np.where(n_bytes == 1, self.bytes[spelled & 0x7F], -1 - spelled)
+        found.append((own, after[own], byte, self.byte_score * n_bytes))
+        start, end, piece, score = (np.concatenate(c) for c in zip(*found, strict=True))
+        order = np.argsort(start, kind="stable")
+        start, end, piece, score = start[order], end[order], piece[order], score[order]
+
+        first = np.searchsorted(start, np.arange(total + 1))
+        mass = np.zeros(total + 1)  # of all ways from a node to the end; the last is for the end itself
+        for lo, hi in [*itertools.pairwise(edge.tolist()), (0, len(units))]:
+            a, b = first[lo], first[hi]
+            heads = first[lo:hi] - a
+            ways = score[a:b] + mass[end[a:b]]
+            top = np.maximum.reduceat(ways, heads)
+            mass[lo:hi] = top + np.log(np.add.reduceat(np.exp(ways - top[start[a:b] - lo]), heads))
+        log = score + mass[end] - mass[start]
+        reach = np.cumsum(np.exp(log))
+        reach -= np.concatenate([[0.0], reach])[first[start]]
+        reach[first[1:] - 1] = 1.0
+        self.heads = np.concatenate([self.heads, self.heads[-1] + first[1:]])
+        arcs = [reach, log, np.where(end < 0, -1, end + self.nodes), piece, start + self.nodes]
+        self.nodes += total
+        return [c.astype(a.dtype, copy=False) for c, a in zip(arcs, self.arrays, strict=True)]
+
+    def follow(self, starts: list[tuple]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Draw arcs from nodes to the ends of their units, for many texts in one go.
 
-    def follow(self, node: np.ndarray, unit: np.ndarray, draw: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """Draw arcs from the given nodes to the ends of their units: arcs in text order, and the unit of each."""
+        A text gives its nodes, the ascending numbers of their units and its
+        generator, and gets its arcs in text order and the unit of each.
+        """
         reach, _, ends, _, _ = self.arrays
-        arcs, units = [], []
+        every = np.arange(len(starts))
+        node = np.concatenate([s[0] for s in starts])
+        text = np.repeat(every, [len(s[0]) for s in starts])
+        place = np.arange(len(node))
+        arcs, places = [], []
         while len(node):
-            arc = np.searchsorted(reach, node + draw.random(len(node)), "right")
+            sizes = np.bincount(text, minlength=len(starts)).tolist()
+            chance = np.concatenate([draw.random(n) for (_, _, draw), n in zip(starts, sizes, strict=True)])
+            arc = self.heads[node]
+            on = np.flatnonzero(reach[arc] <= chance)
+            while len(on):
+                arc[on] += 1
+                on = on[reach[arc[on]] <= chance[on]]
             arcs.append(arc)
-            units.append(unit)
+            places.append(place)
             node = ends[arc]
-            on = node >= 0
-            node, unit = node[on], unit[on]
+            on = np.flatnonzero(node >= 0)
+            node, text, place = node[on], text[on], place[on]
         if not arcs:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        unit = np.concatenate(units)
-        order = np.argsort(unit, kind="stable")
-        return np.concatenate(arcs)[order], unit[order]
+            return [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(starts)
+        place = np.concatenate(places)
+        order = np.argsort(place, kind="stable")
+        arc, place = np.concatenate(arcs)[order], place[order]
+        unit = np.concatenate([s[1] for s in starts])[place]
+        cuts = np.searchsorted(place, np.cumsum([0, *(len(s[0]) for s in starts)])).tolist()
+        return [(arc[a:b], unit[a:b]) for a, b in itertools.pairwise(cuts)]
 
     def ids(self, arcs: np.ndarray) -> np.ndarray:
         found = self.arrays[3][arcs]
         if len(found) and found.min() < 0:
-            found = np.array([i for p in found.tolist() for i in ((p,) if p >= 0 else self.strings[-p - 1])], np.int64)
+            spelled = {p: self.bytes[list(chr(-1 - p).encode())] for p in set(found[found < 0].tolist())}
+            cuts = np.flatnonzero(found < 0)
+            parts = np.split(found, np.sort(np.concatenate([cuts, cuts + 1])))
+            parts[1::2] = [spelled[int(p[0])] for p in parts[1::2]]
+            found = np.concatenate(parts)
         return found
 
 
+@functools.cache
+def worker_lattices(model_file: str) -> Lattices:
+    """The lattices that all tasks of a Python worker share, as reading a model takes long."""
+    return Lattices(model_file)
+
+
 def sample_segmentations(lattices: Lattices, first: np.ndarray, k: int, seed: int) -> list[tuple]:
     """Up to k distinct segmentations (piece ids, log-probability, inclusion probability), best perturbed value first."""
+    return sample_texts(lattices, [first], k, [seed])[0]
+
+
+def sample_texts(lattices: Lattices, firsts: list[np.ndarray], k: int, seeds: list[int]) -> list[list[tuple]]:
+    """``sample_segmentations`` of many texts, whose searches draw their arcs together."""
+    searches = [search(lattices, first, k, seed) for first, seed in zip(firsts, seeds, strict=True)]
+    found: list = [None] * len(searches)
+    waiting = {i: next(s) for i, s in enumerate(searches)}
+    while waiting:
+        drawn = lattices.follow(list(waiting.values()))
+        for i, arcs in zip(list(waiting), drawn, strict=True):
+            try:
+                waiting[i] = searches[i].send(arcs)
+            except StopIteration as end:
+                found[i] = end.value
+                del waiting[i]
+    return found
+
+
+def search(lattices: Lattices, first: np.ndarray, k: int, seed: int) -> Generator[tuple, tuple, list[tuple]]:
+    """The search in one text; it yields what ``Lattices.follow`` takes for a text, and is sent what that returns."""
     draw = np.random.default_rng(seed & (2**64 - 1))
     _, logs, ends, _, nodes = lattices.arrays
+    heads = lattices.heads
     every = np.arange(len(first))
     none = np.zeros(0, np.int64)
     # value, tie-break, path and its units, place of the cut, arcs already taken there
@@ -144,11 +252,11 @@ def sample_segmentations(lattices: Lattices, first: np.ndarray, k: int, seed: in
     while queue and len(found) < k:
         value, _, path, units, cut, taken = heapq.heappop(queue)
         if cut < 0:
-            path, units = lattices.follow(first, every, draw)
+            path, units = yield first, every, draw
             cut, barred = 0, 0.0
         else:
             node = nodes[path[cut]]
-            lo, hi = np.searchsorted(nodes, node), np.searchsorted(nodes, node, "right")
+            lo, hi = heads[node], heads[node + 1]
             chance = np.exp(logs[lo:hi])
             chance[np.array(taken) - lo] = 0
             arc = lo + int(np.searchsorted(np.cumsum(chance), draw.random() * chance.sum(), "right"))
@@ -156,7 +264,7 @@ def sample_segmentations(lattices: Lattices, first: np.ndarray, k: int, seed: in
             barred = float(np.exp(logs[list(taken)]).sum())
             later = every[units[cut] + 1 :]
             rest = (np.append(ends[arc], first[later]), np.append(units[cut], later)) if ends[arc] >= 0 else (first[later], later)
-            tail, tail_units = lattices.follow(*rest, draw)
+            tail, tail_units = yield *rest, draw
             path = np.concatenate([path[:cut], [arc], tail])
             units = np.concatenate([units[: cut + 1], tail_units])
         log = logs[path]
@@ -167,7 +275,9 @@ def sample_segmentations(lattices: Lattices, first: np.ndarray, k: int, seed: in
             open_ = np.flatnonzero(left > 1e-12)
             mass = (np.cumsum(log) - log)[cut:][open_] + np.log(left[open_])
             below = mass - np.log(np.exp(np.minimum(mass + value, 700)) + draw.standard_exponential(len(mass)))
-            for i in np.argsort(-below)[: k + 1 - len(found)].tolist():
+            most = k + 1 - len(found)
+            best = np.argpartition(-below, most)[:most] if most < len(below) else np.arange(len(below))
+            for i in best[np.argsort(-below[best])].tolist():
                 made += 1
                 place = cut + int(open_[i])
                 barred_there = (*taken, int(path[place])) if place == cut else (int(path[place]),)
@@ -197,10 +307,10 @@ def sampled_pieces(
     model file must be readable by every executor under the same path.
     """
     names = ["id", "sample", "n_pieces", "log_prob", "inclusion", "pieces"]
-    types = [None, pa.int32(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int32())]
+    types = [None, pa.int32(), pa.int64(), pa.float64(), pa.float64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattices = Lattices(model_file)
+        lattices = worker_lattices(model_file)
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
@@ -208,12 +318,17 @@ def sampled_pieces(
                     lattices.clear()
                 first = [lattices.first_nodes(t.as_py() or "") for t in part.column(2)]
                 lattices.flush()
-                rows = []
-                for own, key, nodes in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), first, strict=True):
-                    for n, (ids, p, c) in enumerate(sample_segmentations(lattices, nodes, samples, key)):
-                        rows.append((own, n + 1, len(ids), p, c, ids))
-                columns = zip(zip(*rows, strict=True), [part.column(0).type, *types[1:]], strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], names=names)
+                found = sample_texts(lattices, first, samples, part.column(1).to_pylist())
+                rows = [
+                    (own, n, len(ids), p, c, ids)
+                    for own, sampled in zip(part.column(0).to_pylist(), found, strict=True)
+                    for n, (ids, p, c) in enumerate(sampled, 1)
+                ]
+                *columns, pieces = zip(*rows, strict=True)
+                ends = np.cumsum([0, *map(len, pieces)])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(pieces), pa.int32()))
+                plain = [pa.array(c, t) for c, t in zip(columns, [part.column(0).type, *types[1:]], strict=True)]
+                yield pa.RecordBatch.from_arrays([*plain, lists], names=names)
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, sample int, n_pieces bigint, log_prob double, inclusion double, pieces array<int>"

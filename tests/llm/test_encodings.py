@@ -112,6 +112,23 @@ def test_sampled_pieces_are_distinct_exact_and_follow_their_probability():
     assert all(abs(n / 4000 - chance[ids]) < 0.03 for ids, n in drawn.items())
 
 
+@needs_tokenizers
+def test_texts_sampled_together_are_as_alone_and_all_segmentations_can_be_drawn():
+    lattices = piece_sampling.Lattices(os.path.join(FOLDER, "piece_bpe_32k.model"))
+    texts = ["the bathing", "", "añ★b\n\n▁ c", "the bath" * 40]
+    firsts = [lattices.first_nodes(t) for t in texts]
+    lattices.flush()
+    together = piece_sampling.sample_texts(lattices, firsts, 3, [5, 6, 7, 8])
+    for first, seed, found in zip(firsts, [5, 6, 7, 8], together, strict=True):
+        alone = piece_sampling.sample_segmentations(lattices, first, 3, seed)
+        assert [(ids.tolist(), *rest) for ids, *rest in found] == [(ids.tolist(), *rest) for ids, *rest in alone]
+    first = lattices.first_nodes("bathing")
+    lattices.flush()
+    every = piece_sampling.sample_segmentations(lattices, first, 10_000, 1)
+    assert 10 < len({tuple(ids) for ids, _, _ in every}) == len(every) < 10_000
+    assert math.isclose(sum(math.exp(log) for _, log, _ in every), 1, abs_tol=1e-6)
+
+
 def test_quotes_link_messages(spark):
     # made-up messages
     messages = [
