@@ -84,10 +84,10 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Two sampled segmentations of every document; TOKENIZER_DIR names the folder of the piece model."""
+    """Two sampled segmentations of every document, with all pieces; TOKENIZER_DIR names the folder of the piece model."""
     docs = spark.read.parquet(table_path(folder, "documents"))
     sampled = piece_sampling.sampled_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    return sampled.withColumn("checksum", F.xxhash64("pieces")).drop("pieces")
+    return sampled.withColumn("checksum", F.xxhash64("pieces"))
 
 
 def document_runs(docs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import random
 import numpy as np
 import pytest
 
-from numisma.llm import exact_search, piece_sampling, quote_threads, token_counts, toxicity, warc
+from numisma.llm import exact_search, piece_sampling, queries, quote_threads, token_counts, toxicity, warc
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR is not set")
@@ -129,6 +129,17 @@ def test_texts_sampled_together_are_as_alone_and_all_segmentations_can_be_drawn(
     assert math.isclose(sum(math.exp(log) for _, log, _ in every), 1, abs_tol=1e-6)
 
 
+@needs_tokenizers
+def test_sampled_pieces_of_a_table_stand_for_its_texts(spark, tmp_path):
+    texts = {1: "the bathing\n\n★", 2: "", 3: None}
+    table = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    got = queries.sampled_document_pieces(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r["sample"]) for r in got) == [(1, 1), (1, 2), (2, 1), (3, 1)]
+    model = os.path.join(FOLDER, "piece_bpe_32k.model")
+    assert all(piece_sampling.decode(model, r.pieces) == (texts[r.doc_id] or "") for r in got)
+
+
 def test_quotes_link_messages(spark):
     # made-up messages
     messages = [
