@@ -114,6 +114,16 @@ def test_change_set_inserts_a_coin_with_defaults(spark, tmp_path):
     assert [(r.coin_id, r.related_api_id) for r in read_table(spark, out, "related_types").collect()] == [(3, 12)]
 
 
+def test_inserted_coins_are_numbered_and_logged(spark, tmp_path):
+    folder, out = small_catalog(spark, tmp_path / "in", [{"id": 8, "coin_api_id": 10, "action": "INSERT"}]), str(tmp_path / "out")
+    rows = [{"api_id": 20, "title": "A", "weight": "1.5"}, {"api_id": 21, "demonetized": 1}]
+    changes.insert_coin_rows(spark, folder, rows=rows, now=NOW, out_dir=out)
+    coins = {r.api_id: (r.id, r.title, r.demonetized, r.created_at) for r in read_table(spark, out, "coins").collect()}
+    assert len(coins) == 4 and coins[20] == (6, "A", 0, NOW) and coins[21] == (7, None, 1, NOW)
+    audit = {r.id: (r.coin_api_id, r.action, r.notes) for r in read_table(spark, out, "coin_audit").collect()}
+    assert audit == {8: (10, "INSERT", None), 9: (20, "INSERT", "Inserted coin A"), 10: (21, "INSERT", None)}
+
+
 def test_change_set_then_delete(spark, sf001, tmp_path):
     out = str(tmp_path / "tx")
     res = changes.apply_change_set(spark, sf001, target_api_id=5504, now=NOW, out_dir=out)
