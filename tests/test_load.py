@@ -17,7 +17,7 @@ from numisma.operators import documents as D
 from numisma.operators.mints import apply_mint_entries
 from numisma.plans import documents as P
 from numisma.plans import load as L
-from numisma.sources.tables import read_catalog, read_table
+from numisma.sources.tables import from_values, read_catalog, read_table
 from numisma.streaming import jobs as ST
 
 NOW = dt.datetime(2026, 6, 1, 12, 0, 0)
@@ -299,3 +299,17 @@ def test_edits_survive_a_load(spark, sf0001, tmp_path):
     _, again = L.load(spark, read_catalog(spark, str(tmp_path / "kept")), read_table(spark, sf0001, "type_files"), NOW,
                       str(tmp_path / "again"), keep_edits=True)
     assert {r.id: r for r in again["coins"].collect()} == after
+
+
+def test_edited_columns_are_found_without_a_shuffle(spark):
+    source = '{"id": 7, "title": "Seven", "min_year": 1900}'
+    rows = [
+        {"id": 1, "api_id": 7, "title": "Seven", "min_year": 1900, "demonetized": 0, "tags": "", "raw_json": source},
+        {"id": 2, "api_id": 7, "title": "Changed", "min_year": None, "demonetized": 0, "tags": "", "raw_json": source},
+        {"id": 3, "api_id": 8, "title": "No source"},
+        {"id": 4, "api_id": 9, "title": "Bad source", "raw_json": "{"},
+    ]
+    marked = D.mark_edits(from_values(spark, "coins", rows))
+    assert "Exchange" not in marked._jdf.queryExecution().executedPlan().toString()
+    got = {r.id: r["_edited"] for r in marked.collect()}
+    assert got[1] == [] and {"title", "min_year"} == set(got[2]) and got[3] is None and got[4] is None
