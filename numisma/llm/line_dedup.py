@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from numisma.llm.words import HAS_WORD, words
-from numisma.sources.tables import saved
+from numisma.sources.tables import WorkTables
 
 SHINGLE = 5
 PERCENT = 80
@@ -47,7 +47,7 @@ def _prefix_size(n: str | Column, percent: int) -> Column:
     return (n - F.ceil(n * percent / 100) + 1).cast("int")
 
 
-def _whole_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+def _whole_sets(work: WorkTables, texts: DataFrame, wanted: DataFrame, label: str) -> DataFrame:
     """Rows (set, tokens) of the wanted (set, at), read again from the line where each set first occurs."""
     own = wanted.distinct().select(
         F.col("at.id").alias("_id"), F.col("at.version").alias("_version"), F.struct("set", "at.line").alias("own")
@@ -56,25 +56,26 @@ def _whole_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     lines = texts.join(own, F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")))
     lines = lines.select(F.explode("own").alias("own"), F.split("text", "\n").alias("lines"))
     whole = with_tokens(lines.select("own.set", F.get("lines", F.col("own.line")).alias("t")))
-    return saved(whole.dropDuplicates(["set"]), "line-whole-sets")
+    return work.save(whole.dropDuplicates(["set"]), label)
 
 
-def _ordered_prefixes(texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _ordered_prefixes(work: WorkTables, texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Replace ``prefix``, the tokens with the lowest hashes, by one that puts frequent tokens last, as (count, token).
 
     A token counts as frequent when many of the sets show it whose prefixes hold
     frequent tokens.  Only prefixes that hold such a token change.
     """
-    shown = sets.select("set", "at", F.explode("prefix").alias("token"))
+    shown = sets.select("set", F.explode("prefix").alias("token"))
+    places = sets.select("set", "at")
 
     def counted(tokens: DataFrame) -> DataFrame:
         return tokens.groupBy("token").count().where(F.col("count") >= FREQUENT)
 
-    holders = saved(shown.join(counted(shown), "token").select("set", "at").distinct(), "line-holders")
-    whole = _whole_sets(texts, holders)
-    frequent = saved(counted(whole.select(F.explode("tokens").alias("token"))), "line-frequent-tokens")
-    others = shown.join(frequent, "token", "left_semi").join(holders, "set", "left_anti").select("set", "at")
-    whole = whole.union(_whole_sets(texts, others))
+    holders = work.save(shown.join(counted(shown), "token").select("set").distinct().join(places, "set"), "line-holders")
+    whole = _whole_sets(work, texts, holders, "line-holder-sets")
+    frequent = work.save(counted(whole.select(F.explode("tokens").alias("token"))), "line-frequent-tokens")
+    others = shown.join(frequent, "token", "left_semi").join(holders, "set", "left_anti").select("set").distinct()
+    whole = whole.union(_whole_sets(work, texts, others.join(places, "set"), "line-other-sets"))
 
     ordered = (
         whole.select("set", F.explode("tokens").alias("token"))
@@ -103,16 +104,18 @@ def _candidates(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame
     )
 
 
-def _resembling(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _resembling(work: WorkTables, texts: DataFrame, pairs: DataFrame, percent: int, label: str) -> DataFrame:
     """The sets of those pairs whose whole token sets are similar."""
-    whole = _whole_sets(texts, pairs.select("set", "at").union(pairs.select("e_set", "e_at")))
+    whole = _whole_sets(work, texts, pairs.select("set", "at").union(pairs.select("e_set", "e_at")), "line-pair-sets")
     shared = F.size(F.array_intersect("tokens", "e_tokens"))
     similar = (
         pairs.join(whole, "set")
         .join(whole.select(F.col("set").alias("e_set"), F.col("tokens").alias("e_tokens")), "e_set")
         .where(100 * shared >= percent * (F.col("n") + F.col("e_n") - shared))
     )
-    return saved(similar.select("set").distinct(), "line-resembling")
+    similar = work.save(similar.select("set").distinct(), label)
+    work.drop("line-pair-sets")
+    return similar
 
 
 def _judged_lines(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
@@ -120,10 +123,11 @@ def _judged_lines(docs: DataFrame, id_col: str, text_col: str, percent: int) ->
 
     The hash tells rows apart that share an id, or have none.
     """
+    work = WorkTables(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
     lines = with_tokens(texts.select("id", "version", F.posexplode(F.split("text", "\n")).alias("line", "t")))
     size = F.size("tokens")
-    placed = saved(
+    placed = work.save(
         lines.select(
             F.struct("id", "version", "line").alias("at"),
             F.xxhash64("tokens").alias("set"),
@@ -132,29 +136,35 @@ def _judged_lines(docs: DataFrame, id_col: str, text_col: str, percent: int) ->
         ),
         "lines",
     )
-    sets = saved(
+    sets = work.save(
         placed.groupBy("set", "n").agg(F.min("at").alias("at"), F.any_value("prefix").alias("prefix")), "line-sets"
     )
 
-    last = F.element_at("prefix", -1).alias("last")
-    tokens = _ordered_prefixes(texts, sets, percent).select(
-        "set", "n", "at", last, F.posexplode("prefix").alias("rank", "key")
-    )
-    tokens = tokens.select("*", "key.token").drop("key")
+    sets = work.save(_ordered_prefixes(work, texts, sets, percent), "line-prefixes")
+    work.drop("line-sets", "line-holders", "line-frequent-tokens", "line-holder-sets", "line-other-sets")
+
+    # Most tokens stand in one prefix only, so the places and sizes of sets join once these are gone.
+    tokens = sets.select("set", F.posexplode("prefix").alias("rank", "key")).select("set", "rank", "key.token")
+    several = tokens.groupBy("token").count().where("count > 1").select("token")
+    shared = work.save(tokens.join(several, "token"), "line-shared-tokens")
+    owners = sets.select("set", "n", "at", F.element_at("prefix", -1).alias("last"))
+    tokens = work.save(shared.join(owners, "set"), "line-tokens")
     others = [F.col(c).alias(f"e_{c}") for c in ("at", "set", "n", "rank", "last")]
-    hubs = tokens.groupBy("token").agg(F.min(F.struct(*others)).alias("hub"), F.count("*").alias("count"))
-    hubs = saved(hubs.where("count > 1").select("token", "hub.*"), "line-hubs")
-    tokens = saved(tokens.join(hubs.select("token"), "token"), "line-tokens")
+    hubs = tokens.groupBy("token").agg(F.min(F.struct(*others)).alias("hub"))
+    hubs = work.save(hubs.select("token", "hub.*"), "line-hubs")
+    work.drop("line-shared-tokens")
 
     nearest = _candidates(tokens, hubs, percent).groupBy("set", "n", "at").agg(
         F.max(F.struct("shared", "e_set", "e_n", "e_at")).alias("hub")
     )
-    nearest = saved(nearest.select("set", "n", "at", "hub.*"), "line-nearest")
-    found = _resembling(texts, nearest, percent)
+    nearest = work.save(nearest.select("set", "n", "at", "hub.*"), "line-nearest")
+    found = _resembling(work, texts, nearest, percent, "line-found")
     left = tokens.join(found, "set", "left_anti")
     pairs = _candidates(left, tokens.select("token", *others), percent)
-    pairs = saved(pairs.join(nearest.select("set", "e_set"), ["set", "e_set"], "left_anti"), "line-pairs")
-    removed = found.union(_resembling(texts, pairs, percent)).withColumn("resembles", F.lit(True))
+    pairs = work.save(pairs.join(nearest.select("set", "e_set"), ["set", "e_set"], "left_anti"), "line-pairs")
+    work.drop("line-hubs", "line-tokens", "line-nearest")
+    removed = found.union(_resembling(work, texts, pairs, percent, "line-found-later")).withColumn("resembles", F.lit(True))
+    work.drop("line-pairs")
 
     verdicts = sets.select("set", F.col("at").alias("first_at")).join(removed, "set", "left")
     repeated = F.coalesce("resembles", F.lit(False)) | ~F.col("at").eqNullSafe(F.col("first_at"))

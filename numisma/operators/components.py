@@ -7,10 +7,12 @@ after every round, so a lost executor costs at most one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from numisma.sources.tables import saved
+from numisma.sources.tables import WorkTables, saved
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -32,17 +34,19 @@ def components(links: DataFrame) -> DataFrame:
 
     Self links and rows with a NULL are ignored; no links give no rows.
     """
-    links = saved(
+    work = WorkTables(links.sparkSession)
+    links = work.save(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-        "links",
+        "links-0",
     )
     state = None
-    while True:
+    for step in count():
         seen = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if seen == state or not seen[0]:
             break
         state = seen
-        links = saved(_small_star(_large_star(links)), "links")
+        links = work.save(_small_star(_large_star(links)), f"links-{step + 1}")
+        work.drop(f"links-{step}")
     roots = links.select(F.col("b").alias("node")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         roots.select("node", F.col("node").alias("root"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
 import pytest
 
 from numisma.llm import line_dedup, ngram_join, quality_rules, source_mix
+from numisma.session import work_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, id string, class string, n int"
@@ -110,6 +112,15 @@ def test_repeated_lines(docs):
     assert sorted(tuple(r) for r in line_dedup.repeated_lines(docs).collect()) == want
 
 
+def test_spent_tables_of_line_dedup_are_removed(spark, docs):
+    root = work_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    judged = line_dedup.repeated_lines(docs)
+    left = {name.rpartition("-")[0] for name in set(os.listdir(root)) - before}
+    assert left <= {"lines", "line-prefixes", "line-found", "line-found-later"}
+    assert judged.count() == sum(bool(WORD.search(line)) for text in TEXTS for line in (text or "").split("\n"))
+
+
 def test_texts_without_repeated_lines(docs):
     kept = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
     assert 1 not in kept and kept[0] == BASE
