@@ -2,17 +2,19 @@
 
 Texts with equal shingle sets form one class, and all later work is on classes:
 
-1. Every class publishes a short prefix of its shingles, rare ones first.  Two
-   sets that are similar enough share a shingle of their prefixes.
-2. Each class is compared with the one class that shares most of its prefix.
-   Those that match form groups of similar sets.
+1. The shingles of every class are dealt to parts by their hash, to a few more
+   parts than two similar sets have differing shingles.  So two similar sets have
+   a part in common, and sets that are not similar rarely do.
+2. Each class is compared with the one class that most of its parts name: the
+   first that has the part.  Those that match form groups of similar sets.
 3. The groups are the columns of a token-group matrix, whose rows are shingles
    hashed to ``MATRIX_ROWS``: each column marks the union of its members'
-   shingles (in parts of a bounded number of members).  The rows that a class
+   shingles (in divisions of a bounded number of members).  The rows that a class
    marks and a column does not bound the class's overlap with every member.
-4. Only groups whose bound reaches the threshold are opened.  Their members are
-   compared by their own marks first, and whole sets are read for the pairs that
-   this leaves.
+4. Where a part is common to several groups, their classes are held against the
+   columns.  Only groups whose bound reaches the threshold are opened.  Their
+   members are compared by their own marks first, and whole sets are read for the
+   pairs that this leaves.
 
 The links found connect the same classes as all links would, because pairs that
 are already in one group are the only ones left out.
@@ -30,16 +32,20 @@ from pyspark.sql import functions as F
 from numisma.llm.shingles import mixed, shingle_sets, text_slices
 from numisma.llm.storage import key_bitmap
 from numisma.operators.components import components
-from numisma.sources.tables import saved
+from numisma.sources.tables import WorkTables, saved
 
-FREQUENT = 8
+#: Number of classes from which on those with a common part are compared in several blocks.
+FREQUENT = 4096
 PART_MEMBERS = 64
 MATRIX_ROWS = 2048
 
 
-def _needed(sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Least number of shingles that a set of each size shares with any set similar enough."""
-    return -(-sizes * percent // 100)
+def _size_levels(percent: int) -> np.ndarray:
+    """Least set size of each level; two similar sets are of one level or of neighbouring ones."""
+    levels = [1]
+    while levels[-1] < 1 << 40:
+        levels.append(levels[-1] * 100 // percent + 1)
+    return np.array(levels)
 
 
 def _fingerprint(tokens: np.ndarray) -> int:
@@ -56,66 +62,65 @@ def _marks(sets: list[np.ndarray]) -> pa.Array:
     return pa.array(list(np.packbits(marked, axis=1, bitorder="little").view(np.int64)), pa.list_(pa.int64()))
 
 
-def _signed_documents(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
-    """Per row: id, set size, class, marks, and the shingles with the lowest hashes, from which prefixes mostly come."""
+def _signed_documents(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
+    """Per row: id, set size, class and marks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in text_slices(batch.column(1)):
                 sets = shingle_sets(texts, words)
-                n = np.array([len(s) for s in sets])
-                most = (n - _needed(n, percent) + 1) * 3 // 2 + 4
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(at, len(texts)),
-                        pa.array(n, pa.int64()),
+                        pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([_fingerprint(s) for s in sets], pa.int64()),
                         _marks(sets),
-                        pa.array([s[:m] for s, m in zip(sets, most, strict=True)], pa.list_(pa.int64())),
                     ],
-                    names=["id", "n", "class", "marks", "low"],
+                    names=["id", "n", "class", "marks"],
                 )
 
     return docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        run, "id bigint, n bigint, class bigint, marks array<bigint>, low array<bigint>"
+        run, "id bigint, n bigint, class bigint, marks array<bigint>"
     )
 
 
-def _prefixes(docs: DataFrame, text_col: str, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Rows (token, class, n, rank, last) of every set's prefix: shingles not marked frequent first, then by hash.
+def _set_parts(tokens: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the parts of a sorted set, of which it shares at least one with every other set similar enough.
 
-    ``last`` places the end of the prefix in that order, to 31 bits.
+    ``levels`` holds the least size of each level.  A set is dealt out once for
+    its own level and once for the next, where it meets larger sets.  Equal parts
+    outnumber the empty ones of most sets, which then need not show these.
     """
-    marks = docs.sparkSession.sparkContext.broadcast(np.packbits(frequent))
+    place = (tokens.view(np.uint64) ^ np.uint64(1 << 63)) >> np.uint64(32)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(tokens.view(np.uint64), dtype=np.uint64)])
+    own = int(np.searchsorted(levels, len(tokens), "right")) - 1
+    found = [np.zeros(0, np.uint64)]
+    for level in (own, own + 1):
+        differing = 2 * (int(levels[level + 1]) - 1) * (100 - percent) // (100 + percent)
+        if differing:  # else similar sets are equal
+            spare = 1 + differing // 16
+            number = np.arange(differing + spare + 2, dtype=np.uint64)
+            edges = np.searchsorted(place, (number << np.uint64(32)) // number[-1])
+            parts = mixed(sums[edges[1:]] - sums[edges[:-1]] + mixed(number[:-1] + np.uint64(level << 40)))
+            filled = edges[1:] > edges[:-1]
+            found.append(parts[filled] if len(parts) - np.count_nonzero(filled) <= spare else parts)
+    return np.concatenate(found).view(np.int64)
+
+
+def _class_parts(docs: DataFrame, text_col: str, words: int, percent: int) -> DataFrame:
+    """Rows (key, class) of the parts of every text's set."""
+    levels = _size_levels(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = np.unpackbits(marks.value).view(bool)
         for batch in batches:
             for _, texts in text_slices(batch.column(0)):
-                tokens, classes, sizes, lasts = [np.zeros(0, np.int64)], [], [], []
-                counts = [0]
-                for s in shingle_sets(texts, words):
-                    if len(s):
-                        late = marked[s & (len(marked) - 1)]
-                        most = len(s) - int(_needed(np.array(len(s)), percent)) + 1
-                        tokens.append(np.concatenate([s[~late], s[late]])[:most])
-                        end = int(tokens[-1][-1])
-                        lasts.append((end >> 34) + (int(marked[end & (len(marked) - 1)]) << 30))
-                        counts.append(most)
-                        classes.append(_fingerprint(s))
-                        sizes.append(len(s))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate(tokens)),
-                        pa.array(np.repeat(np.array(classes, np.int64), counts[1:])),
-                        pa.array(np.repeat(np.array(sizes, np.int64), counts[1:])),
-                        pa.array(np.concatenate([np.arange(c, dtype=np.int32) for c in counts])),
-                        pa.array(np.repeat(np.array(lasts, np.int32), counts[1:])),
-                    ],
-                    names=["token", "class", "n", "rank", "last"],
-                )
+                sets = {_fingerprint(s): s for s in shingle_sets(texts, words) if len(s)}
+                parts = [_set_parts(s, levels, percent) for s in sets.values()]
+                classes = np.repeat(np.array(list(sets), np.int64), [len(p) for p in parts])
+                keys = np.concatenate([np.zeros(0, np.int64), *parts])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(classes)], names=["key", "class"])
 
-    return docs.select(text_col).mapInArrow(run, "token bigint, class bigint, n bigint, rank int, last int")
+    return docs.select(text_col).mapInArrow(run, "key bigint, class bigint")
 
 
 def _whole_sets(docs: DataFrame, text_col: str, words: int, wanted: np.ndarray) -> DataFrame:
@@ -140,23 +145,6 @@ def _similar(a: str, b: str, percent: int) -> Column:
     return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
 
 
-def _can_match(percent: int) -> Column:
-    """For rows of one pair, each a shared shingle: whether the prefixes leave room for the threshold.
-
-    The prefix that ends first lies whole in the range that both prefixes show.
-    Its shingles that are not shared, and those of the other prefix before the
-    last shared one, are all part of the difference of the two sets.
-    """
-    n, e_n, last, e_last = (F.first(c) for c in ("n", "e_n", "last", "e_last"))
-
-    def whole(size: Column) -> Column:
-        return size - F.ceil(size * percent / 100) + 1
-
-    seen = F.when(last < e_last, whole(n)).otherwise(F.max("rank") + 1)
-    e_seen = F.when(e_last < last, whole(e_n)).otherwise(F.max("e_rank") + 1)
-    return (seen + e_seen - 2 * F.count("*")) * (100 + percent) <= (n + e_n) * (100 - percent)
-
-
 def _marked_rows(a: str, b: str, combine: Callable[[Column, Column], Column]) -> Column:
     """Number of matrix rows left when the marks of two columns are combined."""
     counts = F.zip_with(a, b, lambda x, y: F.bit_count(combine(x, y)))
@@ -164,7 +152,7 @@ def _marked_rows(a: str, b: str, combine: Callable[[Column, Column], Column]) ->
 
 
 def _similar_pairs(
-    docs: DataFrame, pairs: DataFrame, classes: DataFrame, text_col: str, words: int, percent: int
+    work: WorkTables, docs: DataFrame, pairs: DataFrame, classes: DataFrame, text_col: str, words: int, percent: int, label: str
 ) -> DataFrame:
     """Those pairs (a, b) of classes that are similar enough.
 
@@ -175,12 +163,14 @@ def _similar_pairs(
     differ = _marked_rows("a_marks", "b_marks", lambda x, y: x.bitwiseXOR(y))
     close = pairs.join(own, F.col("a") == F.col("a_class")).join(other, F.col("b") == F.col("b_class"))
     close = close.where(differ * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent))
-    close = saved(close.select("a", "b"), "close")
+    close = work.save(close.select("a", "b"), "close")
     wanted = key_bitmap(close.select("a").union(close.select("b")), "a")
-    sets = saved(_whole_sets(docs, text_col, words, wanted).dropDuplicates(["class"]), "sets")
+    sets = work.save(_whole_sets(docs, text_col, words, wanted).dropDuplicates(["class"]), "sets")
     whole = close.join(sets.withColumnsRenamed({"class": "a", "tokens": "a_tokens"}), "a")
     whole = whole.join(sets.withColumnsRenamed({"class": "b", "tokens": "b_tokens"}), "b")
-    return saved(whole.where(_similar("a_tokens", "b_tokens", percent)).select("a", "b"), "similar")
+    similar = work.save(whole.where(_similar("a_tokens", "b_tokens", percent)).select("a", "b"), label)
+    work.drop("close", "sets")
+    return similar
 
 
 def _matrix(classes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -191,61 +181,98 @@ def _matrix(classes: DataFrame, groups: DataFrame) -> DataFrame:
     return words.groupBy("group", "part").agg(in_order.getField("word").alias("column"))
 
 
-def similar_classes(docs: DataFrame, signed: DataFrame, text_col: str, words: int, percent: int) -> DataFrame:
+def _opened_groups(rows: DataFrame, percent: int) -> DataFrame:
+    """Rows (class, group, part) of the classes and columns with a common key where the marks allow a similar member.
+
+    A row of ``rows`` is a class, a column of the token-group matrix, or both
+    where a group has one member.  A class only meets columns of lower groups.
+    """
+
+    def compared(r: dict[str, np.ndarray]) -> pa.RecordBatch:
+        starts = np.flatnonzero(np.r_[True, np.any([r[c][1:] != r[c][:-1] for c in ("key", "low", "high")], axis=0)])
+        end = np.repeat(np.r_[starts[1:], len(r["key"])], np.diff(np.r_[starts, len(r["key"])]))
+        at, step, found = np.arange(len(end)), 0, [np.zeros((2, 0), np.int64)]
+        while len(at):
+            step += 1
+            at = at[at + step < end[at]]
+            a, b = at, at + step
+            apart = (r["tile"][a] != r["tile"][b]) | (r["low"][a] == r["high"][a])
+            ok = apart & (r["is_column"][a] > 0) & (r["is_class"][b] > 0) & (r["group"][a] < r["group"][b])
+            a, b = a[ok], b[ok]
+            n, e_n = r["n"][b], r["n"][a]
+            missing = np.bitwise_count(r["marks"][b] & ~r["marks"][a]).sum(axis=1, dtype=np.int64)
+            more = np.bitwise_count(r["marks"][a] & ~r["marks"][b]).sum(axis=1, dtype=np.int64)
+            one = (missing + more) * (100 + percent) <= (n + e_n) * (100 - percent)
+            one &= 100 * np.minimum(n, e_n) >= percent * np.maximum(n, e_n)
+            ok = np.where(r["is_class"][a] > 0, one, 100 * missing <= (100 - percent) * n)
+            found.append(np.stack([a[ok], b[ok]]))
+        a, b = np.concatenate(found, axis=1)
+        columns = np.unique(np.stack([r["class"][b], r["group"][a], r["part"][a]]), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["class", "group", "part"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if batch.num_rows:
+                new = {c: batch.column(c).to_numpy() for c in batch.schema.names if c != "marks"}
+                new["marks"] = batch.column("marks").flatten().to_numpy().reshape(batch.num_rows, -1)
+                rows = {c: np.concatenate([held[c], v]) for c, v in new.items()} if held else new
+                last = np.all([rows[c] == rows[c][-1] for c in ("key", "low", "high")], axis=0)
+                whole = len(last) - np.count_nonzero(last)
+                held = {c: v[whole:] for c, v in rows.items()}
+                if whole:
+                    yield compared({c: v[:whole] for c, v in rows.items()})
+        if held:
+            yield compared(held)
+
+    tiles = rows.withColumn("tile", F.pmod(F.xxhash64("class", "group", "part"), "blocks"))
+    cells = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = cells.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}).drop("blocks", "other")
+    ordered = cells.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "group")
+    return ordered.mapInArrow(run, "class bigint, group bigint, part bigint").distinct()
+
+
+def similar_classes(
+    work: WorkTables, docs: DataFrame, classes: DataFrame, text_col: str, words: int, percent: int
+) -> DataFrame:
     """Links (a, b) between classes that connect every two classes similar enough, directly or through others."""
-    low = signed.select(F.explode("low").alias("token"))
-    frequent = key_bitmap(low.groupBy("token").count().where(F.col("count") >= FREQUENT), "token")
-    prefixes = saved(_prefixes(docs, text_col, words, percent, frequent), "prefixes")
-
-    first_of = F.min(F.struct(*[F.col(c).alias(f"e_{c}") for c in ("class", "n", "rank", "last")]))
-    hubs = prefixes.groupBy("token").agg(first_of.alias("hub"), F.max("class").alias("last"))
-    hubs = hubs.where("hub.e_class < last").select("token", "hub.*")
-    shared = saved(prefixes.join(hubs, "token").distinct(), "shared")
-    nearest = (
-        shared.where("class <> e_class")
-        .groupBy("class", "e_class")
-        .agg(F.count("*").alias("count"), _can_match(percent).alias("can_match"))
-        .where("can_match")
-        .groupBy("class")
-        .agg(F.max(F.struct("count", "e_class")).getField("e_class").alias("hub"))
-    )
-    classes = saved(signed.where("n > 0").select("class", "n", "marks").dropDuplicates(["class"]), "classes")
-    nearest = saved(nearest.select(F.col("class").alias("a"), F.col("hub").alias("b")), "nearest")
-    first = _similar_pairs(docs, nearest, classes, text_col, words, percent)
+    parts = work.save(_class_parts(docs, text_col, words, percent), "parts")
+    hubs = parts.groupBy("key").agg(F.min("class").alias("hub"), F.max("class").alias("last")).where("hub < last")
+    shared = work.save(parts.join(hubs.select("key", "hub"), "key").distinct(), "shared")
+    work.drop("parts")
+    nearest = shared.where("class <> hub").groupBy("class", "hub").count().groupBy("class")
+    nearest = nearest.agg(F.max(F.struct("count", "hub")).getField("hub").alias("b")).withColumnRenamed("class", "a")
+    first = _similar_pairs(work, docs, nearest, classes, text_col, words, percent, "similar-nearest")
 
     groups = components(first).withColumnsRenamed({"node": "class", "root": "group"})
-    parts = groups.groupBy("group").agg(F.ceil(F.count("*") / PART_MEMBERS).alias("parts"))
+    divisions = groups.groupBy("group").agg(F.ceil(F.count("*") / PART_MEMBERS).alias("parts"))
     part = F.pmod(F.xxhash64("class"), "parts").alias("part")
-    groups = saved(groups.join(parts, "group").select("class", "group", part), "groups")
-    placed = shared.select("token", "class", "n", "rank", "last").join(groups.drop("part"), "class", "left")
-    placed = placed.withColumn("group", F.coalesce("group", "class"))
-    several = placed.groupBy("token").agg(F.min("group").alias("l"), F.max("group").alias("h")).where("l < h")
-    placed = saved(placed.join(several.select("token"), "token"), "placed")
-    others = placed.select("token", *[F.col(c).alias(f"e_{c}") for c in ("class", "n", "rank", "last", "group")])
-    pairs = (
-        placed.join(others, "token")
-        .where(F.col("e_group") < F.col("group"))
-        .where((100 * F.col("e_n") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("e_n")))
-        .groupBy("class", "e_class", "e_group")
-        .agg(_can_match(percent).alias("can_match"))
-        .where("can_match")
+    groups = work.save(groups.join(divisions, "group").select("class", "group", part), "groups")
+    placed = shared.select("key", "class").join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
+    several = placed.groupBy("key").agg(
+        F.min("group").alias("lowest"), F.max("group").alias("highest"), F.ceil(F.count("*") / FREQUENT).alias("blocks")
+    )
+    placed = work.save(placed.join(several.where("lowest < highest"), "key"), "placed")
+    work.drop("shared")
+
+    alone = F.col("part").isNull()
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    members = placed.where(alone | (F.col("group") > F.col("lowest"))).join(classes, "class").select(
+        "key", "blocks", "group", F.lit(-1).cast("bigint").alias("part"), "class", "n",
+        one.alias("is_class"), alone.cast("bigint").alias("is_column"), "marks",
     )
-    pairs = saved(pairs.select(F.col("class").alias("a"), F.col("e_class").alias("b")), "candidates")
-
-    asked = pairs.join(groups.withColumnRenamed("class", "b"), "b", "left")
-    missing = _marked_rows("marks", "column", lambda x, y: x.bitwiseAND(F.bitwise_not(y)))
-    opened = (
-        asked.where("group is not null")
-        .select(F.col("a").alias("class"), "group", "part")
-        .distinct()
-        .join(classes, "class")
-        .join(_matrix(classes, groups), ["group", "part"])
-        .where(100 * missing <= (100 - percent) * F.col("n"))
-        .select(F.col("class").alias("a"), "group", "part")
+    columns = placed.where(~alone & (F.col("group") < F.col("highest"))).select("key", "blocks", "group", "part").distinct()
+    columns = columns.join(_matrix(classes, groups), ["group", "part"]).select(
+        "key", "blocks", "group", "part", none.alias("class"), none.alias("n"),
+        none.alias("is_class"), one.alias("is_column"), F.col("column").alias("marks"),
     )
-    members = asked.join(opened, ["a", "group", "part"], "left_semi").select("a", "b")
-    second = members.union(asked.where("group is null").select("a", "b"))
-    return first.union(_similar_pairs(docs, second, classes, text_col, words, percent))
+    opened = work.save(_opened_groups(members.union(columns), percent), "opened")
+    work.drop("placed")
+    second = opened.withColumnRenamed("class", "a").join(groups.withColumnRenamed("class", "b"), ["group", "part"])
+    second = second.select("a", "b").union(opened.where("part < 0").select("class", "group"))
+    second = _similar_pairs(work, docs, second, classes, text_col, words, percent, "similar-opened")
+    work.drop("groups", "opened")
+    return first.union(second)
 
 
 def near_duplicate_groups(
@@ -260,10 +287,15 @@ def near_duplicate_groups(
     and never represents a group that has another id.  Rows that repeat an id
     are compared each by its own text.  An empty table gives an empty result.
     """
-    signed = saved(_signed_documents(docs, id_col, text_col, words, percent), "signed")
-    links = similar_classes(docs, signed, text_col, words, percent)
+    work = WorkTables(docs.sparkSession)
+    signed = work.save(_signed_documents(docs, id_col, text_col, words), "signed")
+    classes = work.save(signed.where("n > 0").select("class", "n", "marks").dropDuplicates(["class"]), "classes")
+    signed = work.save(signed.select("id", "n", "class"), "documents")
+    work.drop("signed")
+    links = similar_classes(work, docs, classes, text_col, words, percent)
     roots = components(links).withColumnsRenamed({"node": "class"})
-    rows = signed.select("id", "n", "class").join(roots, "class", "left")
+    work.drop("classes", "similar-nearest", "similar-opened")
+    rows = signed.join(roots, "class", "left")
     rows = rows.withColumn("root", F.coalesce("root", "class"))
     least = rows.where("n > 0").groupBy("root").agg(F.min("id").alias("least"))
     return rows.join(least, "root", "left").select(

@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from numisma.llm import line_dedup, ngram_join, quality_rules, source_mix
@@ -93,6 +94,26 @@ def test_large_groups_are_split_and_compared_whole(spark, monkeypatch):
     assert len(set(root)) < len(texts) - 20
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_part(percent):
+    draw = np.random.default_rng(5)
+    levels = ngram_join._size_levels(percent)
+    for _ in range(2000):
+        both, more, less = int(draw.integers(1, 300)), int(draw.integers(0, 40)), int(draw.integers(0, 40))
+        tokens = draw.integers(-(1 << 63), (1 << 63) - 1, both + more + less)
+        a, b = np.sort(tokens[: both + more]), np.sort(np.r_[tokens[:both], tokens[both + more :]])
+        if more + less and 100 * both >= percent * len(tokens):
+            assert np.intersect1d(ngram_join._set_parts(a, levels, percent), ngram_join._set_parts(b, levels, percent)).size
+
+
+def test_texts_with_a_common_passage_are_not_paired(spark):
+    """Made-up texts of their own words around one passage: every two of them share shingles, and none a part."""
+    passage = " ".join(f"common{i}" for i in range(12))
+    texts = [(" ".join(f"own{i}x{j}" for j in range(100)) + " " + passage,) for i in range(200)]
+    parts = ngram_join._class_parts(spark.createDataFrame(texts, "text string"), "text", 3, 90)
+    assert parts.count() > 200 and parts.groupBy("key").count().where("count > 1").count() == 0
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = ngram_join.one_per_group(docs)
     assert kept.columns == docs.columns
