@@ -37,6 +37,8 @@ from numisma.sources.tables import WorkTables, saved
 #: Number of classes from which on those with a common part are compared in several blocks.
 FREQUENT = 4096
 PART_MEMBERS = 64
+#: Parts are shuffled in so many turns, each with a share of the keys, so that less disk is in use at once.
+KEY_SLICES = 4
 MATRIX_ROWS = 2048
 
 
@@ -237,8 +239,12 @@ def similar_classes(
 ) -> DataFrame:
     """Links (a, b) between classes that connect every two classes similar enough, directly or through others."""
     parts = work.save(_class_parts(docs, text_col, words, percent), "parts")
-    hubs = parts.groupBy("key").agg(F.min("class").alias("hub"), F.max("class").alias("last")).where("hub < last")
-    shared = work.save(parts.join(hubs.select("key", "hub"), "key").distinct(), "shared")
+    shared = None
+    for i in range(KEY_SLICES):
+        own = parts.where(F.pmod("key", F.lit(KEY_SLICES)) == i)
+        hubs = own.groupBy("key").agg(F.min("class").alias("hub"), F.max("class").alias("last")).where("hub < last")
+        own = work.save(own.join(hubs.select("key", "hub"), "key").distinct(), f"shared-{i}")
+        shared = shared.union(own) if shared else own
     work.drop("parts")
     nearest = shared.where("class <> hub").groupBy("class", "hub").count().groupBy("class")
     nearest = nearest.agg(F.max(F.struct("count", "hub")).getField("hub").alias("b")).withColumnRenamed("class", "a")
@@ -253,7 +259,7 @@ def similar_classes(
         F.min("group").alias("lowest"), F.max("group").alias("highest"), F.ceil(F.count("*") / FREQUENT).alias("blocks")
     )
     placed = work.save(placed.join(several.where("lowest < highest"), "key"), "placed")
-    work.drop("shared")
+    work.drop(*(f"shared-{i}" for i in range(KEY_SLICES)))
 
     alone = F.col("part").isNull()
     one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
